@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -89,11 +90,20 @@ def fold_batches(partners: DataFrame) -> DataFrame:
                     "new_codes"))
 
 
-def partner_rows(folded: DataFrame, stored: DataFrame, tables: Tables) -> DataFrame:
+def single_batch_effect(partners: DataFrame) -> DataFrame:
+    """The net effect of one batch: its partner rows are already one per code."""
+    return partners.select("code", "faculty", "departments", "contract_id", "city", "country",
+                           new_field_codes("field_codes").alias("new_codes"))
+
+
+def partner_rows(folded: DataFrame, stored: DataFrame, tables: Tables,
+                 enrichment: DataFrame | None = None) -> DataFrame:
     """Catalog rows of the folded partners: merged fields, labels, name, url and point."""
     stored = stored.join(folded.select("code"), "code", "left_semi")
     merged = merge_field_codes(folded, stored_field_codes(stored), "new_codes")
-    enriched = merged.join(enrich_partners(folded, tables.institutions, tables.places), "code", "left")
+    if enrichment is None:
+        enrichment = enrich_partners(folded, tables.institutions, tables.places)
+    enriched = merged.join(enrichment, "code", "left")
     return label_rows(enriched, tables.field_labels).select(*CATALOG_COLUMNS)
 
 
@@ -123,14 +133,15 @@ def run_import_batch(spark: SparkSession, folder: str, batch_id: int | None = No
         batch_id = largest_batch(tables)
     catalog_path = catalog_path or tables.catalog_path
     stored = read_catalog(spark, catalog_path)
-    folded = fold_batches(single_batch(tables, batch_id))
-    rows = partner_rows(folded, stored, tables)
+    partners = single_batch(tables, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = partner_rows(single_batch_effect(partners), stored, tables)
     obs = Observation("import")
     rows = rows.observe(obs, F.count_if(F.col("longitude").isNull() | F.col("latitude").isNull()).alias("no_point"),
                         F.count(F.lit(1)).alias("rows"))
     output = output or new_work_dir(spark, "catalog")
     write_snapshot(upsert_by_key(stored, rows), output)
     metrics = obs.get
+    partners.unpersist()
     skipped = (tables.agreements.filter((F.col("batch_id") == batch_id) & F.col("code").isNull())
                .select(F.count_distinct("contract_id")).first()[0])
     return ImportResult(read_snapshot(spark, output), output, int(skipped), int(metrics.get("no_point", 0)),
@@ -331,12 +342,14 @@ def run_batches_in_order(spark: SparkSession, folder: str, store: str, start: st
             chunk = pending
         step += 1
         chunk_ids = chunk.select("batch_id")
-        partners = batch_partners(tables, batch_ids=chunk_ids).cache()
-        folded = fold_batches(partners)
-        rows = partner_rows(folded, current, tables)
+        partners = batch_partners(tables, batch_ids=chunk_ids).persist(StorageLevel.MEMORY_AND_DISK)
+        folded = fold_batches(partners).persist(StorageLevel.MEMORY_AND_DISK)
+        enrichment = enrich_partners(folded, tables.institutions, tables.places).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        rows = partner_rows(folded, current, tables, enrichment)
         version = f"{store}/versions/{step:06d}-{new_work_dir(spark, 'v').rsplit('-', 1)[-1]}"
         write_snapshot(upsert_by_key(current, rows), version)
-        points = enrich_partners(folded, tables.institutions, tables.places).select(
+        points = enrichment.select(
             "code", (F.col("longitude").isNull() | F.col("latitude").isNull()).alias("_unlocated"))
         report = rows_without_point_per_batch(partners, current, points)
         entry = (chunk.select("batch_id", "submitted_at").join(report, "batch_id", "left")
@@ -344,7 +357,8 @@ def run_batches_in_order(spark: SparkSession, folder: str, store: str, start: st
                          F.coalesce("rows_without_point", F.lit(0)).cast("long").alias("rows_without_point"),
                          F.lit(version).alias("version")))
         entry.coalesce(1).write.json(f"{store}/ledger/{step:06d}")
-        partners.unpersist()
+        for cached in (partners, folded, enrichment):
+            cached.unpersist()
         current = read_snapshot(spark, version)
         through = bound
         steps_run += 1

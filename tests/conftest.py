@@ -41,3 +41,8 @@ def odd(data_root):
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="partnerkit-test-")
+
+
+@pytest.fixture(scope="session")
+def sf_small(data_root):
+    return os.path.join(data_root, "sf0.001")
