@@ -87,7 +87,7 @@ def join_list(c: Column | str, sep: str = C.LIST_SEPARATOR) -> Column:
 
 def strip_one_cr(c: Column | str) -> Column:
     """Remove one trailing carriage return and nothing else."""
-    return F.regexp_replace(col_(c), "\r$", "")
+    return F.regexp_replace(col_(c), "\r\\z", "")
 
 
 def html_escape(c: Column) -> Column:

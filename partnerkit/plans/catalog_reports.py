@@ -15,7 +15,8 @@ from partnerkit.operators.facets import facet_options as facet_options_op, facet
 from partnerkit.operators.fields import clean_field_labels
 from partnerkit.operators.ranking import global_rank
 from partnerkit.plans.contract_reports import CATALOG_SQL
-from partnerkit.sources.catalog import export_catalog_sheet as export_sheet, read_catalog, read_sheet_text
+from partnerkit.sources.catalog import (catalog_text, export_catalog_sheet as export_sheet, read_catalog,
+                                       read_catalog_sheet)
 from partnerkit.sources.tables import Tables
 from partnerkit.session import new_work_dir
 
@@ -315,7 +316,11 @@ FROM partner_catalog
 
 
 def export_catalog_sheet(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write the stored catalog as one delimited sheet in its text layout; return the sheet's rows."""
+    """Write the stored catalog as one delimited sheet in its text layout; return the sheet's rows.
+
+    The rows are read back through the catalog reader and shown in the text layout,
+    so an empty department or field list shows as an empty string.
+    """
     output = output or new_work_dir(spark, "catalog-sheet")
     export_sheet(catalog(spark, folder), output)
-    return read_sheet_text(spark, output)
+    return catalog_text(read_catalog_sheet(spark, output))

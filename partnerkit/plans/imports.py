@@ -244,6 +244,7 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("step", T.IntegerType()),
     T.StructField("batch_id", T.LongType()),
     T.StructField("submitted_at", T.TimestampType()),
+    T.StructField("submitted_us", T.LongType()),
     T.StructField("rows_without_point", T.LongType()),
     T.StructField("version", T.StringType()),
 ])
@@ -287,13 +288,17 @@ def _ledger(spark: SparkSession, store: str) -> DataFrame | None:
              if path_exists(spark, f"{store}/ledger/{s}/_SUCCESS")]
     if not steps:
         return None
-    return spark.read.schema(LEDGER_SCHEMA).json([f"{store}/ledger/{s}" for s in steps])
+    return spark.read.schema(LEDGER_SCHEMA).parquet(*[f"{store}/ledger/{s}" for s in steps])
+
+
+def _order() -> Column:
+    """Submission order of batches: (submitted_at in microseconds, batch_id)."""
+    return F.struct(F.unix_micros("submitted_at").alias("t"), F.col("batch_id").alias("b"))
 
 
 def _order_literal(row) -> Column:
-    """A (submitted_at, batch_id) ordering key as a typed literal struct."""
-    return F.struct(F.lit(row["submitted_at"]).cast("timestamp").alias("submitted_at"),
-                    F.lit(row["batch_id"]).cast("long").alias("batch_id"))
+    """An ordering key read back from the ledger or a bound, as a literal struct."""
+    return F.struct(F.lit(row["t"]).cast("long").alias("t"), F.lit(row["b"]).cast("long").alias("b"))
 
 
 def run_batches_in_order(spark: SparkSession, folder: str, store: str, start: str = "stored",
@@ -314,7 +319,8 @@ def run_batches_in_order(spark: SparkSession, folder: str, store: str, start: st
     step, version, through = 0, None, None
     if ledger is not None:
         last = ledger.agg(F.max("step").alias("step"), F.max_by("version", "step").alias("version"),
-                          F.max(F.struct("submitted_at", "batch_id")).alias("through")).first()
+                          F.max(F.struct(F.col("submitted_us").alias("t"), F.col("batch_id").alias("b")))
+                          .alias("through")).first()
         step, version, through = last["step"], last["version"], last["through"]
     if version is not None:
         current = read_snapshot(spark, version)
@@ -325,7 +331,7 @@ def run_batches_in_order(spark: SparkSession, folder: str, store: str, start: st
 
     steps_run = 0
     while max_steps is None or steps_run < max_steps:
-        order = F.struct("submitted_at", "batch_id")
+        order = _order()
         pending = tables.import_batches
         if through is not None:
             pending = pending.filter(order > _order_literal(through))
@@ -354,9 +360,10 @@ def run_batches_in_order(spark: SparkSession, folder: str, store: str, start: st
         report = rows_without_point_per_batch(partners, current, points)
         entry = (chunk.select("batch_id", "submitted_at").join(report, "batch_id", "left")
                  .select(F.lit(step).alias("step"), "batch_id", "submitted_at",
+                         F.unix_micros("submitted_at").alias("submitted_us"),
                          F.coalesce("rows_without_point", F.lit(0)).cast("long").alias("rows_without_point"),
                          F.lit(version).alias("version")))
-        entry.coalesce(1).write.json(f"{store}/ledger/{step:06d}")
+        entry.coalesce(1).write.parquet(f"{store}/ledger/{step:06d}")
         for cached in (partners, folded, enrichment):
             cached.unpersist()
         current = read_snapshot(spark, version)

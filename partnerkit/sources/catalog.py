@@ -9,6 +9,11 @@ from partnerkit.functions.text import decimal_text, join_list, split_list
 from partnerkit.schemas import CATALOG, CATALOG_COLUMNS, CATALOG_TEXT
 from partnerkit.session import path_exists
 
+# Delimited-sheet options that keep every value verbatim: blanks at either end stay,
+# quotes are escaped by doubling, and an empty string stays distinct from null.
+_CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
+                "ignoreTrailingWhiteSpace": False}
+
 # Rows a spreadsheet application opens in one sheet.
 SPREADSHEET_MAX_ROWS = 1_048_576
 
@@ -88,15 +93,14 @@ def export_catalog_sheet(catalog: DataFrame, path: str, single_file: bool = True
     text = catalog_text(catalog)
     if single_file and catalog.limit(SPREADSHEET_MAX_ROWS + 1).count() <= SPREADSHEET_MAX_ROWS:
         text = text.coalesce(1)
-    (text.write.option("header", True).option("sep", sep).option("encoding", "UTF-8")
-     .option("escape", '"').csv(path))
+    (text.write.options(**_CSV_OPTIONS).option("sep", sep).option("encoding", "UTF-8").csv(path))
     return path
 
 
 def read_sheet_text(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     """Rows of a sheet written by :func:`export_catalog_sheet`, in the text layout."""
-    return (spark.read.schema(CATALOG_TEXT).option("header", True).option("sep", sep)
-            .option("multiLine", True).option("escape", '"').csv(path))
+    return (spark.read.schema(CATALOG_TEXT).options(**_CSV_OPTIONS).option("sep", sep)
+            .option("multiLine", True).csv(path))
 
 
 def read_catalog_sheet(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
