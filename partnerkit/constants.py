@@ -42,3 +42,32 @@ MAP_CENTER_LAT, MAP_CENTER_LON = 50.5, 14.25
 
 # Mean Earth radius in kilometres used for great-circle distances.
 EARTH_RADIUS_KM = 6371.0088
+
+# Header names of the faculty contract workbooks, mapped to the contract columns.
+CONTRACT_HEADERS = {
+    "Erasmus kód": "code",
+    "Název univerzity": "supplied_name",
+    "Město": "city",
+    "Stá": "country",
+    "kodyIscedUvedeneUDomacichPodmSml": "field_codes",
+    "Interní název smlouvy (Erasmus kód + katedry)": "fullname",
+}
+
+# Header names of the institution registry workbook.
+REGISTRY_HEADERS = {
+    "Erasms Code": "code",
+    "Legal Name": "legal_name",
+    "Website Url": "website_url",
+    "Street": "street",
+    "City": "city",
+    "Country Cd": "country_cd",
+}
+
+# Header names of the study-field classification workbook.
+FIELD_LABEL_HEADERS = {"Obor": "field_code", "Název": "label"}
+
+# Header of the key column of an erase list workbook.
+KEY_LIST_HEADER = "ERASMUS CODE"
+
+# Columns of the department list (";"-separated text with a header row).
+DEPARTMENT_LIST_HEADERS = {"zkratka": "abbr", "nazev": "name"}
