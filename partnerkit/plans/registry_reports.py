@@ -125,3 +125,21 @@ SELECT * FROM (
   FROM located l JOIN places n ON n.place_id = l.name_place_id JOIN places a ON a.place_id = l.address_place_id)
 WHERE distance_km > 1
 """
+
+
+def fuzzy_place_match(spark: SparkSession, folder: str, threshold: float = 0.6) -> DataFrame:
+    """Geocode every registry entry by trigram similarity of its legal name to gazetteer names.
+
+    One row per institutions row: the most similar named place in the entry's
+    country with similarity at least ``threshold`` (ties by priority, then place id),
+    or nulls when none is that similar. Unlike the normalised-equality geocoder,
+    spelling variants, extra words and reordered parts still find their place.
+    """
+    from partnerkit.operators.fuzzy import best_fuzzy_places
+
+    t = Tables(spark, folder)
+    inst = t.institutions
+    best = best_fuzzy_places(inst, t.places, "legal_name", "country_cd", threshold)
+    cond = (inst["legal_name"] == best["_name"]) & (inst["country_cd"] == best["_country"])
+    return (inst.join(best, cond, "left")
+            .select("code", "legal_name", "place_id", "place_name", "similarity", "latitude", "longitude"))
