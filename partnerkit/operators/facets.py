@@ -31,7 +31,8 @@ def facet_predicate(df: DataFrame, selection: Mapping[str, Sequence[str]] | None
             chosen = F.array(*[F.lit(v) for v in values]).cast("array<string>")
             p = F.coalesce(F.exists(F.col(column), lambda x: F.array_contains(chosen, x)), F.lit(False))
         else:
-            p = F.coalesce(F.col(column).isin(values), F.lit(False))
+            # Left bare so the scan can take it as a pushed filter; null rejects the row.
+            p = F.col(column).isin(values)
         pred = pred & p
     return pred
 

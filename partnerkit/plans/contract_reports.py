@@ -25,15 +25,15 @@ from partnerkit.sources.tables import Tables
 LIVE_SQL = "fullname IS NOT NULL AND fullname <> 'STORNO'"
 
 
-def distinct_contracts(agreements: DataFrame) -> DataFrame:
-    """One row per contract id (copies of a row are identical)."""
-    return agreements.dropDuplicates(["contract_id"])
+def distinct_contracts(agreements: DataFrame, *columns: str) -> DataFrame:
+    """One row per contract id with the given columns.
 
-
-def live_with_faculty(tables: Tables) -> DataFrame:
-    """Distinct live contracts with a code, each with its batch's faculty and submission time."""
-    live = distinct_contracts(live_contracts(tables.agreements))
-    return live.join(tables.import_batches.select("batch_id", "faculty", "submitted_at"), "batch_id")
+    Copies of a contract row are identical, so a plain ``distinct`` over the needed
+    columns removes them; unlike keeping the first row per id, that aggregates by
+    hashing instead of sorting.
+    """
+    cols = ["contract_id", *[c for c in columns if c != "contract_id"]]
+    return agreements.select(*cols).distinct()
 
 
 # ----------------------------------------------------------------------------------------------
@@ -79,7 +79,7 @@ GROUP BY field_code
 def batch_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per submitted batch: contracts, cancellations, missing keys and names, partners, wildcard use."""
     t = Tables(spark, folder)
-    c = distinct_contracts(t.agreements)
+    c = distinct_contracts(t.agreements, "batch_id", "code", "fullname")
     live = is_live("fullname")
     wildcard = live & F.array_contains(contract_tokens("fullname"), C.ALL_DEPARTMENTS)
     per_batch = c.groupBy("batch_id").agg(
@@ -139,9 +139,9 @@ FROM l GROUP BY code HAVING count(DISTINCT faculty) >= 2
 def contract_code_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Live contracts whose internal name does not start with their own partner code."""
     t = Tables(spark, folder)
-    c = distinct_contracts(live_contracts(t.agreements))
-    return (c.select("contract_id", "batch_id", "code", first_token("fullname").alias("first_token"))
-            .filter(F.col("first_token") != strip_spaces("code")))
+    c = live_contracts(t.agreements).select("contract_id", "batch_id", "code",
+                                            first_token("fullname").alias("first_token"))
+    return c.filter(F.col("first_token") != strip_spaces("code")).distinct()
 
 
 CONTRACT_CODE_MISMATCH_SQL = f"""
@@ -159,9 +159,10 @@ def partner_history(spark: SparkSession, folder: str) -> DataFrame:
     joins a small intermediate instead of every contract row.
     """
     t = Tables(spark, folder)
-    c = distinct_contracts(t.agreements.filter(F.col("code").isNotNull()))
-    per_batch = c.groupBy("code", "batch_id").agg(F.count(F.lit(1)).alias("n"),
-                                                  F.count_if(is_live("fullname")).alias("n_live"))
+    c = t.agreements.filter(F.col("code").isNotNull())
+    per_batch = c.groupBy("code", "batch_id").agg(
+        F.count_distinct("contract_id").alias("n"),
+        F.count_distinct(F.when(is_live("fullname"), F.col("contract_id"))).alias("n_live"))
     j = per_batch.join(t.import_batches.select("batch_id", "faculty", "submitted_at"), "batch_id", "left")
     return j.groupBy("code").agg(
         F.sum("n").cast("long").alias("contracts"), F.sum("n_live").cast("long").alias("live"),
@@ -292,7 +293,7 @@ FROM t GROUP BY 1, 2
 def late_rows_by_batch(spark: SparkSession, folder: str, allowed_hours: float = 24.0) -> DataFrame:
     """Per batch: contract rows, rows loaded later than allowed or before submission, largest delay."""
     t = Tables(spark, folder)
-    c = distinct_contracts(t.agreements).select("batch_id", "loaded_at")
+    c = distinct_contracts(t.agreements, "batch_id", "loaded_at")
     j = c.join(t.import_batches.select("batch_id", "submitted_at"), "batch_id")
     delay = micros_between("loaded_at", "submitted_at")
     allowed = int(allowed_hours * 3600 * 1_000_000)

@@ -30,8 +30,8 @@ def quarantined(rows: DataFrame) -> DataFrame:
 
 
 def ingest_rows(agreements: DataFrame) -> DataFrame:
-    """One typed row per contract id with a code; copies of a row count once."""
-    return typed_contracts(agreements.dropDuplicates(["contract_id"]))
+    """One typed row per contract id with a code; copies of a row (identical) count once."""
+    return typed_contracts(agreements.distinct())
 
 
 @dataclass
@@ -47,7 +47,7 @@ def run_ingest(spark: SparkSession, folder: str, output: str | None = None) -> I
     Rows are read with the declared schema, so field codes keep their leading zeros.
     """
     output = output or new_work_dir(spark, "contracts")
-    rows = Tables(spark, folder).agreements.dropDuplicates(["contract_id"])
+    rows = Tables(spark, folder).agreements.distinct()
     typed_contracts(rows).write.parquet(f"{output}/contracts")
     quarantined(rows).write.parquet(f"{output}/quarantine")
     return IngestResult(spark.read.parquet(f"{output}/contracts"), spark.read.parquet(f"{output}/quarantine"),
