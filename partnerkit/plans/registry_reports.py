@@ -143,3 +143,25 @@ def fuzzy_place_match(spark: SparkSession, folder: str, threshold: float = 0.6)
     cond = (inst["legal_name"] == best["_name"]) & (inst["country_cd"] == best["_country"])
     return (inst.join(best, cond, "left")
             .select("code", "legal_name", "place_id", "place_name", "similarity", "latitude", "longitude"))
+
+
+def registry_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Registry names shared by two or more codes once normalised, which geocode to one point.
+
+    The name geocoder matches trimmed, lower-cased names, so such codes get the same
+    place even when they are different institutions.
+    """
+    t = Tables(spark, folder)
+    named = t.institutions.filter(F.col("legal_name").isNotNull() & F.col("code").isNotNull())
+    g = named.groupBy(F.lower(F.trim("legal_name")).alias("name_key")).agg(
+        F.array_sort(F.collect_set("code")).alias("codes"),
+        F.array_sort(F.collect_set("legal_name")).alias("legal_names"))
+    return g.filter(F.size("codes") >= 2)
+
+
+REGISTRY_NAME_COLLISIONS_SQL = """
+SELECT lower(trim(legal_name)) AS name_key, list_sort(list_distinct(list(code))) AS codes,
+       list_sort(list_distinct(list(legal_name))) AS legal_names
+FROM institutions WHERE legal_name IS NOT NULL AND code IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT code) >= 2
+"""
