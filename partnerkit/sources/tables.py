@@ -11,9 +11,26 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows drive heavy per-row work (token parsing, per-partner collection).
+WIDE_WORK_TABLES = ("agreements",)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table ``<folder>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
+    return spread_small_scan(df) if name in WIDE_WORK_TABLES else df
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the session has task slots.
+
+    A file written as one Parquet row group is read by a single task, which then
+    does all the map-side work alone. Such a scan is repartitioned round-robin to
+    the default parallelism; a large table arrives in many splits already and is
+    returned unchanged, so no shuffle is added at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
 
 
 class Tables:
