@@ -19,7 +19,7 @@ from partnerkit.functions.text import contract_tokens, first_token, is_live, nor
 from partnerkit.functions.time import micros_between, utc_year
 from partnerkit.operators.contracts import department_roster, live_contracts, roster_for
 from partnerkit.plans.imports import batch_partners
-from partnerkit.sources.catalog import read_catalog
+from partnerkit.sources.catalog import READ_CATALOG_SQL, read_catalog
 from partnerkit.sources.tables import Tables
 
 LIVE_SQL = "fullname IS NOT NULL AND fullname <> 'STORNO'"
@@ -424,14 +424,7 @@ def stale_partners(spark: SparkSession, folder: str,
             .select("code", "last_submitted_at", "rows"))
 
 
-CATALOG_SQL = """
-SELECT code, faculty,
-       coalesce(list_filter(string_split(departments, ', '), lambda x: x <> ''), []) AS departments,
-       university, city, country,
-       TRY_CAST(longitude AS DOUBLE) AS longitude, TRY_CAST(latitude AS DOUBLE) AS latitude, url,
-       coalesce(list_filter(string_split(field_codes, ', '), lambda x: x <> ''), []) AS field_codes, field_name
-FROM partner_catalog
-"""
+CATALOG_SQL = READ_CATALOG_SQL
 
 STALE_PARTNERS_SQL = f"""
 WITH c AS ({CATALOG_SQL}),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from partnerkit.functions.text import normalize_text
 from partnerkit.operators.maintain import erase_by_keys
 from partnerkit.session import new_work_dir, path_exists
-from partnerkit.sources.catalog import read_catalog, read_snapshot, write_snapshot
+from partnerkit.sources.catalog import READ_CATALOG_SQL, read_catalog, read_snapshot, write_snapshot
 from partnerkit.sources.keylists import check_list_name, key_lines_to_codes
 from partnerkit.sources.tables import Tables
 
@@ -87,3 +87,11 @@ SELECT l.line_id, l.list_name, l.code,
        (SELECT min(c.code) FROM c WHERE l.code <> '' AND lower(trim(c.code)) = lower(trim(l.code))) AS near_match
 FROM l WHERE l.code NOT IN (SELECT code FROM c)
 """
+
+
+ERASE_PARTNERS_SQL = rf"""
+WITH k AS (SELECT regexp_replace(line, '\r$', '') AS code FROM key_lines
+           WHERE ends_with(list_name, '.txt') OR ends_with(list_name, '.xlsx')),
+c AS ({READ_CATALOG_SQL})
+SELECT * FROM c WHERE code IS NULL OR code NOT IN (SELECT code FROM k WHERE code <> '')
+"""

@@ -29,7 +29,7 @@ from partnerkit.operators.fields import (label_rows, merge_field_codes, new_fiel
 from partnerkit.operators.maintain import upsert_by_key
 from partnerkit.schemas import CATALOG_COLUMNS
 from partnerkit.session import list_subdirs, new_work_dir, path_exists
-from partnerkit.sources.catalog import empty_catalog, read_catalog, read_snapshot, write_snapshot
+from partnerkit.sources.catalog import READ_CATALOG_SQL, empty_catalog, read_catalog, read_snapshot, write_snapshot
 from partnerkit.sources.tables import Tables
 
 
@@ -410,9 +410,7 @@ _REGISTRY = """SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY code ORDER BY legal_name NULLS FIRST, website_url NULLS FIRST,
                                  street NULLS FIRST, city NULLS FIRST, country_cd NULLS FIRST) AS rn
     FROM institutions WHERE code IS NOT NULL) WHERE rn = 1"""
-_CATALOG = f"""SELECT code, faculty, {_SPLIT.format('departments')} AS departments, university, city, country,
-       TRY_CAST(longitude AS DOUBLE) AS longitude, TRY_CAST(latitude AS DOUBLE) AS latitude, url,
-       {_SPLIT.format('field_codes')} AS field_codes, field_name FROM partner_catalog"""
+_CATALOG = READ_CATALOG_SQL
 
 # Per (batch, partner) consolidation of every batch, wildcard expanded.
 _ALL_BATCHES = f"""

@@ -23,6 +23,31 @@ def empty_catalog(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], CATALOG)
 
 
+# Decimal text, scientific notation allowed; blanks at either end are tolerated.
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def _sql_number(c: str) -> str:
+    return (f"CASE WHEN regexp_matches({c}, '^\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*$') "
+            f"THEN TRY_CAST({c} AS DOUBLE) END")
+
+
+# Reference SQL (DuckDB) of read_catalog over the stored table ``partner_catalog``.
+READ_CATALOG_SQL = f"""
+SELECT code, faculty,
+       coalesce(list_filter(string_split(departments, ', '), lambda x: x <> ''), []) AS departments,
+       university, city, country, {_sql_number('longitude')} AS longitude, {_sql_number('latitude')} AS latitude,
+       url, coalesce(list_filter(string_split(field_codes, ', '), lambda x: x <> ''), []) AS field_codes,
+       field_name
+FROM partner_catalog
+"""
+
+
+def number_or_null(c: str):
+    """The double a decimal text stands for; null for null or any text that is not a number."""
+    return F.when(F.col(c).rlike(_NUMBER), F.col(c).try_cast("double"))
+
+
 def parse_catalog(text: DataFrame) -> DataFrame:
     """Turn the stored text layout into typed columns.
 
@@ -34,8 +59,8 @@ def parse_catalog(text: DataFrame) -> DataFrame:
         "code", "faculty",
         split_list("departments").alias("departments"),
         "university", "city", "country",
-        F.col("longitude").try_cast("double").alias("longitude"),
-        F.col("latitude").try_cast("double").alias("latitude"),
+        number_or_null("longitude").alias("longitude"),
+        number_or_null("latitude").alias("latitude"),
         "url",
         split_list("field_codes").alias("field_codes"),
         "field_name",
