@@ -84,8 +84,8 @@ def test_key_files(spark, scratch):
         read_key_file(spark, os.path.join(scratch, "keys.TXT"))
 
 
-def _land(spark, rows, folder, name):
-    spark.createDataFrame(rows, AGREEMENTS).coalesce(1).write.parquet(os.path.join(folder, name))
+def _land(spark, rows, folder, name, files=1):
+    spark.createDataFrame(rows, AGREEMENTS).repartition(files).write.parquet(os.path.join(folder, name))
 
 
 def test_streams_survive_restarts_and_late_copies(spark, sf_small, scratch):
@@ -99,9 +99,11 @@ def test_streams_survive_restarts_and_late_copies(spark, sf_small, scratch):
     upserts = os.path.join(scratch, "upserts")
     streams.run_contract_ingest(spark, landing, store)
     streams.run_catalog_upserts(spark, sf_small, landing, upserts)
-    _land(spark, rows[half:] + rows[:50], landing, "part2")
-    streams.run_contract_ingest(spark, landing, store)
-    version = streams.run_catalog_upserts(spark, sf_small, landing, upserts)
+    _land(spark, rows[half:] + rows[:50], landing, "part2", files=3)
+    streams.run_contract_ingest(spark, landing, store, max_files_per_trigger=1)
+    version = streams.run_catalog_upserts(spark, sf_small, landing, upserts, max_files_per_trigger=1)
+    epochs = [r["epoch"] for r in streams.CatalogUpserter(sf_small, upserts)._entries(spark).collect()]
+    assert len(epochs) >= 4
     con = duck(sf_small)
     ok, msg = compare(spark.read.parquet(os.path.join(store, "contracts")), con, ingest.INGEST_AGREEMENTS_SQL)
     assert ok, msg

@@ -36,3 +36,20 @@ def test_filter_matches_direct_evaluation(spark, rows, selection):
     want = [i for i, row in enumerate(rows) if passes(row, selection)]
     assert got == want
     assert facet_filter(df.repartition(3), selection).count() == len(want)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.floats(allow_nan=False, allow_infinity=False, width=64), min_size=1, max_size=40))
+def test_decimal_text_reads_back_exactly(spark, values):
+    from pyspark.sql import functions as F
+
+    from partnerkit.functions.text import decimal_text
+    from partnerkit.sources.catalog import number_or_null
+
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    rows = df.select("v", decimal_text("v").alias("t")).select(
+        "v", "t", number_or_null("t").alias("back")).collect()
+    for r in rows:
+        assert "E" not in r["t"] and "e" not in r["t"]
+        assert r["back"] == r["v"]
+    assert df.select(F.lit(1)).count() == len(values)
