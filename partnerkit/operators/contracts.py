@@ -78,5 +78,5 @@ def expand_wildcard(df: DataFrame, rosters: DataFrame, faculty_col: str = "facul
     lone = (F.size(deps) == 1) & (F.element_at(deps, 1) == F.lit(C.ALL_DEPARTMENTS))
     r = rosters.select(F.col("faculty").alias("_rf"), F.col("roster").alias("_roster"))
     out = df.join(F.broadcast(r), F.col(faculty_col) == F.col("_rf"), "left")
-    return (out.withColumn("departments", F.when(lone, F.coalesce("_roster", empty_list())).otherwise(deps))
-            .drop("_rf", "_roster"))
+    expanded = F.when(lone, F.coalesce("_roster", empty_list())).otherwise(deps).alias("departments")
+    return out.select(*[expanded if c == "departments" else F.col(c) for c in df.columns])
