@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql import types as T
 
+from partnerkit.functions.text import empty_list
 from partnerkit.operators.contracts import consolidate, expand_wildcard, live_contracts, roster_for
 from partnerkit.operators.enrich import enrich_partners, registry_by_code, with_url
 from partnerkit.operators.fields import (label_rows, merge_field_codes, new_field_codes,
@@ -521,3 +522,45 @@ SELECT b.batch_id, b.faculty, count(p.code) AS partners,
 FROM import_batches b LEFT JOIN p USING (batch_id) LEFT JOIN cat ON cat.code = p.code
 LEFT JOIN enr ON enr.code = p.code
 GROUP BY b.batch_id, b.faculty"""
+
+
+def import_changes(spark: SparkSession, folder: str, batch_id: int | None = None,
+                   catalog_path: str | None = None) -> DataFrame:
+    """Per partner the batch names, what importing it would change in the stored catalog.
+
+    Rows and faculty before and after, the field codes the partner gains, and whether
+    its department list changes. Nothing is written: the batch's rows are built and
+    compared with the stored rows of the same partners at partner grain.
+    """
+    tables = Tables(spark, folder)
+    stored = read_catalog(spark, catalog_path or tables.catalog_path)
+    effect = single_batch_effect(single_batch(tables, batch_id))
+    rows = partner_rows(effect, stored, tables)
+    after = rows.groupBy("code").agg(
+        F.count(F.lit(1)).alias("rows_after"), F.first("faculty").alias("faculty_after"),
+        F.max("field_codes").alias("_codes_after"), F.max("departments").alias("_deps_after"))
+    before = (stored.join(effect.select("code"), "code", "left_semi").groupBy("code").agg(
+        F.count(F.lit(1)).alias("rows_before"), F.min("faculty").alias("faculty_before"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("field_codes")))).alias("_codes_before"),
+        F.collect_set("departments").alias("_deps_before")))
+    j = after.join(before, "code", "left")
+    gained = F.array_except("_codes_after", F.coalesce("_codes_before", empty_list()))
+    changed = ~F.coalesce((F.size("_deps_before") == 1) & (F.element_at("_deps_before", 1) == F.col("_deps_after")),
+                          F.lit(False))
+    return j.select("code", F.coalesce("rows_before", F.lit(0)).cast("long").alias("rows_before"), "rows_after",
+                    "faculty_before", "faculty_after", F.array_sort(gained).alias("gained_field_codes"),
+                    changed.alias("departments_changed"))
+
+
+IMPORT_CHANGES_SQL = f"""WITH {_CONS}, {_merged('cons', _SPLIT.format('x.field_codes'), _CATALOG)},
+cat AS ({_CATALOG}),
+b AS (SELECT code, count(*) AS rows_before, min(faculty) AS faculty_before,
+             list_sort(list_distinct(flatten(list(field_codes)))) AS codes_before,
+             list_distinct(list(departments)) AS deps_before
+      FROM cat WHERE code IN (SELECT code FROM cons) GROUP BY code)
+SELECT m.code, coalesce(b.rows_before, 0) AS rows_before, greatest(len(m.merged_codes), 1) AS rows_after,
+       b.faculty_before, m.faculty AS faculty_after,
+       list_sort(list_filter(m.merged_codes, lambda x: NOT list_contains(coalesce(b.codes_before, []), x)))
+         AS gained_field_codes,
+       NOT coalesce(len(b.deps_before) = 1 AND b.deps_before[1] = m.departments, false) AS departments_changed
+FROM m LEFT JOIN b USING (code)"""
