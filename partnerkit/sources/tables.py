@@ -29,8 +29,13 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     the default parallelism; a large table arrives in many splits already and is
     returned unchanged, so no shuffle is added at scale.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) leave the scan as it is.
+        return df
+    return df.repartition(slots) if splits < slots else df
 
 
 class Tables:
