@@ -20,12 +20,6 @@ def live_contracts(agreements: DataFrame) -> DataFrame:
     return agreements.filter(F.col("code").isNotNull() & is_live("fullname"))
 
 
-def with_batch(agreements: DataFrame, import_batches: DataFrame, *cols: str) -> DataFrame:
-    """Attach columns of each row's submission (faculty, submitted_at, ...)."""
-    cols = cols or ("faculty", "submitted_at")
-    return agreements.join(import_batches.select("batch_id", *cols), "batch_id")
-
-
 def department_roster(org_units: DataFrame) -> DataFrame:
     """Per faculty, the ordered department abbreviations that expand the wildcard.
 

@@ -12,7 +12,7 @@ from partnerkit.functions.text import normalize_text
 from partnerkit.operators.maintain import erase_by_keys
 from partnerkit.session import new_work_dir, path_exists
 from partnerkit.sources.catalog import READ_CATALOG_SQL, read_catalog, read_snapshot, write_snapshot
-from partnerkit.sources.keylists import check_list_name, key_lines_to_codes
+from partnerkit.sources.keylists import check_list_name, key_lines_to_codes, rejected_lists
 from partnerkit.sources.tables import Tables
 
 
@@ -32,6 +32,7 @@ class EraseResult:
     catalog: DataFrame
     path: str
     removed_rows: int
+    rejected_lists: list[str]
 
 
 def run_erase(spark: SparkSession, folder: str, list_names: Sequence[str] | None = None,
@@ -40,7 +41,8 @@ def run_erase(spark: SparkSession, folder: str, list_names: Sequence[str] | None
 
     Keys are matched exactly (blanks and case kept), an empty line matches nothing
     and rows with a null code stay. Fails when no catalog is stored; a named list of
-    another file type is rejected. The new catalog goes to a new location, and the
+    another file type is rejected, and when all lists are applied such lists are left
+    out and reported. The new catalog goes to a new location, and the
     number of removed rows (rows, not partners) is observed during the write.
     """
     tables = Tables(spark, folder)
@@ -48,7 +50,10 @@ def run_erase(spark: SparkSession, folder: str, list_names: Sequence[str] | None
     if not path_exists(spark, catalog_path):
         raise FileNotFoundError(f"no catalog is stored at {catalog_path}")
     lines = tables.key_lines
-    if list_names is not None:
+    rejected: list[str] = []
+    if list_names is None:
+        rejected = sorted(r["list_name"] for r in rejected_lists(lines).collect())
+    else:
         for name in list_names:
             check_list_name(name)
         lines = lines.filter(F.col("list_name").isin(list(list_names)))
@@ -60,7 +65,7 @@ def run_erase(spark: SparkSession, folder: str, list_names: Sequence[str] | None
     kept = erase_by_keys(stored.observe(before, F.count(F.lit(1)).alias("n")), keys)
     write_snapshot(kept.observe(after, F.count(F.lit(1)).alias("n")), output)
     removed = int(before.get["n"]) - int(after.get["n"])
-    return EraseResult(read_snapshot(spark, output), output, removed)
+    return EraseResult(read_snapshot(spark, output), output, removed, rejected)
 
 
 def erase_partners(spark: SparkSession, folder: str, list_names: Sequence[str] | None = None) -> DataFrame:
