@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partnerkit import constants as C
-from partnerkit.functions.text import contract_tokens, is_live, empty_list
+from partnerkit.functions.text import contract_tokens, empty_list, is_live, join_list, split_list
 
 
 
@@ -44,7 +44,7 @@ def roster_for(faculties: DataFrame, org_units: DataFrame) -> DataFrame:
             .select("faculty", F.coalesce("roster", empty_list()).alias("roster")))
 
 
-def consolidate(live: DataFrame, keys: tuple[str, ...] = ("batch_id",)) -> DataFrame:
+def consolidate(live: DataFrame, keys: tuple[str, ...] = ("batch_id",), all_contracts: bool = False) -> DataFrame:
     """Merge live contracts into one row per ``keys`` + partner code.
 
     ``departments`` holds the department tokens of all the partner's contracts,
@@ -53,24 +53,41 @@ def consolidate(live: DataFrame, keys: tuple[str, ...] = ("batch_id",)) -> DataF
     come along verbatim. Copies of a contract row count once (set semantics on the
     contract id). One aggregate, one shuffle on the grouping key, partial
     aggregation on the map side.
+
+    With ``all_contracts`` the field-code text is the distinct codes of every live
+    contract of the partner (joined with ", ") instead of the chosen contract's.
     """
     chosen = F.min_by(F.struct("contract_id", "city", "country", "field_codes"), "contract_id")
     parts = F.array_sort(F.collect_set(F.struct(
         "row_no", "contract_id", contract_tokens("fullname").alias("tokens"))))
-    grouped = live.groupBy(*keys, "code").agg(chosen.alias("_c"), parts.alias("_p"))
+    aggs = [chosen.alias("_c"), parts.alias("_p")]
+    if all_contracts:
+        aggs.append(F.array_sort(F.array_distinct(F.flatten(F.collect_set(split_list("field_codes")))))
+                    .alias("_all"))
+    grouped = live.groupBy(*keys, "code").agg(*aggs)
+    codes = join_list("_all").alias("field_codes") if all_contracts else F.col("_c.field_codes")
     return grouped.select(
-        *keys, "code", "_c.contract_id", "_c.city", "_c.country", "_c.field_codes",
+        *keys, "code", "_c.contract_id", "_c.city", "_c.country", codes,
         F.flatten(F.transform("_p", lambda p: p["tokens"])).alias("departments"))
 
 
-def expand_wildcard(df: DataFrame, rosters: DataFrame, faculty_col: str = "faculty") -> DataFrame:
+def expand_wildcard(df: DataFrame, rosters: DataFrame, faculty_col: str = "faculty",
+                    per_token: bool = False) -> DataFrame:
     """Replace a department list that is exactly ``[všechnykatedry]`` by the faculty's roster.
 
-    Beside another token, or repeated, the wildcard stays as text.
+    Beside another token, or repeated, the wildcard stays as text. With ``per_token``
+    every wildcard token is replaced by the roster wherever it stands, and repeated
+    departments are then kept once (first occurrence).
     """
     deps = F.col("departments")
     lone = (F.size(deps) == 1) & (F.element_at(deps, 1) == F.lit(C.ALL_DEPARTMENTS))
     r = rosters.select(F.col("faculty").alias("_rf"), F.col("roster").alias("_roster"))
     out = df.join(F.broadcast(r), F.col(faculty_col) == F.col("_rf"), "left")
-    expanded = F.when(lone, F.coalesce("_roster", empty_list())).otherwise(deps).alias("departments")
+    roster = F.coalesce("_roster", empty_list())
+    if per_token:
+        each = F.flatten(F.transform(deps, lambda d: F.when(d == F.lit(C.ALL_DEPARTMENTS), roster)
+                                     .otherwise(F.array(d))))
+        expanded = F.array_distinct(each).alias("departments")
+    else:
+        expanded = F.when(lone, roster).otherwise(deps).alias("departments")
     return out.select(*[expanded if c == "departments" else F.col(c) for c in df.columns])

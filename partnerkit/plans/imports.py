@@ -38,12 +38,15 @@ from partnerkit.sources.tables import Tables
 # --------------------------------------------------------------------------- batch steps
 
 def batch_partners(tables: Tables, batch_filter: Column | None = None,
-                   batch_ids: DataFrame | None = None, agreements: DataFrame | None = None) -> DataFrame:
+                   batch_ids: DataFrame | None = None, agreements: DataFrame | None = None,
+                   all_contracts: bool = False, per_token: bool = False) -> DataFrame:
     """Consolidated live contracts per (batch, partner), wildcard expanded by the batch's faculty.
 
     ``batch_filter`` (a predicate on ``batch_id``) is pushed into the Parquet scan;
     ``batch_ids`` restricts to a set of batches with a semi join. ``agreements``
     replaces the folder's contract table (for example, rows received by a stream).
+    ``all_contracts`` unites the field codes of every live contract of a partner;
+    ``per_token`` expands every wildcard token and keeps repeated departments once.
     """
     agreements = tables.agreements if agreements is None else agreements
     batches = tables.import_batches
@@ -52,9 +55,9 @@ def batch_partners(tables: Tables, batch_filter: Column | None = None,
     if batch_ids is not None:
         agreements = agreements.join(batch_ids, "batch_id", "left_semi")
         batches = batches.join(batch_ids, "batch_id", "left_semi")
-    cons = consolidate(live_contracts(agreements))
+    cons = consolidate(live_contracts(agreements), all_contracts=all_contracts)
     cons = cons.join(batches.select("batch_id", "faculty", "submitted_at"), "batch_id")
-    return expand_wildcard(cons, roster_for(batches, tables.org_units))
+    return expand_wildcard(cons, roster_for(batches, tables.org_units), per_token=per_token)
 
 
 def largest_batch(tables: Tables) -> int:
@@ -66,14 +69,16 @@ def largest_batch(tables: Tables) -> int:
     return int(row["batch_id"])
 
 
-def single_batch(tables: Tables, batch_id: int | None) -> DataFrame:
+def single_batch(tables: Tables, batch_id: int | None, all_contracts: bool = False,
+                 per_token: bool = False) -> DataFrame:
     """Partners of one batch: ``code, contract_id, city, country, field_codes, departments, faculty``.
 
     ``batch_id`` None means the largest batch.
     """
     if batch_id is None:
         batch_id = largest_batch(tables)
-    return batch_partners(tables, F.col("batch_id") == F.lit(batch_id))
+    return batch_partners(tables, F.col("batch_id") == F.lit(batch_id), all_contracts=all_contracts,
+                          per_token=per_token)
 
 
 def fold_batches(partners: DataFrame) -> DataFrame:
@@ -120,7 +125,7 @@ class ImportResult:
 
 
 def run_import_batch(spark: SparkSession, folder: str, batch_id: int | None = None, catalog_path: str | None = None,
-                     output: str | None = None) -> ImportResult:
+                     output: str | None = None, all_contracts: bool = False, per_token: bool = False) -> ImportResult:
     """Import batch ``batch_id`` into the catalog stored at ``catalog_path``.
 
     The stored catalog (an empty one when none is stored) loses every row of the
@@ -128,13 +133,14 @@ def run_import_batch(spark: SparkSession, folder: str, batch_id: int | None = No
     to ``output`` (a new location; never the one being read). Reports the number of
     contracts skipped for lack of a partner code and of imported rows without a point;
     the latter is observed while the catalog is written, without another pass.
+    ``all_contracts`` and ``per_token`` are as in :func:`batch_partners`.
     """
     tables = Tables(spark, folder)
     if batch_id is None:
         batch_id = largest_batch(tables)
     catalog_path = catalog_path or tables.catalog_path
     stored = read_catalog(spark, catalog_path)
-    partners = single_batch(tables, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+    partners = single_batch(tables, batch_id, all_contracts, per_token).persist(StorageLevel.MEMORY_AND_DISK)
     rows = partner_rows(single_batch_effect(partners), stored, tables)
     obs = Observation("import")
     rows = rows.observe(obs, F.count_if(F.col("longitude").isNull() | F.col("latitude").isNull()).alias("no_point"),

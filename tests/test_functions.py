@@ -121,3 +121,35 @@ def test_erase_by_keys(spark):
     assert erased_rows(cat, keys).count() == 3
     assert kept.count() + erased_rows(cat, keys).count() == cat.count()
     assert erase_by_keys(kept, keys).count() == kept.count()
+
+
+def test_wildcard_per_token_and_all_contract_fields(spark):
+    from partnerkit.operators.contracts import consolidate
+
+    df = spark.createDataFrame([("a", "F1", ["všechnykatedry", "KX", "KA"]), ("b", "F1", ["KA", "všechnykatedry"]),
+                                ("c", "F2", ["všechnykatedry"])],
+                               "code string, faculty string, departments array<string>")
+    rosters = spark.createDataFrame([("F1", ["KY", "KX"]), ("F2", [])], "faculty string, roster array<string>")
+    got = {r["code"]: r["departments"] for r in expand_wildcard(df, rosters, per_token=True).collect()}
+    assert got == {"a": ["KY", "KX", "KA"], "b": ["KA", "KY", "KX"], "c": []}
+    live = spark.createDataFrame(
+        [(1, 1, 2, "P", "X", "Y", "0541, 0613", "P, KA"), (1, 2, 3, "P", "X", "Y", "0533, 0541", "P, KB"),
+         (1, 2, 3, "P", "X", "Y", "0533, 0541", "P, KB")],
+        "batch_id long, contract_id long, row_no int, code string, city string, country string, "
+        "field_codes string, fullname string")
+    one = consolidate(live).first()
+    assert (one["contract_id"], one["field_codes"], one["departments"]) == (1, "0541, 0613", ["KA", "KB"])
+    every = consolidate(live, all_contracts=True).first()
+    assert every["field_codes"] == "0533, 0541, 0613"
+
+
+def test_upsert_with_two_key_columns(spark):
+    from partnerkit.operators.maintain import upsert_by_key
+
+    stored = catalog_rows(spark, [("A", "F1", [], None, None, None, None, None, None, [], "x"),
+                                  ("A", "F2", [], None, None, None, None, None, None, [], "y"),
+                                  ("B", None, [], None, None, None, None, None, None, [], "z")])
+    new = catalog_rows(spark, [("A", "F1", ["K"], None, None, None, None, None, None, [], "n")])
+    got = sorted((r.code, r.faculty, r.field_name) for r in upsert_by_key(stored, new, ("code", "faculty")).collect()
+                 if r.code)
+    assert got == [("A", "F1", "n"), ("A", "F2", "y"), ("B", None, "z")]
