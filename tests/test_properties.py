@@ -1,6 +1,7 @@
 """Properties of the facet filter on generated catalogs, against a direct evaluation in Python."""
 
 from hypothesis import HealthCheck, given, settings
+from pyspark.sql import functions as F
 from hypothesis import strategies as st
 
 from partnerkit.operators.facets import facet_filter
@@ -53,3 +54,51 @@ def test_decimal_text_reads_back_exactly(spark, values):
         assert "E" not in r["t"] and "e" not in r["t"]
         assert r["back"] == r["v"]
     assert df.select(F.lit(1)).count() == len(values)
+
+
+TOKEN = st.sampled_from(["KA", "K B", "", " ", "všechny katedry", "KA ", "storno"])
+CONTRACT = st.tuples(st.sampled_from(["P1", "P2", "p1"]), st.integers(1, 6),
+                     st.one_of(st.none(), st.just("STORNO"), st.lists(TOKEN, max_size=3)),
+                     st.sampled_from(["0541, 0613", "0541,0613", "", None]))
+
+
+def expected_partners(contracts, roster):
+    by_id = {}
+    for cid, (code, row_no, name, fields) in enumerate(contracts, start=1):
+        by_id.setdefault(cid, (code, row_no, name, fields))
+    out = {}
+    for cid, (code, row_no, name, fields) in sorted(by_id.items()):
+        if name is None or name == "STORNO":
+            continue
+        tokens = [t for t in name.replace(" ", "").split(",")[1:] if t != ""]
+        out.setdefault(code, []).append((row_no, cid, tokens, fields))
+    result = {}
+    for code, items in out.items():
+        items.sort(key=lambda x: (x[0], x[1]))
+        deps = [t for _, _, tokens, _ in items for t in tokens]
+        if deps == ["všechnykatedry"]:
+            deps = list(roster)
+        chosen = min(items, key=lambda x: x[1])
+        result[code] = (chosen[1], chosen[3], deps)
+    return result
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(contracts=st.lists(CONTRACT, min_size=1, max_size=10), copies=st.lists(st.integers(0, 9), max_size=3))
+def test_consolidation_matches_direct_evaluation(spark, contracts, copies):
+    from partnerkit.operators.contracts import consolidate, expand_wildcard, live_contracts
+
+    rows = []
+    for cid, (code, row_no, tokens, fields) in enumerate(contracts, start=1):
+        name = tokens if tokens is None or isinstance(tokens, str) else ", ".join([code] + tokens)
+        rows.append((1, cid, row_no, code, fields, name))
+    rows += [rows[i] for i in copies if i < len(rows)]
+    df = spark.createDataFrame(rows, "batch_id long, contract_id long, row_no int, code string, "
+                                     "field_codes string, fullname string").withColumn("city", F.lit(None).cast("string")) \
+        .withColumn("country", F.lit(None).cast("string")).withColumn("faculty", F.lit("F1"))
+    rosters = spark.createDataFrame([("F1", ["KX", "KY"])], "faculty string, roster array<string>")
+    cons = consolidate(live_contracts(df)).withColumn("faculty", F.lit("F1"))
+    got = {r["code"]: (r["contract_id"], r["field_codes"], r["departments"])
+           for r in expand_wildcard(cons, rosters).collect()}
+    named = [(code, row_no, name, fields) for (_, _, row_no, code, fields, name) in rows[:len(contracts)]]
+    assert got == expected_partners(named, ["KX", "KY"])
