@@ -14,11 +14,11 @@ from partnerkit.functions.geo import haversine_km, map_area_reason
 from partnerkit.operators.facets import facet_options as facet_options_op, facet_values
 from partnerkit.operators.fields import clean_field_labels
 from partnerkit.operators.ranking import global_rank
-from partnerkit.plans.contract_reports import CATALOG_SQL
-from partnerkit.sources.catalog import (catalog_text, export_catalog_sheet as export_sheet, read_catalog,
-                                       read_catalog_sheet)
-from partnerkit.sources.tables import Tables
 from partnerkit.session import new_work_dir
+from partnerkit.sources.catalog import READ_CATALOG_SQL as CATALOG_SQL
+from partnerkit.sources.catalog import catalog_text, read_catalog, read_catalog_sheet
+from partnerkit.sources.catalog import export_catalog_sheet as export_sheet
+from partnerkit.sources.tables import Tables
 
 CHECKED_COLUMNS = ["faculty", "departments", "university", "city", "country", "longitude", "latitude", "url",
                    "field_codes"]

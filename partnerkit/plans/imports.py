@@ -13,28 +13,26 @@ its stored codes united with the codes chosen in every batch that named it.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-
 from pyspark.sql import types as T
 
 from partnerkit.functions.text import empty_list
 from partnerkit.operators.contracts import consolidate, expand_wildcard, live_contracts, roster_for
 from partnerkit.operators.enrich import enrich_partners, registry_by_code, with_url
-from partnerkit.operators.fields import (label_rows, merge_field_codes, new_field_codes,
-                                         single_contract_field_pieces, stored_field_codes,
-                                         clean_field_labels)
+from partnerkit.operators.fields import (clean_field_labels, label_rows, merge_field_codes, new_field_codes,
+                                         single_contract_field_pieces, stored_field_codes)
 from partnerkit.operators.maintain import upsert_by_key
 from partnerkit.schemas import CATALOG_COLUMNS
 from partnerkit.session import list_subdirs, new_work_dir, path_exists
-from partnerkit.sources.catalog import READ_CATALOG_SQL, empty_catalog, read_catalog, read_snapshot, write_snapshot
+from partnerkit.sources.catalog import (READ_CATALOG_SQL, empty_catalog, read_catalog, read_snapshot,
+                                        write_snapshot)
 from partnerkit.sources.tables import Tables
 
-
-
 # --------------------------------------------------------------------------- batch steps
 
 def batch_partners(tables: Tables, batch_filter: Column | None = None,
@@ -360,7 +358,7 @@ def run_batches_in_order(spark: SparkSession, folder: str, store: str, start: st
         enrichment = enrich_partners(folded, tables.institutions, tables.places).persist(
             StorageLevel.MEMORY_AND_DISK)
         rows = partner_rows(folded, current, tables, enrichment)
-        version = f"{store}/versions/{step:06d}-{new_work_dir(spark, 'v').rsplit('-', 1)[-1]}"
+        version = f"{store}/versions/{step:06d}-{uuid.uuid4().hex[:12]}"
         write_snapshot(upsert_by_key(current, rows), version)
         points = enrichment.select(
             "code", (F.col("longitude").isNull() | F.col("latitude").isNull()).alias("_unlocated"))
@@ -403,7 +401,6 @@ def rebuild_catalog(spark: SparkSession, folder: str, store: str | None = None,
     return run_batches_in_order(spark, folder, store, "empty", batches_per_step=batches_per_step).catalog
 
 
-
 # --------------------------------------------------------------------------- reference SQL
 
 _LIVE = "fullname IS NOT NULL AND fullname <> 'STORNO'"
