@@ -36,7 +36,8 @@ class EraseResult:
 
 
 def run_erase(spark: SparkSession, folder: str, list_names: Sequence[str] | None = None,
-              catalog_path: str | None = None, output: str | None = None) -> EraseResult:
+              catalog_path: str | None = None, output: str | None = None,
+              keys: DataFrame | None = None) -> EraseResult:
     """Delete every partner named in the given erase lists (all accepted lists when None).
 
     Keys are matched exactly (blanks and case kept), an empty line matches nothing
@@ -44,20 +45,24 @@ def run_erase(spark: SparkSession, folder: str, list_names: Sequence[str] | None
     another file type is rejected, and when all lists are applied such lists are left
     out and reported. The new catalog goes to a new location, and the
     number of removed rows (rows, not partners) is observed during the write.
+    ``keys`` (a ``code`` column) replaces the uploaded lists, for example the codes of
+    one key file read by :func:`partnerkit.sources.keylists.read_key_file`.
     """
     tables = Tables(spark, folder)
     catalog_path = catalog_path or tables.catalog_path
     if not path_exists(spark, catalog_path):
         raise FileNotFoundError(f"no catalog is stored at {catalog_path}")
-    lines = tables.key_lines
     rejected: list[str] = []
-    if list_names is None:
-        rejected = sorted(r["list_name"] for r in rejected_lists(lines).collect())
-    else:
-        for name in list_names:
-            check_list_name(name)
-        lines = lines.filter(F.col("list_name").isin(list(list_names)))
-    keys = key_lines_to_codes(lines).filter(F.col("code") != "").select("code")
+    if keys is None:
+        lines = tables.key_lines
+        if list_names is None:
+            rejected = sorted(r["list_name"] for r in rejected_lists(lines).collect())
+        else:
+            for name in list_names:
+                check_list_name(name)
+            lines = lines.filter(F.col("list_name").isin(list(list_names)))
+        keys = key_lines_to_codes(lines)
+    keys = keys.select("code").filter(F.col("code") != "")
     stored = read_catalog(spark, catalog_path)
     output = output or new_work_dir(spark, "catalog")
     from pyspark.sql import Observation
@@ -68,6 +73,14 @@ def run_erase(spark: SparkSession, folder: str, list_names: Sequence[str] | None
     return EraseResult(read_snapshot(spark, output), output, removed, rejected)
 
 
+def run_erase_file(spark: SparkSession, folder: str, key_file: str, catalog_path: str | None = None,
+                   output: str | None = None) -> EraseResult:
+    """Erase the partners listed in one uploaded key file (``.txt`` or ``.xlsx``)."""
+    from partnerkit.sources.keylists import read_key_file
+
+    return run_erase(spark, folder, catalog_path=catalog_path, output=output, keys=read_key_file(spark, key_file))
+
+
 def erase_partners(spark: SparkSession, folder: str, list_names: Sequence[str] | None = None) -> DataFrame:
     """The catalog after erasing the partners of the given lists (every accepted list by default)."""
     return run_erase(spark, folder, list_names).catalog

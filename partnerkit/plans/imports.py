@@ -37,17 +37,19 @@ from partnerkit.sources.tables import Tables
 
 def batch_partners(tables: Tables, batch_filter: Column | None = None,
                    batch_ids: DataFrame | None = None, agreements: DataFrame | None = None,
-                   all_contracts: bool = False, per_token: bool = False) -> DataFrame:
+                   all_contracts: bool = False, per_token: bool = False,
+                   import_batches: DataFrame | None = None) -> DataFrame:
     """Consolidated live contracts per (batch, partner), wildcard expanded by the batch's faculty.
 
     ``batch_filter`` (a predicate on ``batch_id``) is pushed into the Parquet scan;
     ``batch_ids`` restricts to a set of batches with a semi join. ``agreements``
-    replaces the folder's contract table (for example, rows received by a stream).
+    replaces the folder's contract table (for example, rows received by a stream) and
+    ``import_batches`` its submission table (for example, one workbook submitted now).
     ``all_contracts`` unites the field codes of every live contract of a partner;
     ``per_token`` expands every wildcard token and keeps repeated departments once.
     """
     agreements = tables.agreements if agreements is None else agreements
-    batches = tables.import_batches
+    batches = tables.import_batches if import_batches is None else import_batches
     if batch_filter is not None:
         agreements, batches = agreements.filter(batch_filter), batches.filter(batch_filter)
     if batch_ids is not None:
@@ -123,7 +125,8 @@ class ImportResult:
 
 
 def run_import_batch(spark: SparkSession, folder: str, batch_id: int | None = None, catalog_path: str | None = None,
-                     output: str | None = None, all_contracts: bool = False, per_token: bool = False) -> ImportResult:
+                     output: str | None = None, all_contracts: bool = False, per_token: bool = False,
+                     agreements: DataFrame | None = None, import_batches: DataFrame | None = None) -> ImportResult:
     """Import batch ``batch_id`` into the catalog stored at ``catalog_path``.
 
     The stored catalog (an empty one when none is stored) loses every row of the
@@ -131,14 +134,18 @@ def run_import_batch(spark: SparkSession, folder: str, batch_id: int | None = No
     to ``output`` (a new location; never the one being read). Reports the number of
     contracts skipped for lack of a partner code and of imported rows without a point;
     the latter is observed while the catalog is written, without another pass.
-    ``all_contracts`` and ``per_token`` are as in :func:`batch_partners`.
+    ``all_contracts``, ``per_token``, ``agreements`` and ``import_batches`` are as in
+    :func:`batch_partners`.
     """
     tables = Tables(spark, folder)
     if batch_id is None:
         batch_id = largest_batch(tables)
+    contracts = tables.agreements if agreements is None else agreements
     catalog_path = catalog_path or tables.catalog_path
     stored = read_catalog(spark, catalog_path)
-    partners = single_batch(tables, batch_id, all_contracts, per_token).persist(StorageLevel.MEMORY_AND_DISK)
+    partners = batch_partners(tables, F.col("batch_id") == F.lit(batch_id), agreements=contracts,
+                              all_contracts=all_contracts, per_token=per_token,
+                              import_batches=import_batches).persist(StorageLevel.MEMORY_AND_DISK)
     rows = partner_rows(single_batch_effect(partners), stored, tables)
     obs = Observation("import")
     rows = rows.observe(obs, F.count_if(F.col("longitude").isNull() | F.col("latitude").isNull()).alias("no_point"),
@@ -147,12 +154,30 @@ def run_import_batch(spark: SparkSession, folder: str, batch_id: int | None = No
     write_snapshot(upsert_by_key(stored, rows), output)
     metrics = obs.get
     partners.unpersist()
-    skipped = (tables.agreements.filter((F.col("batch_id") == batch_id) & F.col("code").isNull())
+    skipped = (contracts.filter((F.col("batch_id") == batch_id) & F.col("code").isNull())
                .select(F.count_distinct("contract_id")).first()[0])
     return ImportResult(read_snapshot(spark, output), output, int(skipped), int(metrics.get("no_point", 0)),
                         dict(metrics))
 
 
+def run_import_workbooks(spark: SparkSession, folder: str, workbooks: str, faculty: str,
+                         batch_id: int | None = None, catalog_path: str | None = None,
+                         output: str | None = None) -> ImportResult:
+    """Import the contract workbooks (XLSX) under ``workbooks`` as one batch of ``faculty``.
+
+    The registry, gazetteer, classification and units come from ``folder`` as for any
+    import; the workbook rows become the batch's contracts (submitted now).
+    """
+    from partnerkit.sources.workbooks import read_contract_workbooks
+
+    batch_id = batch_id if batch_id is not None else int(uuid.uuid4().int % 1_000_000_000)
+    contracts = read_contract_workbooks(spark, workbooks, batch_id)
+    batch = spark.createDataFrame([(batch_id, faculty, workbooks)], "batch_id long, faculty string, source_file string")
+    batch = batch.withColumn("submitted_at", F.current_timestamp())
+    return run_import_batch(spark, folder, batch_id, catalog_path, output, agreements=contracts,
+                            import_batches=batch)
+
+
 # --------------------------------------------------------------------------- per-step queries
 
 def consolidate_departments(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:

@@ -110,3 +110,15 @@ def test_streams_survive_restarts_and_late_copies(spark, sf_small, scratch):
     from partnerkit.sources.catalog import read_snapshot
     ok, msg = compare(read_snapshot(spark, version), con, imports.IMPORT_BATCHES_IN_ORDER_SQL)
     assert ok, msg
+
+
+def test_erase_from_key_file(spark, sf_small, scratch):
+    codes = [r["code"] for r in read_catalog(spark, os.path.join(sf_small, "partner_catalog.parquet"))
+             .filter(F.col("code").isNotNull()).select("code").distinct().limit(3).collect()]
+    path = os.path.join(scratch, "vymazat.txt")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("\r\n".join(codes + ["", codes[0].lower()]) + "\r\n")
+    result = erase.run_erase_file(spark, sf_small, path)
+    stored = read_catalog(spark, os.path.join(sf_small, "partner_catalog.parquet"))
+    assert result.removed_rows == stored.filter(F.col("code").isin(codes)).count()
+    assert result.catalog.filter(F.col("code").isin(codes)).count() == 0

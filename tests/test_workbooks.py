@@ -57,3 +57,29 @@ def test_department_list(spark, scratch):
     assert [(r.abbr, r.name, r.faculty, r.unit_type, r.position) for r in rows] == [
         ("KMA", "Katedra matematiky", "PřF", "K", 1), ("KFY ", "katedra fyziky", "PřF", "K", 2),
         ("CI", "Centrum", "PřF", "K", 3)]
+
+
+def test_import_workbook_under_faculty(spark, scratch):
+    from partnerkit.plans.imports import run_import_batch, run_import_workbooks
+    from tests.fixtures import worked_example
+
+    folder = worked_example(spark, os.path.join(scratch, "tables"))
+    books = os.path.join(scratch, "upload")
+    os.makedirs(books)
+    # The same contracts as the worked example, as a faculty would upload them (made up for the test).
+    write_xlsx(os.path.join(books, "smlouvy.xlsx"), HEADER, [
+        ["D ALPHA01", "alpha", "Berlin", "DE", "0541, 0613", "D ALPHA01, KMA, KI"],
+        ["D ALPHA01", "alpha", "Berlin", "DE", "0533", "D ALPHA01, KFY,KMA"],
+        ["E BETA01", "beta", "Jaen", "ES", "0533", "E BETA01, všechny katedry"],
+        ["F GAMMA01", "gamma", "Paris", "FR", "0541", "STORNO"],
+        ["PL DELTA01", "delta", "Krakow", "PL", "9999", "PL DELTA01"],
+        ["I EPS01", "eps", "Roma", "IT", "0541", None],
+    ])
+    from_books = run_import_workbooks(spark, folder, books, "PřF")
+    from_table = run_import_batch(spark, folder, 1)
+
+    def bag(df):
+        return sorted(repr(tuple(tuple(v) if isinstance(v, list) else v for v in r)) for r in df.collect())
+
+    assert bag(from_books.catalog) == bag(from_table.catalog)
+    assert from_books.rows_without_point == from_table.rows_without_point == 1
