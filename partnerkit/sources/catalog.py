@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from partnerkit.functions.text import decimal_text, join_list, split_list
 from partnerkit.schemas import CATALOG, CATALOG_COLUMNS, CATALOG_TEXT
@@ -78,12 +79,18 @@ def catalog_text(catalog: DataFrame) -> DataFrame:
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """Read the stored catalog (Parquet, text layout) into typed columns.
+    """Read the stored catalog into typed columns.
 
-    When nothing is stored at ``path`` the result is an empty typed catalog.
+    The catalog may be in the stored text layout or a typed snapshot written by a job
+    (told apart by the Parquet schema, read from the file footers only), so jobs can
+    be chained on each other's output. When nothing is stored at ``path`` the result
+    is an empty typed catalog.
     """
     if not path_exists(spark, path):
         return empty_catalog(spark)
+    stored = spark.read.parquet(path).schema
+    if "departments" in stored.fieldNames() and isinstance(stored["departments"].dataType, T.ArrayType):
+        return read_snapshot(spark, path)
     return parse_catalog(spark.read.schema(CATALOG_TEXT).parquet(path))
 
 

@@ -87,3 +87,13 @@ def test_cancelled_contract_deletes_nothing_and_missing_catalog_starts_empty(spa
     empty = imports.run_import_batch(spark, folder, 1, catalog_path=os.path.join(scratch, "no-catalog"))
     codes = sorted({r["code"] for r in empty.catalog.collect()})
     assert codes == ["D ALPHA01", "E BETA01", "PL DELTA01"]
+
+
+def test_jobs_chain_on_snapshots(spark, sf_small):
+    from partnerkit.plans import erase
+
+    first = imports.run_import_batch(spark, sf_small)
+    again = imports.run_import_batch(spark, sf_small, catalog_path=first.path)
+    assert rows(again.catalog) == rows(first.catalog)
+    erased = erase.run_erase(spark, sf_small, catalog_path=again.path)
+    assert erased.catalog.count() + erased.removed_rows == again.catalog.count()
