@@ -122,3 +122,13 @@ def test_erase_from_key_file(spark, sf_small, scratch):
     stored = read_catalog(spark, os.path.join(sf_small, "partner_catalog.parquet"))
     assert result.removed_rows == stored.filter(F.col("code").isin(codes)).count()
     assert result.catalog.filter(F.col("code").isin(codes)).count() == 0
+
+
+def test_command_line(spark, sf_small, scratch):
+    from partnerkit.__main__ import main
+
+    out = main(["import-batch", "--folder", sf_small])
+    assert out["rows_without_point"] >= 0 and out["catalog"]
+    sheet = main(["export-sheet", "--folder", sf_small, "--catalog", out["catalog"],
+                  "--output", os.path.join(scratch, "sheet")])
+    assert os.path.isdir(sheet["sheet"])
