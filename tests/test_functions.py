@@ -153,3 +153,37 @@ def test_upsert_with_two_key_columns(spark):
     got = sorted((r.code, r.faculty, r.field_name) for r in upsert_by_key(stored, new, ("code", "faculty")).collect()
                  if r.code)
     assert got == [("A", "F1", "n"), ("A", "F2", "y"), ("B", None, "z")]
+
+
+def test_geocoding_rules(spark):
+    from partnerkit.operators.enrich import locate, registry_by_code
+
+    # Institutions and places are made up for the test.
+    places = spark.createDataFrame([
+        (10, "  ALPHA UNI ", None, "X", "AA", 1.0, 2.0, 1),
+        (11, "alpha uni", None, "X", "AA", 3.0, 4.0, 0),
+        (12, "Alpha Uni", None, "X", "AA", 5.0, 6.0, 0),
+        (20, None, "Main 1", "Town", "BB", 95.0, 0.0, 0),
+        (21, None, "main 1 ", "TOWN", "bb", 7.0, 8.0, 3),
+        (30, "Gamma", None, "Y", "CC", 0.0, 0.0, 0),
+    ], "place_id long, name string, street string, city string, country_code string, latitude double, "
+       "longitude double, priority int")
+    entries = spark.createDataFrame([
+        ("A", "Alpha Uni", "Main 1", "Town", "BB"),
+        ("B", None, "Main 1", "Town", "BB"),
+        ("C", "Nowhere", "Main 1", "Town", "BB"),
+        ("D", "Nowhere", None, "Town", "BB"),
+        ("E", "Gamma", None, None, None),
+    ], "code string, legal_name string, street string, city string, country_cd string")
+    for narrow in (False, True):
+        got = {r["code"]: (r["place_id"], r["latitude"], r["longitude"], r["match_method"])
+               for r in locate(entries, places, narrow=narrow).collect()}
+        assert got == {"A": (11, 3.0, 4.0, "name"), "B": (20, 95.0, 0.0, "address"),
+                       "C": (20, 95.0, 0.0, "address"), "D": (None, None, None, None),
+                       "E": (30, 0.0, 0.0, "name")}
+    dup = spark.createDataFrame([("A", "Zeta", "z.example", "S", "C", "X"), ("A", "Alpha", None, "S", "C", "X"),
+                                 ("A", "Alpha", "a.example", "S", "C", "X")],
+                                "code string, legal_name string, website_url string, street string, city string, "
+                                "country_cd string")
+    one = registry_by_code(dup).collect()
+    assert [(r.legal_name, r.website_url) for r in one] == [("Alpha", None)]
