@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partnerkit import constants as C
 from partnerkit.functions.text import strip_one_cr
 
 # File types an erase list may have.
@@ -34,7 +35,7 @@ def rejected_lists(key_lines: DataFrame) -> DataFrame:
     return key_lines.filter(~accepted_list()).select("list_name").distinct()
 
 
-def read_key_file(spark: SparkSession, path: str, key_column: str = "ERASMUS CODE") -> DataFrame:
+def read_key_file(spark: SparkSession, path: str, key_column: str = C.KEY_LIST_HEADER) -> DataFrame:
     """Read one uploaded erase list from a file, as a ``code`` column.
 
     A ``.txt`` list gives one code per line (a trailing carriage return removed);
