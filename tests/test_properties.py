@@ -102,3 +102,45 @@ def test_consolidation_matches_direct_evaluation(spark, contracts, copies):
            for r in expand_wildcard(cons, rosters).collect()}
     named = [(code, row_no, name, fields) for (_, _, row_no, code, fields, name) in rows[:len(contracts)]]
     assert got == expected_partners(named, ["KX", "KY"])
+
+
+IMPORT_CONTRACT = st.tuples(st.sampled_from(["D ALPHA01", "E BETA01", "PL DELTA01", "d alpha01"]),
+                            st.one_of(st.none(), st.just("STORNO"),
+                                      st.lists(st.sampled_from(["KMA", "KI", "všechny katedry", ""]), max_size=2)),
+                            st.sampled_from(["0541, 0613", "0533", "0222,0541", "", None]))
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(contracts=st.lists(IMPORT_CONTRACT, min_size=1, max_size=6))
+def test_import_laws(spark, contracts):
+    import os
+    import tempfile
+    from collections import Counter
+
+    from partnerkit.plans import imports
+    from partnerkit.schemas import AGREEMENTS
+    from partnerkit.sources.catalog import read_catalog
+    from tests.fixtures import ts, worked_example
+
+    folder = worked_example(spark, tempfile.mkdtemp(prefix="partnerkit-law-") + "/tables")
+    rows = []
+    for cid, (code, tokens, fields) in enumerate(contracts, start=1):
+        name = tokens if tokens is None or isinstance(tokens, str) else ", ".join([code] + tokens)
+        rows.append((cid, 1, "w.xlsx", cid + 1, code, None, "C", "X", fields, name, ts(2)))
+    agreements = os.path.join(folder, "agreements.parquet")
+    spark.createDataFrame(rows, AGREEMENTS).coalesce(1).write.mode("overwrite").parquet(agreements)
+
+    def bag(df):
+        return Counter(repr(tuple(tuple(v) if isinstance(v, list) else v for v in r)) for r in df.collect())
+
+    stored = read_catalog(spark, os.path.join(folder, "partner_catalog.parquet"))
+    once = imports.run_import_batch(spark, folder, 1)
+    twice = imports.run_import_batch(spark, folder, 1, catalog_path=once.path)
+    assert bag(twice.catalog) == bag(once.catalog)
+    named = {c for c, t, _ in contracts if t is not None and t != "STORNO"}
+    untouched = F.col("code").isNull() | ~F.col("code").isin(list(named) or ["-"])
+    assert bag(once.catalog.filter(untouched)) == bag(stored.filter(untouched))
+    before = {r["code"]: set(r["field_codes"]) for r in stored.collect() if r["code"]}
+    for r in once.catalog.collect():
+        if r["code"] in named and r["code"] in before:
+            assert before[r["code"]] <= set(r["field_codes"])
