@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from partnerkit import constants as C
 from partnerkit.functions.geo import haversine_km, map_area_reason
 from partnerkit.operators.facets import facet_options as facet_options_op, facet_values
-from partnerkit.operators.fields import clean_field_labels
+from partnerkit.operators.fields import clean_field_labels, explode_department_text
 from partnerkit.operators.ranking import global_rank
 from partnerkit.session import new_work_dir
 from partnerkit.sources.catalog import READ_CATALOG_SQL as CATALOG_SQL
@@ -303,9 +303,8 @@ def catalog_partners(spark: SparkSession, folder: str) -> DataFrame:
 
 def explode_departments(spark: SparkSession, folder: str) -> DataFrame:
     """One row per department of the stored text, parsed the old way (only the first space goes)."""
-    text = Tables(spark, folder).partner_catalog
-    deps = F.split(F.regexp_replace("departments", "^([^ ]*) ", "$1"), ",", -1)
-    return text.select("code", "faculty", "field_name", F.explode_outer(deps).alias("department"))
+    text = Tables(spark, folder).partner_catalog.select("code", "faculty", "field_name", "departments")
+    return explode_department_text(text)
 
 
 EXPLODE_DEPARTMENTS_SQL = """

@@ -187,3 +187,16 @@ def test_geocoding_rules(spark):
                                 "country_cd string")
     one = registry_by_code(dup).collect()
     assert [(r.legal_name, r.website_url) for r in one] == [("Alpha", None)]
+
+
+def test_explode_department_text(spark):
+    import pytest
+
+    from partnerkit.operators.fields import explode_department_text
+
+    df = spark.createDataFrame([("a", "KA, KB, KC"), ("b", ""), ("c", None), ("d", "KA,KB")], "code string, departments string")
+    got = sorted(((r.code, r.department) for r in explode_department_text(df).collect()), key=repr)
+    want = [("a", "KA"), ("a", "KB"), ("a", " KC"), ("b", ""), ("c", None), ("d", "KA"), ("d", "KB")]
+    assert got == sorted(want, key=repr)
+    with pytest.raises(ValueError):
+        explode_department_text(df.drop("departments"))
