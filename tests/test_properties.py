@@ -144,3 +144,24 @@ def test_import_laws(spark, contracts):
     for r in once.catalog.collect():
         if r["code"] in named and r["code"] in before:
             assert before[r["code"]] <= set(r["field_codes"])
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(picks=st.lists(st.integers(0, 40), max_size=6), variants=st.lists(st.sampled_from(["", " ", "\r", "x"]),
+                                                                         max_size=3))
+def test_erase_laws(spark, sf_small, picks, variants):
+    import os
+
+    from partnerkit.plans import erase
+    from partnerkit.sources.catalog import read_catalog
+
+    stored = read_catalog(spark, os.path.join(sf_small, "partner_catalog.parquet"))
+    codes = sorted({r["code"] for r in stored.select("code").collect() if r["code"]})
+    keys = [codes[i % len(codes)] for i in picks] + [codes[0] + v for v in variants]
+    key_df = spark.createDataFrame([(k,) for k in keys], "code string")
+    once = erase.run_erase(spark, sf_small, keys=key_df)
+    assert once.catalog.count() + once.removed_rows == stored.count()
+    twice = erase.run_erase(spark, sf_small, catalog_path=once.path, keys=key_df)
+    assert twice.removed_rows == 0 and twice.catalog.count() == once.catalog.count()
+    exact = set(keys) - {""}
+    assert once.removed_rows == stored.filter(F.col("code").isin(list(exact) or ["-"])).count()
