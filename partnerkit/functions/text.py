@@ -128,8 +128,9 @@ def decimal_text(c: Column | str) -> Column:
 
     Spark prints very small and very large doubles in scientific notation
     (``1.0E-4``). The shortest round-trip digits are taken from that text and the
-    decimal point is moved instead: ``1.0E-4`` gives ``0.0001``, ``14.25`` stays and
-    ``1.0E7`` gives ``10000000.0``. Null stays null; NaN and infinities stay as printed.
+    decimal point is moved instead: ``1.0E-4`` gives ``0.0001``, ``14.25`` stays,
+    ``14.0`` gives ``14`` and ``1.0E7`` gives ``10000000``. Null stays null; NaN and infinities
+    stay as printed.
     """
     s = col_(c).cast("string")
     neg = s.startswith("-")
@@ -142,10 +143,10 @@ def decimal_text(c: Column | str) -> Column:
     point = F.length(int_part) + exp
     ndig = F.length(digits)
     plain = (F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
-             .when(point >= ndig, F.concat(digits, F.repeat(F.lit("0"), point - ndig), F.lit(".0")))
+             .when(point >= ndig, F.concat(digits, F.repeat(F.lit("0"), point - ndig)))
              .otherwise(F.concat(F.left(digits, point), F.lit("."), F.right(digits, ndig - point))))
-    # Leading zeros of the integer part and trailing zeros of the fraction go, one digit stays.
-    trimmed = F.regexp_replace(F.regexp_replace(plain, r"^0+([0-9])", "$1"), r"(\.[0-9]*?[0-9])0+$", "$1")
+    # Leading zeros of the integer part and trailing zeros of the fraction go.
+    trimmed = F.regexp_replace(F.regexp_replace(plain, r"^0+([0-9])", "$1"), r"\.0+$|(\.[0-9]*[1-9])0+$", "$1")
     signed = F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")), trimmed)
     return F.when(s.rlike(r"^-?[0-9]"), signed).otherwise(s)
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -129,6 +130,9 @@ def run_import_batch(spark: SparkSession, folder: str, batch_id: int | None = No
                      agreements: DataFrame | None = None, import_batches: DataFrame | None = None) -> ImportResult:
     """Import batch ``batch_id`` into the catalog stored at ``catalog_path``.
 
+    Without a ``batch_id`` it is the largest batch or, where ``import_batches`` is given, all of
+    those, in their order.
+
     The stored catalog (an empty one when none is stored) loses every row of the
     batch's partners, which are replaced by the batch's rows. The new catalog goes
     to ``output`` (a new location; never the one being read). Reports the number of
@@ -138,23 +142,27 @@ def run_import_batch(spark: SparkSession, folder: str, batch_id: int | None = No
     :func:`batch_partners`.
     """
     tables = Tables(spark, folder)
-    if batch_id is None:
+    if batch_id is None and import_batches is None:
         batch_id = largest_batch(tables)
+    chosen = None if batch_id is None else F.col("batch_id") == F.lit(batch_id)
     contracts = tables.agreements if agreements is None else agreements
     catalog_path = catalog_path or tables.catalog_path
     stored = read_catalog(spark, catalog_path)
-    partners = batch_partners(tables, F.col("batch_id") == F.lit(batch_id), agreements=contracts,
+    partners = batch_partners(tables, chosen, agreements=contracts,
                               all_contracts=all_contracts, per_token=per_token,
                               import_batches=import_batches).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = partner_rows(single_batch_effect(partners), stored, tables)
+    effect = fold_batches(partners) if chosen is None else single_batch_effect(partners)
+    enrichment = enrich_partners(effect, tables.institutions, tables.places).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = partner_rows(effect, stored, tables, enrichment)
     obs = Observation("import")
     rows = rows.observe(obs, F.count_if(F.col("longitude").isNull() | F.col("latitude").isNull()).alias("no_point"),
                         F.count(F.lit(1)).alias("rows"))
     output = output or new_work_dir(spark, "catalog")
-    write_snapshot(upsert_by_key(stored, rows), output)
+    write_snapshot(upsert_by_key(stored, rows, keys=partners), output)
     metrics = obs.get
     partners.unpersist()
-    skipped = (contracts.filter((F.col("batch_id") == batch_id) & F.col("code").isNull())
+    enrichment.unpersist()
+    skipped = (contracts.filter(F.col("code").isNull() if chosen is None else chosen & F.col("code").isNull())
                .select(F.count_distinct("contract_id")).first()[0])
     return ImportResult(read_snapshot(spark, output), output, int(skipped), int(metrics.get("no_point", 0)),
                         dict(metrics))
@@ -163,19 +171,20 @@ def run_import_batch(spark: SparkSession, folder: str, batch_id: int | None = No
 def run_import_workbooks(spark: SparkSession, folder: str, workbooks: str, faculty: str,
                          batch_id: int | None = None, catalog_path: str | None = None,
                          output: str | None = None) -> ImportResult:
-    """Import the contract workbooks (XLSX) under ``workbooks`` as one batch of ``faculty``.
+    """Import the contract workbooks (XLSX) under ``workbooks``, each as a batch of ``faculty``.
 
     The registry, gazetteer, classification and units come from ``folder`` as for any
-    import; the workbook rows become the batch's contracts (submitted now).
+    import; the workbook rows become the batches' contracts (submitted now, in path order).
     """
     from partnerkit.sources.workbooks import read_contract_workbooks
 
-    batch_id = batch_id if batch_id is not None else int(uuid.uuid4().int % 1_000_000_000)
-    contracts = read_contract_workbooks(spark, workbooks, batch_id)
-    batch = spark.createDataFrame([(batch_id, faculty, workbooks)], "batch_id long, faculty string, source_file string")
-    batch = batch.withColumn("submitted_at", F.current_timestamp())
-    return run_import_batch(spark, folder, batch_id, catalog_path, output, agreements=contracts,
-                            import_batches=batch)
+    first_id = batch_id if batch_id is not None else int(uuid.uuid4().int % 1_000_000_000)
+    contracts = read_contract_workbooks(spark, workbooks, first_id).persist(StorageLevel.MEMORY_AND_DISK)
+    batches = contracts.select("batch_id", "source_file").distinct().withColumns(
+        {"faculty": F.lit(faculty), "submitted_at": F.lit(datetime.now(timezone.utc))})
+    result = run_import_batch(spark, folder, None, catalog_path, output, agreements=contracts, import_batches=batches)
+    contracts.unpersist()
+    return result
 
 
 # --------------------------------------------------------------------------- per-step queries
@@ -274,10 +283,10 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("step", T.IntegerType()),
     T.StructField("batch_id", T.LongType()),
     T.StructField("submitted_at", T.TimestampType()),
-    T.StructField("submitted_us", T.LongType()),
-    T.StructField("rows_without_point", T.LongType()),
-    T.StructField("version", T.StringType()),
+    T.StructField("partners", T.StringType()),  # folder of the step's consolidated partner rows
 ])
+# Batches consolidated and recorded together; a stop loses the work on one such step.
+BATCHES_PER_STEP = 100
 
 
 def rows_without_point_per_batch(partners: DataFrame, stored: DataFrame, points: DataFrame) -> DataFrame:
@@ -313,22 +322,14 @@ class OrderedImportResult:
     finished: bool
 
 
-def _ledger(spark: SparkSession, store: str) -> DataFrame | None:
-    steps = [s for s in list_subdirs(spark, f"{store}/ledger")
-             if path_exists(spark, f"{store}/ledger/{s}/_SUCCESS")]
-    if not steps:
-        return None
-    return spark.read.schema(LEDGER_SCHEMA).parquet(*[f"{store}/ledger/{s}" for s in steps])
+def _complete(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> list[str]:
+    """Sub-folders whose write has finished, in the order of their names; a write that was cut off is ignored."""
+    return [f"{folder}/{s}" for s in list_subdirs(spark, folder) if path_exists(spark, f"{folder}/{s}/{marker}")]
 
 
-def _order() -> Column:
-    """Submission order of batches: (submitted_at in microseconds, batch_id)."""
-    return F.struct(F.unix_micros("submitted_at").alias("t"), F.col("batch_id").alias("b"))
-
-
-def _order_literal(row) -> Column:
-    """An ordering key read back from the ledger or a bound, as a literal struct."""
-    return F.struct(F.lit(row["t"]).cast("long").alias("t"), F.lit(row["b"]).cast("long").alias("b"))
+def _ledger(spark: SparkSession, store: str) -> DataFrame | None:
+    steps = _complete(spark, f"{store}/ledger")
+    return spark.read.schema(LEDGER_SCHEMA).parquet(*steps) if steps else None
 
 
 def run_batches_in_order(spark: SparkSession, folder: str, store: str, start: str = "stored",
@@ -337,79 +338,70 @@ def run_batches_in_order(spark: SparkSession, folder: str, store: str, start: st
     """Apply every submitted batch in order of (submitted_at, batch_id), resumably.
 
     ``start`` is ``stored`` (begin from the stored catalog) or ``empty``. Each step
-    takes the next ``batches_per_step`` pending batches (all of them when None),
-    applies them at once through their closed form, writes the catalog version to a
-    new folder under ``store/versions``, and then records the applied batches with
-    their rows without a point in ``store/ledger``. A later call with the same
-    ``store`` resumes after the last recorded batch, so a batch is never applied twice
-    to a catalog it already changed. ``max_steps`` stops early (as a stop would).
+    consolidates the next ``batches_per_step`` batches that the ledger lacks into one
+    row per (batch, partner), writes them to a new folder and then records the batches. The
+    catalog follows from the starting catalog and all recorded rows, through their closed
+    form. So a stop costs one step at most, wherever it happens, and a batch that is
+    registered late takes the place that its submission time gives it. ``max_steps``
+    stops early; the catalog then has the batches recorded so far.
     """
     tables = Tables(spark, folder)
-    ledger = _ledger(spark, store)
-    step, version, through = 0, None, None
-    if ledger is not None:
-        last = ledger.agg(F.max("step").alias("step"), F.max_by("version", "step").alias("version"),
-                          F.max(F.struct(F.col("submitted_us").alias("t"), F.col("batch_id").alias("b")))
-                          .alias("through")).first()
-        step, version, through = last["step"], last["version"], last["through"]
-    if version is not None:
-        current = read_snapshot(spark, version)
-    elif start == "empty":
-        current = empty_catalog(spark)
-    else:
-        current = read_catalog(spark, catalog_path or tables.catalog_path)
-
-    steps_run = 0
-    while max_steps is None or steps_run < max_steps:
-        order = _order()
-        pending = tables.import_batches
-        if through is not None:
-            pending = pending.filter(order > _order_literal(through))
-        if batches_per_step:
-            bound = (pending.orderBy("submitted_at", "batch_id").limit(batches_per_step)
-                     .agg(F.max(order).alias("b")).first()["b"])
-            if bound is None:
-                break
-            chunk = pending.filter(order <= _order_literal(bound))
-        else:
-            bound = pending.agg(F.max(order).alias("b")).first()["b"]
-            if bound is None:
-                break
-            chunk = pending
-        step += 1
-        chunk_ids = chunk.select("batch_id")
-        partners = batch_partners(tables, batch_ids=chunk_ids).persist(StorageLevel.MEMORY_AND_DISK)
-        folded = fold_batches(partners).persist(StorageLevel.MEMORY_AND_DISK)
-        enrichment = enrich_partners(folded, tables.institutions, tables.places).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        rows = partner_rows(folded, current, tables, enrichment)
-        version = f"{store}/versions/{step:06d}-{uuid.uuid4().hex[:12]}"
-        write_snapshot(upsert_by_key(current, rows), version)
-        points = enrichment.select(
-            "code", (F.col("longitude").isNull() | F.col("latitude").isNull()).alias("_unlocated"))
-        report = rows_without_point_per_batch(partners, current, points)
-        entry = (chunk.select("batch_id", "submitted_at").join(report, "batch_id", "left")
-                 .select(F.lit(step).alias("step"), "batch_id", "submitted_at",
-                         F.unix_micros("submitted_at").alias("submitted_us"),
-                         F.coalesce("rows_without_point", F.lit(0)).cast("long").alias("rows_without_point"),
-                         F.lit(version).alias("version")))
-        entry.coalesce(1).write.parquet(f"{store}/ledger/{step:06d}")
-        for cached in (partners, folded, enrichment):
-            cached.unpersist()
-        current = read_snapshot(spark, version)
-        through = bound
+    per_step = batches_per_step or BATCHES_PER_STEP
+    steps_run, finished = 0, False
+    while not finished and (max_steps is None or steps_run < max_steps):
+        ledger, pending = _ledger(spark, store), tables.import_batches
+        if ledger is not None:
+            pending = pending.join(ledger.select("batch_id"), "batch_id", "left_anti")
+        rows = pending.select("batch_id", "submitted_at").orderBy("submitted_at", "batch_id").limit(per_step + 1).collect()
+        finished = len(rows) <= per_step
+        if not rows:
+            break
+        chunk = spark.createDataFrame(rows[:per_step], "batch_id long, submitted_at timestamp")
+        step = 1 if ledger is None else ledger.agg(F.max("step")).first()[0] + 1
+        name = f"{step:06d}-{uuid.uuid4().hex[:12]}"
+        partners = f"{store}/partners/{name}"
+        batch_partners(tables, batch_ids=chunk.select("batch_id")).write.parquet(partners)
+        (chunk.select(F.lit(step).alias("step"), "batch_id", "submitted_at", F.lit(partners).alias("partners"))
+         .coalesce(1).write.parquet(f"{store}/ledger/{name}"))
         steps_run += 1
-    else:
-        return OrderedImportResult(current, version, store, steps_run, False)
-    return OrderedImportResult(current, version, store, steps_run, True)
+    version = _catalog_version(spark, tables, store, start, catalog_path)
+    if version is None:
+        stored = empty_catalog(spark) if start == "empty" else read_catalog(spark, catalog_path or tables.catalog_path)
+        return OrderedImportResult(stored, None, store, steps_run, finished)
+    return OrderedImportResult(read_snapshot(spark, f"{version}/catalog"), f"{version}/catalog", store, steps_run, finished)
 
 
-def batch_report(spark: SparkSession, store: str) -> DataFrame:
-    """Per applied batch: the step that applied it and its rows without a point."""
+def _catalog_version(spark: SparkSession, tables: Tables, store: str, start: str, catalog_path: str | None) -> str | None:
+    """The folder of the catalog that has all recorded batches, written now unless it is there already."""
     ledger = _ledger(spark, store)
     if ledger is None:
-        return spark.createDataFrame([], LEDGER_SCHEMA)
-    return ledger
+        return None
+    n = ledger.count()
+    ready = [v for v in _complete(spark, f"{store}/versions", "report/_SUCCESS") if v.rsplit("/", 1)[-1].startswith(f"{n:012d}-")]
+    if ready:
+        return ready[-1]
+    base = empty_catalog(spark) if start == "empty" else read_catalog(spark, catalog_path or tables.catalog_path)
+    partners = spark.read.parquet(*[r[0] for r in ledger.select("partners").distinct().collect()])
+    folded = fold_batches(partners).persist(StorageLevel.MEMORY_AND_DISK)
+    enrichment = enrich_partners(folded, tables.institutions, tables.places).persist(StorageLevel.MEMORY_AND_DISK)
+    version = f"{store}/versions/{n:012d}-{uuid.uuid4().hex[:12]}"
+    write_snapshot(upsert_by_key(base, partner_rows(folded, base, tables, enrichment), keys=folded), f"{version}/catalog")
+    points = enrichment.select("code", (F.col("longitude").isNull() | F.col("latitude").isNull()).alias("_unlocated"))
+    report = rows_without_point_per_batch(partners, base, points)
+    (ledger.select("step", "batch_id", "submitted_at").join(report, "batch_id", "left")
+     .withColumn("rows_without_point", F.coalesce("rows_without_point", F.lit(0)).cast("long"))
+     .write.parquet(f"{version}/report"))
+    folded.unpersist()
+    enrichment.unpersist()
+    return version
+
+
+def batch_report(spark: SparkSession, store: str) -> DataFrame:
+    """Per applied batch: the step that recorded it and its rows without a point."""
+    versions = _complete(spark, f"{store}/versions", "report/_SUCCESS")
+    if not versions:
+        return spark.createDataFrame([], "batch_id long, step int, submitted_at timestamp, rows_without_point long")
+    return spark.read.parquet(f"{versions[-1]}/report")
 
 
 def import_batches_in_order(spark: SparkSession, folder: str, store: str | None = None,

@@ -10,13 +10,12 @@ from partnerkit.functions.text import decimal_text, join_list, split_list
 from partnerkit.schemas import CATALOG, CATALOG_COLUMNS, CATALOG_TEXT
 from partnerkit.session import path_exists
 
-# Delimited-sheet options that keep every value verbatim: blanks at either end stay,
-# quotes are escaped by doubling, and an empty string stays distinct from null.
+# Delimited-sheet options that keep every value verbatim: blanks at either end stay and
+# quotes are escaped by doubling. Empty text is written as "" and null as nothing.
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
                 "ignoreTrailingWhiteSpace": False}
-
-# Rows a spreadsheet application opens in one sheet.
-SPREADSHEET_MAX_ROWS = 1_048_576
+# What the reader gives for "" before it is turned back into empty text; no cell holds it.
+_EMPTY_MARK = "\u0001"
 
 
 def empty_catalog(spark: SparkSession) -> DataFrame:
@@ -115,24 +114,24 @@ def export_catalog_sheet(catalog: DataFrame, path: str, single_file: bool = True
                          sep: str = ";") -> str:
     """Write the catalog as a UTF-8 delimited sheet with a header row, in the text layout.
 
-    The sheet is meant for spreadsheet users, so by default it is one file; that is
-    checked against the rows a spreadsheet can open, and a larger catalog is written
-    as several part files instead. The path must not exist yet.
+    By default it is one file, as spreadsheet users expect: only the write is then a
+    single task. The path must not exist yet.
     """
     spark = catalog.sparkSession
     if path_exists(spark, path):
         raise FileExistsError(f"refusing to overwrite {path}")
     text = catalog_text(catalog)
-    if single_file and catalog.limit(SPREADSHEET_MAX_ROWS + 1).count() <= SPREADSHEET_MAX_ROWS:
-        text = text.coalesce(1)
+    if single_file:
+        text = text.repartition(1)
     (text.write.options(**_CSV_OPTIONS).option("sep", sep).option("encoding", "UTF-8").csv(path))
     return path
 
 
 def read_sheet_text(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     """Rows of a sheet written by :func:`export_catalog_sheet`, in the text layout."""
-    return (spark.read.schema(CATALOG_TEXT).options(**_CSV_OPTIONS).option("sep", sep)
-            .option("multiLine", True).csv(path))
+    rows = (spark.read.schema(CATALOG_TEXT).options(**_CSV_OPTIONS).option("sep", sep)
+            .option("multiLine", True).option("emptyValue", _EMPTY_MARK).csv(path))
+    return rows.select(*[F.when(F.col(c) == _EMPTY_MARK, "").otherwise(F.col(c)).alias(c) for c in rows.columns])
 
 
 def read_catalog_sheet(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:

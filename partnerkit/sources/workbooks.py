@@ -17,7 +17,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from xml.etree import ElementTree as ET
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,8 +91,11 @@ def _decoder(columns: Sequence[str]):
                 if not rows:
                     continue
                 header = {text.strip(): col for col, text in rows[0][1].items()}
-                picks = [header.get(name) for name in columns]
-                records = [[path, row_no] + [values.get(c) if c is not None else None for c in picks]
+                missing = [name for name in columns if name not in header]
+                if missing:
+                    raise ValueError(f"{path} has no column {', '.join(map(repr, missing))}")
+                picks = [header[name] for name in columns]
+                records = [[path, row_no] + [values.get(c) for c in picks]
                            for row_no, values in rows[1:]]
                 yield pd.DataFrame(records, columns=["source_path", "row_no", *columns])
     return decode
@@ -102,7 +105,8 @@ def read_workbooks(spark: SparkSession, path: str, columns: Sequence[str]) -> Da
     """Rows of the first sheet of every ``.xlsx`` workbook under ``path``.
 
     Output: ``source_path``, ``row_no`` (sheet row number, header is row 1) and the
-    requested header columns as text (null when the header or the cell is missing).
+    requested header columns as text (null when the cell is missing). A workbook without
+    one of the headers raises an error that names the file and the header.
     """
     schema = T.StructType([T.StructField("source_path", T.StringType()), T.StructField("row_no", T.IntegerType())]
                           + [T.StructField(c, T.StringType()) for c in columns])
@@ -121,13 +125,18 @@ def read_contract_workbooks(spark: SparkSession, path: str, batch_id: int,
                             mapping: Mapping[str, str] = C.CONTRACT_HEADERS) -> DataFrame:
     """Contract rows of the workbooks under ``path`` in the contract-table layout.
 
-    ``contract_id`` is derived from the batch and the sheet row, so it increases
-    with the row number within a batch; ``loaded_at`` is the read time.
+    Each workbook is a batch of its own: ``batch_id`` for the first by path, then one more for
+    each. ``contract_id`` is derived from the batch and the sheet row, so it is unique and
+    increases with the row number within a batch; ``loaded_at`` is the read time.
     """
-    raw = conform_columns(read_workbooks(spark, path, list(mapping)), mapping)
+    # One row per uploaded file name, few enough to number in one place.
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", True)
+             .load(path).select(F.col("path").alias("source_path")))
+    numbered = files.withColumn("batch_id", F.lit(batch_id).cast("long") - 1
+                                + F.row_number().over(Window.orderBy("source_path")))
+    raw = conform_columns(read_workbooks(spark, path, list(mapping)), mapping).join(numbered, "source_path")
     return raw.select(
-        (F.lit(batch_id).cast("long") * F.lit(10_000_000) + F.col("row_no")).alias("contract_id"),
-        F.lit(batch_id).cast("long").alias("batch_id"),
+        (F.col("batch_id") * F.lit(10_000_000) + F.col("row_no")).alias("contract_id"), "batch_id",
         F.regexp_extract("source_path", r"([^/]+)$", 1).alias("source_file"),
         "row_no", "code", "supplied_name", "city", "country", "field_codes", "fullname",
         F.current_timestamp().alias("loaded_at"))
@@ -160,9 +169,5 @@ def read_department_list(spark: SparkSession, path: str, faculty: str,
         F.monotonically_increasing_id().alias("unit_id"),
         *[F.col(f"`{src}`").alias(dst) for src, dst in mapping.items()],
         F.lit(unit_type).alias("unit_type"), F.lit(faculty).alias("faculty"),
-        F.row_number().over(_file_order()).cast("int").alias("position"))
+        F.row_number().over(Window.orderBy(F.monotonically_increasing_id())).cast("int").alias("position"))
 
-
-def _file_order():
-    from pyspark.sql import Window
-    return Window.orderBy(F.monotonically_increasing_id())

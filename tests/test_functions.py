@@ -58,7 +58,7 @@ def test_popup(spark):
 def test_decimal_text(spark):
     df = one_col(spark, [1.0e-4, 14.25, -3.75, 1.0e7, 0.0, -0.00012, None, 51.0, 1.5e-10], "double")
     got = [r[0] for r in df.select(decimal_text("v")).collect()]
-    assert got == ["0.0001", "14.25", "-3.75", "10000000.0", "0.0", "-0.00012", None, "51.0",
+    assert got == ["0.0001", "14.25", "-3.75", "10000000", "0", "-0.00012", None, "51",
                    "0.00000000015"]
     back = [r[0] for r in df.select(decimal_text("v").cast("double")).collect()]
     assert back == [1.0e-4, 14.25, -3.75, 1.0e7, 0.0, -0.00012, None, 51.0, 1.5e-10]

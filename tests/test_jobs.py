@@ -35,6 +35,29 @@ def test_ordered_import_resumes_and_matches_one_by_one(spark, sf001, scratch):
     assert ok, msg
 
 
+def test_ordered_import_survives_a_cut_write_and_takes_late_batches(spark, sf_small, scratch):
+    import shutil
+
+    folder, store = os.path.join(scratch, "tables"), os.path.join(scratch, "store")
+    shutil.copytree(sf_small, folder, copy_function=shutil.copyfile)
+    batches = spark.read.parquet(os.path.join(sf_small, "import_batches.parquet"))
+    late = batches.orderBy("submitted_at").limit(1).select("batch_id").first()[0]
+    for f in os.listdir(folder):
+        if f.startswith("import_batches"):
+            os.remove(os.path.join(folder, f))
+    path = os.path.join(folder, "import_batches.parquet")
+    batches.filter(F.col("batch_id") != late).write.parquet(path)
+    imports.run_batches_in_order(spark, folder, store, batches_per_step=2, max_steps=1)
+    # A stop while the next ledger entry was being written leaves a folder without its marker.
+    os.makedirs(os.path.join(store, "ledger", "000002-cut", "_temporary"))
+    imports.run_batches_in_order(spark, folder, store)
+    batches.filter(F.col("batch_id") == late).write.mode("append").parquet(path)
+    got = imports.run_batches_in_order(spark, folder, store)
+    assert got.finished and got.steps_run == 1
+    whole = imports.run_batches_in_order(spark, sf_small, os.path.join(scratch, "whole"))
+    assert bag(got.catalog) == bag(whole.catalog)
+
+
 def test_rows_without_point_match_single_imports(spark, sf_small, scratch):
     store = os.path.join(scratch, "steps")
     imports.run_batches_in_order(spark, sf_small, store, batches_per_step=1)
@@ -64,6 +87,13 @@ def test_erase(spark, sf_small, scratch):
 
 def test_export_round_trip(spark, odd, scratch):
     cat = read_catalog(spark, os.path.join(odd, "partner_catalog.parquet"))
+    # Rows made up for the test: every text column once empty and once null.
+    texts = [f.name for f in cat.schema if f.dataType.typeName() == "string"]
+    row = cat.filter("code is not null").limit(1)
+    for c in texts:
+        cat = cat.unionByName(row.withColumn(c, F.lit(""))).unionByName(row.withColumn(c, F.lit(None).cast("string")))
+    cat = cat.unionByName(row.withColumns({"longitude": F.lit(14.0), "latitude": F.lit(0.0)}))
+    assert catalog_text(cat).filter("longitude = '14' and latitude = '0'").count() == 1
     path = export_catalog_sheet(cat, os.path.join(scratch, "sheet"))
     files = [f for f in os.listdir(path) if f.endswith(".csv")]
     assert len(files) == 1

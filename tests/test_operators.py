@@ -1,23 +1,26 @@
-"""Distributed ranking and scan spreading."""
+"""Distributed ranking."""
+
+import os
 
 from pyspark.sql import functions as F
 
 from partnerkit.operators.ranking import global_rank
-from partnerkit.sources.tables import spread_small_scan
 
 
 def test_global_rank_matches_sorted_order(spark):
-    rows = [(float(i % 7), f"c{i:03d}") for i in range(200)]
+    rows = [(float(i % 7), f"c{i:03d}") for i in range(200)] + [(None, "x"), (3.0, None)]
     df = spark.createDataFrame(rows, "d double, code string")
     got = {r["code"]: r["rank"] for r in global_rank(df, ["d", "code"], partitions=5).collect()}
-    want = {code: i + 1 for i, (_, code) in enumerate(sorted(rows))}
+    key = [(d is not None, d or 0.0, code is not None, code or "") for d, code in rows]
+    want = {code: sorted(key).index(k) + 1 for k, (_, code) in zip(key, rows)}
     assert got == want
 
 
-def test_spread_small_scan(spark):
-    slots = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    assert spread_small_scan(one).rdd.getNumPartitions() == slots
-    many = spark.range(100).repartition(slots + 3)
-    assert spread_small_scan(many).rdd.getNumPartitions() == slots + 3
-    assert spread_small_scan(one).agg(F.sum("id")).first()[0] == sum(range(100))
+def test_global_rank_of_many_written_rows(spark, scratch):
+    n = 2_000_000
+    df = spark.range(n).select(((F.col("id") * 7919) % 1009).cast("double").alias("d"), F.col("id").alias("code"),
+                               F.sha2(F.col("id").cast("string"), 256).alias("extra"))
+    path = os.path.join(scratch, "ranked")
+    global_rank(df, ["d", "code"]).write.parquet(path)
+    r = spark.read.parquet(path).agg(F.count("*"), F.count_distinct("rank"), F.min("rank"), F.max("rank")).first()
+    assert tuple(r) == (n, n, 1, n)

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from partnerkit import constants as C
 from partnerkit.sources.keylists import read_key_file
 from partnerkit.sources.workbooks import (read_contract_workbooks, read_department_list, read_registry_workbooks,
@@ -34,8 +36,8 @@ def test_contract_workbooks(spark, scratch):
         ("smlouvy_a.xlsx", 4, None, "No code", None, None, "541", None),
         ("smlouvy_b.xlsx", 2, "PL DELTA01", "Delta & Co", "Kraków", "Polsko", "0000", "PL DELTA01"),
     ]
-    ids = sorted(r.contract_id for r in rows if r.source_file == "smlouvy_a.xlsx")
-    assert ids == sorted(ids) and len(set(ids)) == 3
+    assert len({r.contract_id for r in rows}) == 4
+    assert {(r.source_file, r.batch_id) for r in rows} == {("smlouvy_a.xlsx", 7), ("smlouvy_b.xlsx", 8)}
 
 
 def test_registry_and_key_workbooks(spark, scratch):
@@ -46,7 +48,8 @@ def test_registry_and_key_workbooks(spark, scratch):
     keys = write_xlsx(os.path.join(scratch, "vymazat.xlsx"), ["Poznámka", C.KEY_LIST_HEADER],
                       [["x", "D ALPHA01"], ["y", "e beta01"]])
     assert sorted(r.code for r in read_key_file(spark, keys).collect()) == ["D ALPHA01", "e beta01"]
-    assert read_workbooks(spark, keys, ["missing"]).collect()[0]["missing"] is None
+    with pytest.raises(Exception, match="vymazat.xlsx has no column 'missing'"):
+        read_workbooks(spark, keys, ["missing"]).collect()
 
 
 def test_department_list(spark, scratch):
@@ -83,3 +86,22 @@ def test_import_workbook_under_faculty(spark, scratch):
 
     assert bag(from_books.catalog) == bag(from_table.catalog)
     assert from_books.rows_without_point == from_table.rows_without_point == 1
+
+
+def test_two_workbooks_with_one_partner(spark, scratch):
+    from partnerkit.plans.imports import run_import_workbooks
+    from tests.fixtures import worked_example
+
+    folder = worked_example(spark, os.path.join(scratch, "tables"))
+    books = os.path.join(scratch, "upload")
+    os.makedirs(books)
+    # Two uploads made up for the test; the second one is later by path.
+    write_xlsx(os.path.join(books, "a.xlsx"), HEADER, [["D ALPHA01", "alpha", "Berlin", "DE", "0541", "D ALPHA01, KI"],
+                                                       [None, "x", None, None, None, "x"]])
+    write_xlsx(os.path.join(books, "b.xlsx"), HEADER, [["D ALPHA01", "alpha", "Berlin", "DE", "0533", "D ALPHA01, KMA"],
+                                                       [None, "y", None, None, None, "y"]])
+    result = run_import_workbooks(spark, folder, books, "PřF")
+    rows = result.catalog.filter("code = 'D ALPHA01'").collect()
+    assert {tuple(r.departments) for r in rows} == {("KMA",)}
+    assert {"0541", "0533"} <= set(rows[0].field_codes)
+    assert result.skipped_without_code == 2
