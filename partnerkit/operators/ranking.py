@@ -21,7 +21,7 @@ def global_rank(df: DataFrame, order_cols: list[str], name: str = "rank", partit
     sample = (df.select(*order_cols).distinct().orderBy(F.xxhash64(*order_cols)).limit(n * SAMPLED_PER_BUCKET)
               .orderBy(*order_cols).collect())
     if not sample:
-        return df.withColumn(name, F.lit(None).cast("int"))  # no rows
+        return df.withColumn(name, F.lit(None).cast("long"))  # no rows
     splits = sample[::SAMPLED_PER_BUCKET]
     key, types = F.struct(*order_cols), dict(df.dtypes)
     bounds = [F.struct(*[F.lit(r[c]).cast(types[c]).alias(c) for c in order_cols]) for r in splits]
@@ -31,4 +31,4 @@ def global_rank(df: DataFrame, order_cols: list[str], name: str = "rank", partit
         "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     local = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_cols))
     return (rows.withColumn("_local", local).join(F.broadcast(offsets), "_bucket")
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop("_bucket", "_local", "_offset"))
+            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop("_bucket", "_local", "_offset"))

@@ -254,7 +254,7 @@ def partners_near_point(spark: SparkSession, folder: str, latitude: float = C.MA
     near = p.withColumn("distance_km", haversine_km("latitude", "longitude", latitude, longitude)).filter(
         F.col("distance_km") <= radius_km)
     return global_rank(near, ["distance_km", "code"]).select(
-        "code", "university", "latitude", "longitude", "distance_km", "rank")
+        "code", "university", "latitude", "longitude", "distance_km", F.col("rank").cast("int").alias("rank"))
 
 
 PARTNERS_NEAR_POINT_SQL = f"""
