@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partnerkit.llm.common import cut_lineage
+from partnerkit.operators.ranking import global_rank
 
 
 def equal_text_links(docs: DataFrame) -> DataFrame:
@@ -19,19 +20,19 @@ def propagate_labels(links: DataFrame, shards: int, capacity: int, rounds: int =
 
     Nodes start in a shard by the hash of the smallest node among them and their neighbours. In every round half of the nodes, by another hash, may move to
     the shard where most of their neighbours are. A shard with less room than applicants takes a
-    share of them, again by hash. Returns node and label.
+    share of them, again by hash. Returns node, label and lead, the smallest node that it began with.
     """
     both = cut_lineage(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))))
     labels = cut_lineage(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b")).select(
-        "node", F.pmod(F.xxhash64(F.least("node", "b")), F.lit(shards)).cast("int").alias("label")))
+        "node", F.least("node", "b").alias("lead")).withColumn("label", F.pmod(F.xxhash64("lead"), F.lit(shards)).cast("int")))
     for r in range(rounds):
-        votes = (both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a", "label").count()
+        votes = (both.join(labels.select(F.col("node").alias("b"), "label"), "b").groupBy("a", "label").count()
                  .groupBy(F.col("a").alias("node"))
                  .agg(F.max(F.struct("count", (-F.col("label")).alias("low"))).alias("best")))
         wishes = (labels.join(votes, "node")
                   .withColumn("active", F.pmod(F.xxhash64(F.lit(r), "node"), F.lit(2)) == 0)
                   .withColumn("wish", F.when(F.col("active"), -F.col("best.low")).otherwise(F.col("label")))
-                  .select("node", "label", "wish"))
+                  .select("node", "lead", "label", "wish"))
         wishes = cut_lineage(wishes)
         stay = wishes.groupBy("label").agg(F.sum((F.col("label") == F.col("wish")).cast("long")).alias("stay"))
         come = wishes.filter("label <> wish").groupBy(F.col("wish").alias("label")).agg(F.count("*").alias("come"))
@@ -41,7 +42,7 @@ def propagate_labels(links: DataFrame, shards: int, capacity: int, rounds: int =
             break
         odds = F.element_at(F.create_map(*[F.lit(v) for kv in room.items() for v in kv]), F.col("wish"))
         lucky = F.pmod(F.xxhash64(F.lit(-1 - r), "node"), F.lit(1 << 20)) < odds * (1 << 20)
-        labels = cut_lineage(wishes.select("node", F.when((F.col("label") != F.col("wish")) & lucky, F.col("wish"))
+        labels = cut_lineage(wishes.select("node", "lead", F.when((F.col("label") != F.col("wish")) & lucky, F.col("wish"))
                                            .otherwise(F.col("label")).alias("label")))
     return labels
 
@@ -50,28 +51,22 @@ def _pick(values: list[int], index: Column) -> Column:
     return F.element_at(F.array(*[F.lit(v).cast("long") for v in values]), (index + 1).cast("int"))
 
 
-def even_slots(labelled: DataFrame, shards: int, total: int, bucket_rows: int = 50_000) -> DataFrame:
+def even_slots(labelled: DataFrame, shards: int, total: int) -> DataFrame:
     """Turn labels into shards whose row counts differ by one at most, with gapless slots from 0.
 
-    Each label numbers its rows, linked ones first, and keeps as many as a shard holds. The rows beyond
-    that fill the free slots of the other shards in order. Rows are numbered within hashed
-    buckets of about ``bucket_rows``, to which the counts of the buckets before are added.
+    Each label numbers its rows, linked ones first and group by group, and keeps as many as a shard
+    holds. The rows beyond that fill the free slots of the other shards in order.
     """
     quota = [total // shards + (s < total % shards) for s in range(shards)]
-    buckets = max(1, -(-total // (shards * bucket_rows)))
-    rows = labelled.withColumn("bucket", F.pmod(F.xxhash64("node", F.lit(5)), F.lit(buckets)).cast("int"))
-    keys = ["label", "alone", "bucket"]
-    sizes = rows.groupBy(*keys).count()
-    before = Window.partitionBy("label").orderBy("alone", "bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*keys, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
-    held = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    held = {r["label"]: r["n"] for r in labelled.groupBy("label").agg(F.count("*").alias("n")).collect()}
     held = [held.get(s, 0) for s in range(shards)]
-    over, free = [0], [0]
+    over, free, first = [0], [0], [0]
     for h, q in zip(held, quota):
         over.append(over[-1] + max(0, h - q))
         free.append(free[-1] + max(0, q - h))
-    placed = (rows.join(offsets, keys)
-              .withColumn("at", F.col("offset") + F.row_number().over(Window.partitionBy(*keys).orderBy("node")) - 1))
+        first.append(first[-1] + h)
+    placed = global_rank(labelled, ["label", "alone", "lead", "node"]).withColumn(
+        "at", F.col("rank") - 1 - _pick(first, F.col("label")))
     stays = F.col("at") < _pick(quota, F.col("label"))
     surplus = _pick(over, F.col("label")) + F.col("at") - _pick(quota, F.col("label"))
     # The shard with free slots free[s] .. free[s + 1] - 1 takes the surplus rows of those numbers.
@@ -80,7 +75,7 @@ def even_slots(labelled: DataFrame, shards: int, total: int, bucket_rows: int =
             .withColumn("shard", F.when(stays, F.col("label")).otherwise(target).cast("int"))
             .withColumn("slot", F.when(stays, F.col("at")).otherwise(
                 F.col("surplus") - _pick(free, F.col("shard")) + _pick(held + [0], F.col("shard"))))
-            .drop("bucket", "offset", "at", "surplus"))
+            .drop("rank", "at", "surplus"))
 
 
 def shard_documents(df: DataFrame, shards: int = 40, *, id_col: str = "doc_id", text_col: str = "text",
@@ -103,6 +98,7 @@ def shard_documents(df: DataFrame, shards: int = 40, *, id_col: str = "doc_id",
                               total // shards)
     labelled = docs.join(labels, "node", "left").select(
         id_col, "node", "size", "text_crc32", F.col("label").isNull().cast("int").alias("alone"),
+        F.coalesce("lead", "node").alias("lead"),
         F.coalesce("label", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")).alias("label"))
     return even_slots(cut_lineage(labelled), shards, total).select(
         id_col, "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
