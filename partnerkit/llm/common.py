@@ -12,6 +12,8 @@ from pyspark.sql.types import StructField, StructType
 
 from partnerkit.session import work_root
 
+ROWS_AT_ONCE = 1000
+
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep its rows in the shared checkpoint folder."""
@@ -24,6 +26,12 @@ def id_hash_mod(id_col: str, modulus: int) -> Column:
     return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit("")).cast("binary")) % modulus
 
 
+def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices of ``ROWS_AT_ONCE`` rows, so that few texts are Python objects at a time."""
+    for batch in batches:
+        yield from (batch.slice(at, ROWS_AT_ONCE) for at in range(0, len(batch), ROWS_AT_ONCE))
+
+
 def map_texts(df: DataFrame, text_col: str, keep: list[str], fields: list[StructField],
               compute: Callable[[list[bytes | None]], list]) -> DataFrame:
     """Add columns that Python computes from whole texts, one Arrow batch at a time.
@@ -40,7 +48,7 @@ def map_texts(df: DataFrame, text_col: str, keep: list[str], fields: list[Struct
     width = len(keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = batch.column(at).cast(pa.binary()).to_pylist()
             made = [pa.array(v, type=t, from_pandas=False) for v, t in zip(compute(texts), types)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:width], *made], names=schema.names)

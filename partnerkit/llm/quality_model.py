@@ -7,11 +7,12 @@ from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType, IntegerType, StructField
+from pyspark.sql.types import BinaryType, DoubleType, IntegerType, StructField, StructType
 
-from partnerkit.llm.common import map_texts
+from partnerkit.llm.common import in_parts, map_texts
 
 WORD_BUCKETS = 1024
 MARKS = re.compile(rb"[#*$%&|<>{}=_~^\\]")
@@ -123,16 +124,12 @@ def score_quality(df: DataFrame, model: FactorisationMachine | None, text_col: s
     Null and blank texts have only zero features besides the metadata and get a score like any other
     text. Without a model every score is 0.5. ``metadata`` must be as in training.
     """
-    import pyarrow as pa
-
-    from pyspark.sql.types import StructType
-
     keep = [c for c in (df.columns if keep is None else keep) if c not in ("score", "predicted")]
     schema = StructType([*(df.schema[c] for c in keep), StructField("score", DoubleType()),
                          StructField("predicted", IntegerType())])
 
     def run(batches):
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = batch.column(len(keep)).cast(pa.binary()).to_pylist()
             meta = np.array(batch.column(len(keep) + 1).to_pylist(), float).reshape(len(texts), -1)
             scores = np.full(len(texts), 0.5)

@@ -15,17 +15,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from partnerkit.llm.common import cut_lineage, map_texts
+from partnerkit.llm.common import cut_lineage, in_parts, map_texts
 
 GRAM = 32
 MIX = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93))
 BYTES_AT_ONCE = 1 << 22
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 SEPARATOR = b"\xfe"  # never in UTF-8, so no string that crosses it equals one of a text
 
 
@@ -182,21 +183,20 @@ def search_shards(rows: DataFrame, length: int) -> DataFrame:
             + [pa.array(at + np.array(x, np.int64)) for x in (a, b)], names=["k1", "k2", "start", "end"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        rest = None
         for batch in batches:
-            held.append(batch)
-            size += batch.nbytes
-            if size < SHARD_BYTES:
-                continue
-            table = pa.Table.from_batches(held)
+            table = pa.Table.from_batches([batch])
+            table = table if rest is None else pa.concat_tables([rest, table])
             gram = table["gram"].to_numpy()
-            end = int(np.flatnonzero(np.r_[True, gram[1:] != gram[:-1]])[-1])
-            if end:
-                yield solve(table.slice(0, end))
-                held = table.slice(end).combine_chunks().to_batches()
-                size = sum(b.nbytes for b in held)
-        if held:
-            yield solve(pa.Table.from_batches(held))
+            sizes = np.r_[0, np.cumsum(pc.binary_length(table["content"]).to_numpy())]
+            starts, at = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1]]), 0
+            for b in starts[1:].tolist():
+                if sizes[b] - sizes[at] >= SHARD_BYTES:
+                    yield solve(table.slice(at, b - at))
+                    at = b
+            rest = table.slice(at)
+        if rest is not None and len(rest):
+            yield solve(rest)
 
     return (rows.select("gram", "k1", "k2", "start", "content").repartition("gram").sortWithinPartitions("gram")
             .mapInArrow(run, "k1 long, k2 long, start long, end long"))
@@ -267,7 +267,7 @@ def remove_repeats(df: DataFrame, length: int = 400, *, id_col: str = "doc_id",
               *([("kept_text", StringType())] if with_text else [])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             at = len(keep)
             rows = []
             for data, a, b in zip(batch.column(at).cast(pa.binary()), batch.column(at + 1), batch.column(at + 2)):
