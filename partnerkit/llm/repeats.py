@@ -5,7 +5,9 @@ shard without moving every suffix, each string is filed under its smallest hashe
 32-byte gram: equal strings have the same one. Consecutive strings under the same gram make a *stretch* of
 the text. Copies of a stretch are counted first, so thousands of copies cost no more than
 two. The stretches that share their gram with different ones, or hold it twice, go to a shard, where a
-suffix array and its common prefixes show which of their strings are repeated.
+suffix array and its common prefixes show which of their strings are repeated. A gram of a very common
+passage has as many different stretches as the passage has surroundings; such a group is first
+split into smaller ones that still hold all copies of a string.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
@@ -26,6 +28,7 @@ from partnerkit.llm.common import cut_lineage, in_parts, map_texts
 GRAM = 32
 MIX = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93))
 BYTES_AT_ONCE = 1 << 22
+GROUP_ROWS = 2048
 SHARD_BYTES = 1 << 20
 SEPARATOR = b"\xfe"  # never in UTF-8, so no string that crosses it equals one of a text
 
@@ -35,6 +38,17 @@ def _words(data: np.ndarray) -> np.ndarray:
     return np.ndarray((len(data) - 7,), "<u8", data, 0, (1,))
 
 
+def _gram_hashes(data: np.ndarray) -> np.ndarray:
+    """A mixed number for the ``GRAM`` bytes from each position on."""
+    w, n = _words(data), len(data) - GRAM + 1
+    h = w[:n] * MIX[0]
+    for i in (1, 2, 3):
+        h ^= h >> np.uint64(29)
+        h += w[8 * i:8 * i + n]
+        h *= MIX[i]
+    return h ^ (h >> np.uint64(32))
+
+
 def _window_minimum(x: np.ndarray, width: int) -> np.ndarray:
     """The minimum of every ``width`` neighbours."""
     n = len(x)
@@ -67,14 +81,7 @@ def stretches(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     width = length - GRAM + 1
     for at in range(0, len(data) - length + 1, BYTES_AT_ONCE):
         part = np.frombuffer(data, np.uint8, min(len(data) - at, BYTES_AT_ONCE + length - 1), at)
-        w = _words(part)
-        n = len(part) - GRAM + 1
-        h = w[:n] * MIX[0]
-        for i in (1, 2, 3):
-            h ^= h >> np.uint64(29)
-            h += w[8 * i:8 * i + n]
-            h *= MIX[i]
-        h ^= h >> np.uint64(32)
+        h = _gram_hashes(part)
         low = _window_minimum(h, width)
         first = np.flatnonzero(np.r_[True, low[1:] != low[:-1]])
         run = np.diff(np.r_[first, len(low)])
@@ -202,8 +209,85 @@ def search_shards(rows: DataFrame, length: int) -> DataFrame:
             .mapInArrow(run, "k1 long, k2 long, start long, end long"))
 
 
-def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
-    """Spans (k1, k2, start, end) that together cover every repeated string of ``docs`` (k1, k2, text)."""
+def anchor_strings(rows: DataFrame, length: int) -> DataFrame:
+    """Cut stretches so that all strings of a piece have their first gram at one place, the ``anchor``.
+
+    Returns gram, k1, k2, start, end, content and anchor (from the start of the content). Equal pieces of one stretch
+    are repeated text: each gives a row without content, and one of them stays with it.
+    """
+    names = ["gram", "k1", "k2", "start", "end", "content", "anchor"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_parts(batches):
+            made: list[tuple] = []
+            for gram, k1, k2, start, content in zip(*(c.to_pylist() for c in batch.columns)):
+                spots = np.flatnonzero(_gram_hashes(np.frombuffer(content, np.uint8)).view(np.int64) == gram)
+                first, last = np.r_[0, spots[:-1] + 1], np.minimum(spots, len(content) - length)
+                places: dict[bytes, list[tuple[int, int]]] = {}
+                for a, b, spot in zip(first.tolist(), last.tolist(), spots.tolist()):
+                    if a <= b:
+                        places.setdefault(content[a:b + length], []).append((a, spot - a))
+                for piece, at in places.items():
+                    made.append((gram, k1, k2, start + at[0][0], start + at[0][0] + len(piece), piece, at[0][1]))
+                    if len(at) > 1:
+                        made += [(gram, k1, k2, start + a, start + a + len(piece), None, None) for a, _ in at]
+            columns = zip(*made) if made else [()] * len(names)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, pa.binary() if n == "content" else pa.int64()) for c, n in zip(columns, names)], names=names)
+
+    return rows.select("gram", "k1", "k2", "start", "content").mapInArrow(
+        run, "gram long, k1 long, k2 long, start long, end long, content binary, anchor long")
+
+
+def split_groups(rows: DataFrame, length: int, group_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Split large groups of stretches until none has over ``group_rows`` different ones.
+
+    Equal strings have their gram at the same distance from their start. So a group is halved by that
+    distance, and each half is divided by the bytes that all its strings must hold around the gram:
+    surroundings that differ part there, and what lies within the common passage becomes equal and
+    counts as copies. In the end a group is one string. Returns spans that are known to be repeated,
+    and the rows of small groups, which are still to be searched.
+    """
+    pieces = cut_lineage(anchor_strings(rows, length))
+    spans = pieces.filter("content is null").select("k1", "k2", "start", "end")
+    large = pieces.filter("content is not null").select(
+        F.col("gram").alias("key"), "k1", "k2", "start", "content", "anchor", F.lit(0).cast("long").alias("nearest"))
+    small, width = None, 1 << (length - GRAM).bit_length()
+    while True:
+        width //= 2
+
+        def half(nearest: Column, width: int = width) -> Column:
+            """The strings with the anchor ``nearest`` to ``nearest + width - 1`` bytes after their start."""
+            first = F.greatest(F.lit(0), F.col("anchor") - nearest - (width - 1))
+            last = F.least(F.octet_length("content") - length, F.col("anchor") - nearest)
+            common = F.substring("content", (F.col("anchor") - nearest + 1).cast("int"), F.lit(length - width + 1))
+            return F.when(first <= last, F.struct(
+                F.xxhash64("key", nearest, common).alias("key"), "k1", "k2", (F.col("start") + first).alias("start"),
+                F.substring("content", (first + 1).cast("int"), (last - first + length).cast("int")).alias("content"),
+                (F.col("anchor") - first).alias("anchor"), nearest.alias("nearest")))
+
+        halves = F.array_compact(F.array(half(F.col("nearest")), half(F.col("nearest") + width)))
+        parts = large.select(F.inline(halves)).withColumn("kind", F.xxhash64("content"))
+        kinds = parts.groupBy("key", "kind").agg(F.count("*").alias("copies"), F.min(F.struct("k1", "k2", "start")).alias("one"))
+        sizes = kinds.groupBy("key").agg(F.count("*").alias("kinds"), F.sum("copies").alias("found")).filter("found > 1")
+        parts = cut_lineage(parts.join(kinds.join(sizes.drop("found"), "key"), ["key", "kind"]))
+        spans = spans.unionByName(parts.filter("copies > 1").select(
+            "k1", "k2", "start", (F.col("start") + F.octet_length("content")).alias("end")))
+        single = parts.filter((F.struct("k1", "k2", "start") == F.col("one")) & (F.col("kinds") > 1))
+        large = single.filter(F.col("kinds") > group_rows).drop("kind", "copies", "one", "kinds")
+        last = width == 1 or large.isEmpty()
+        ready = (single if last else single.filter(F.col("kinds") <= group_rows)).select(
+            F.col("key").alias("gram"), "k1", "k2", "start", "content")
+        small = ready if small is None else small.unionByName(ready)
+        if last:
+            return spans, small
+
+
+def repeated_spans(docs: DataFrame, length: int = 400, group_rows: int = GROUP_ROWS) -> DataFrame:
+    """Spans (k1, k2, start, end) that together cover every repeated string of ``docs`` (k1, k2, text).
+
+    Groups of over ``group_rows`` different stretches are split before a task searches them.
+    """
     def list_stretches(texts: list[bytes | None]) -> list:
         made: list[list] = [[], [], [], [], []]
         for data in texts:
@@ -228,17 +312,25 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     kinds = cut_lineage(kinds.join(shared, "gram").select("gram", "content", "copies", "kinds", "twice", "one.*"))
     copied = every.join(kinds.filter("copies > 1").select("gram", "content"), ["gram", "content"]).select(
         "k1", "k2", "start", (F.col("start") + F.col("count") + (length - 1)).alias("end"))
-    mixed = kinds.filter("kinds > 1 or twice = 1").groupBy("k1", "k2").agg(
-        F.collect_list(F.struct("gram", "start", "count")).alias("parts"))
     text = F.col("text").cast("binary")
-    slices = docs.join(mixed, ["k1", "k2"]).select("k1", "k2", F.inline(F.transform("parts", lambda p: F.struct(
-        p["gram"].alias("gram"), p["start"].alias("start"),
-        F.substring(text, (p["start"] + 1).cast("int"), p["count"] + (length - 1)).alias("content")))))
-    return copied.unionByName(search_shards(slices.dropDuplicates(["k1", "k2", "start"]), length))
+
+    def with_content(chosen: DataFrame) -> DataFrame:
+        parts = chosen.groupBy("k1", "k2").agg(F.collect_list(F.struct("gram", "start", "count")).alias("parts"))
+        return docs.join(parts, ["k1", "k2"]).select("k1", "k2", F.inline(F.transform("parts", lambda p: F.struct(
+            p["gram"].alias("gram"), p["start"].alias("start"),
+            F.substring(text, (p["start"] + 1).cast("int"), p["count"] + (length - 1)).alias("content"))))
+        ).dropDuplicates(["k1", "k2", "start"])
+
+    rows = with_content(kinds.filter((F.col("kinds") <= group_rows) & F.expr("kinds > 1 or twice = 1")))
+    large = kinds.filter(F.col("kinds") > group_rows)
+    if not large.isEmpty():
+        spans, small = split_groups(with_content(large), length, group_rows)
+        copied, rows = copied.unionByName(spans), rows.unionByName(small.select(*rows.columns))
+    return copied.unionByName(search_shards(rows, length))
 
 
 def remove_repeats(df: DataFrame, length: int = 400, *, id_col: str = "doc_id", text_col: str = "text",
-                   keep: list[str] | None = None, with_text: bool = True) -> DataFrame:
+                   keep: list[str] | None = None, with_text: bool = True, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Remove every byte of a repeated string of ``length`` bytes, in all places where it stands.
 
     Returns the columns ``keep`` (default: all but the text), n_bytes, n_removed, n_spans (maximal
@@ -251,7 +343,7 @@ def remove_repeats(df: DataFrame, length: int = 400, *, id_col: str = "doc_id",
     docs = keyed.filter(F.octet_length(text_col) >= length).select(
         F.col("_k1").alias("k1"), F.col("_k2").alias("k2"), F.col(text_col).alias("text"))
     keep = [c for c in df.columns if c != text_col] if keep is None else keep
-    spans = repeated_spans(docs, length).groupBy("k1", "k2").agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
+    spans = repeated_spans(docs, length, group_rows).groupBy("k1", "k2").agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
     joined = keyed.join(spans, (F.col("_k1") == spans["k1"]) & (F.col("_k2") == spans["k2"]), "left").select(
         *[keyed[c] for c in keep], keyed[text_col].alias("_text"), F.col("_spans.start").alias("_from"), F.col("_spans.end").alias("_to"))
 

@@ -55,7 +55,14 @@ def test_odd_and_empty_tables(spark, docs):
         assert df.collect() == [], name
 
 
-def test_repeated_text_matches_brute_force(spark, docs):
+@pytest.mark.parametrize("group_rows", [1, 4, 1000])  # with and without splitting large groups
+def test_repeated_text_matches_brute_force(spark, docs, group_rows):
+    # One passage in different surroundings, some of them shared by a few texts, and long runs of one mark.
+    rng = np.random.default_rng(3)
+    passage, ends = sentence(rng, 40), [sentence(rng, 9) for _ in range(3)]
+    more = [ends[i % 3] * (i % 2) + sentence(rng, 20)[i:] + passage + "-" * (i % 4 * 45) + ends[i % 3][:30 + i] + sentence(rng, 20)
+            for i in range(14)]
+    docs = docs.select("doc_id", "text").unionByName(spark.createDataFrame(list(enumerate(more, 100)), "doc_id long, text string"))
     rows = docs.select("doc_id", "text").collect()
     texts = [(r.text or "").encode() for r in rows]
     seen = Counter(t[i:i + 100] for t in texts for i in range(len(t) - 99))
@@ -67,7 +74,7 @@ def test_repeated_text_matches_brute_force(spark, docs):
         runs = int((np.diff(gone.astype(int), prepend=0) == 1).sum())
         left = bytes(np.frombuffer(t, np.uint8)[~gone[:-1]])
         want[r.doc_id, len(t), int(gone.sum()), runs, hashlib.sha256(left).hexdigest()] += 1
-    got = repeats.remove_repeats(docs, 100, keep=["doc_id"], with_text=False)
+    got = repeats.remove_repeats(docs, 100, keep=["doc_id"], with_text=False, group_rows=group_rows)
     assert Counter(map(tuple, got.collect())) == want
 
 
