@@ -205,7 +205,8 @@ def search_shards(rows: DataFrame, length: int) -> DataFrame:
         if rest is not None and len(rest):
             yield solve(rest)
 
-    return (rows.select("gram", "k1", "k2", "start", "content").repartition("gram").sortWithinPartitions("gram")
+    return (rows.select("gram", "k1", "k2", "start", "content").repartition("gram")
+            .dropDuplicates(["gram", "k1", "k2", "start"]).sortWithinPartitions("gram")
             .mapInArrow(run, "k1 long, k2 long, start long, end long"))
 
 
@@ -283,9 +284,37 @@ def split_groups(rows: DataFrame, length: int, group_rows: int) -> tuple[DataFra
             return spans, small
 
 
+def cut_stretches(docs: DataFrame, chosen: DataFrame, length: int) -> DataFrame:
+    """The bytes of the stretches ``chosen`` (gram, k1, k2, start, count), cut from the texts of ``docs``.
+
+    All columns of ``docs`` go through the join, so that Spark can use one shuffle of the texts for it and for
+    the later join with the spans.
+    """
+    names = ["gram", "k1", "k2", "start", "content"]
+    parts = chosen.groupBy(F.col("k1").alias("_k1"), F.col("k2").alias("_k2")).agg(
+        F.collect_list(F.struct("gram", "start", "count")).alias("_parts"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_parts(batches):
+            made, before = [], None
+            columns = [batch.column(i) for i in (0, 1, batch.num_columns - 2, batch.num_columns - 1)]
+            for k1, k2, data, parts in zip(*columns):
+                key = k1.as_py(), k2.as_py()
+                if key != before:  # repeated rows follow each other
+                    data = data.as_py()
+                    made += [(p["gram"], *key, p["start"], data[p["start"]:p["start"] + p["count"] + length - 1])
+                             for p in parts.as_py()]
+                before = key
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if n == "content" else pa.int64())
+                                              for c, n in zip(zip(*made) if made else [()] * 5, names)], names=names)
+
+    return docs.join(parts, ["_k1", "_k2"]).mapInArrow(run, "gram long, k1 long, k2 long, start long, content binary")
+
+
 def repeated_spans(docs: DataFrame, length: int = 400, group_rows: int = GROUP_ROWS) -> DataFrame:
-    """Spans (k1, k2, start, end) that together cover every repeated string of ``docs`` (k1, k2, text).
+    """Spans (k1, k2, start, end) that together cover every repeated string of ``docs``.
 
+    ``docs`` has the document key _k1, _k2 and, as its last column, the text as bytes in _text.
     Groups of over ``group_rows`` different stretches are split before a task searches them.
     """
     def list_stretches(texts: list[bytes | None]) -> list:
@@ -301,7 +330,8 @@ def repeated_spans(docs: DataFrame, length: int = 400, group_rows: int = GROUP_R
         return made
 
     names = ["start", "count", "gram", "content", "twice"]
-    lists = map_texts(docs, "text", ["k1", "k2"], [StructField(n, ArrayType(LongType())) for n in names], list_stretches)
+    texts = docs.filter(F.octet_length("_text") >= length).select(F.col("_k1").alias("k1"), F.col("_k2").alias("k2"), "_text")
+    lists = map_texts(texts, "_text", ["k1", "k2"], [StructField(n, ArrayType(LongType())) for n in names], list_stretches)
     every = cut_lineage(lists.select("k1", "k2", F.explode(F.arrays_zip(*names)).alias("_")).select(
         "k1", "k2", "_.start", F.col("_.count").cast("int").alias("count"), "_.gram", "_.content", "_.twice"))
     kinds = every.groupBy("gram", "content").agg(F.count("*").alias("copies"),
@@ -312,19 +342,10 @@ def repeated_spans(docs: DataFrame, length: int = 400, group_rows: int = GROUP_R
     kinds = cut_lineage(kinds.join(shared, "gram").select("gram", "content", "copies", "kinds", "twice", "one.*"))
     copied = every.join(kinds.filter("copies > 1").select("gram", "content"), ["gram", "content"]).select(
         "k1", "k2", "start", (F.col("start") + F.col("count") + (length - 1)).alias("end"))
-    text = F.col("text").cast("binary")
-
-    def with_content(chosen: DataFrame) -> DataFrame:
-        parts = chosen.groupBy("k1", "k2").agg(F.collect_list(F.struct("gram", "start", "count")).alias("parts"))
-        return docs.join(parts, ["k1", "k2"]).select("k1", "k2", F.inline(F.transform("parts", lambda p: F.struct(
-            p["gram"].alias("gram"), p["start"].alias("start"),
-            F.substring(text, (p["start"] + 1).cast("int"), p["count"] + (length - 1)).alias("content"))))
-        ).dropDuplicates(["k1", "k2", "start"])
-
-    rows = with_content(kinds.filter((F.col("kinds") <= group_rows) & F.expr("kinds > 1 or twice = 1")))
+    rows = cut_stretches(docs, kinds.filter((F.col("kinds") <= group_rows) & F.expr("kinds > 1 or twice = 1")), length)
     large = kinds.filter(F.col("kinds") > group_rows)
     if not large.isEmpty():
-        spans, small = split_groups(with_content(large), length, group_rows)
+        spans, small = split_groups(cut_stretches(docs, large, length), length, group_rows)
         copied, rows = copied.unionByName(spans), rows.unionByName(small.select(*rows.columns))
     return copied.unionByName(search_shards(rows, length))
 
@@ -338,14 +359,14 @@ def remove_repeats(df: DataFrame, length: int = 400, *, id_col: str = "doc_id",
     has split. Strings are judged on the input and never cross documents; both copies
     of a repeated row lose the text. A null text is empty. Needs ``length`` over 64.
     """
-    keyed = df.withColumns({"_k1": F.xxhash64(F.col(id_col), F.col(text_col)),
-                            "_k2": F.crc32(F.coalesce(F.col(text_col), F.lit("")).cast("binary"))})
-    docs = keyed.filter(F.octet_length(text_col) >= length).select(
-        F.col("_k1").alias("k1"), F.col("_k2").alias("k2"), F.col(text_col).alias("text"))
     keep = [c for c in df.columns if c != text_col] if keep is None else keep
-    spans = repeated_spans(docs, length, group_rows).groupBy("k1", "k2").agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
-    joined = keyed.join(spans, (F.col("_k1") == spans["k1"]) & (F.col("_k2") == spans["k2"]), "left").select(
-        *[keyed[c] for c in keep], keyed[text_col].alias("_text"), F.col("_spans.start").alias("_from"), F.col("_spans.end").alias("_to"))
+    text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
+    docs = df.select(F.xxhash64(F.col(id_col), F.col(text_col)).alias("_k1"), F.crc32(text).alias("_k2"),
+                     *[F.col(f"`{c}`") for c in keep], text.alias("_text"))
+    spans = repeated_spans(docs, length, group_rows).groupBy(F.col("k1").alias("_k1"), F.col("k2").alias("_k2")).agg(
+        F.collect_set(F.struct("start", "end")).alias("_spans"))
+    joined = docs.join(spans, ["_k1", "_k2"], "left").select(
+        *[F.col(f"`{c}`") for c in keep], "_text", F.col("_spans.start").alias("_from"), F.col("_spans.end").alias("_to"))
 
     def cut(data: bytes, a: np.ndarray, b: np.ndarray) -> tuple:
         order = np.argsort(a)
@@ -362,8 +383,8 @@ def remove_repeats(df: DataFrame, length: int = 400, *, id_col: str = "doc_id",
         for batch in in_parts(batches):
             at = len(keep)
             rows = []
-            for data, a, b in zip(batch.column(at).cast(pa.binary()), batch.column(at + 1), batch.column(at + 2)):
-                data = data.as_py() or b""
+            for data, a, b in zip(batch.column(at), batch.column(at + 1), batch.column(at + 2)):
+                data = data.as_py()
                 rows.append(cut(data, a.values.to_numpy(), b.values.to_numpy()) if a.is_valid and len(a) else
                             (len(data), 0, 0, data))
             size, gone, runs, left = zip(*rows) if rows else ((),) * 4
