@@ -66,6 +66,21 @@ REGISTRY_HEADERS = {
 # Header names of the study-field classification workbook.
 FIELD_LABEL_HEADERS = {"Obor": "field_code", "Název": "label"}
 
+# Header names of the catalog workbook.
+CATALOG_HEADERS = {
+    "ERASMUS CODE": "code",
+    "Fakulta": "faculty",
+    "Katedry": "departments",
+    "Univerzita": "university",
+    "Město": "city",
+    "Stát": "country",
+    "Longitude": "longitude",
+    "Latitude": "latitude",
+    "URL": "url",
+    "Obor": "field_codes",
+    "Obory": "field_name",
+}
+
 # Header of the key column of an erase list workbook.
 KEY_LIST_HEADER = "ERASMUS CODE"
 

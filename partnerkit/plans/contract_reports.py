@@ -41,9 +41,12 @@ def distinct_contracts(agreements: DataFrame, *columns: str) -> DataFrame:
 def unregistered_partners(spark: SparkSession, folder: str) -> DataFrame:
     """Contract partner codes the registry does not know (exact compare), with their activity."""
     t = Tables(spark, folder)
-    per_code = (t.agreements.filter(F.col("code").isNotNull()).groupBy("code").agg(
-        F.count_distinct("contract_id").alias("contracts"), F.count_distinct("batch_id").alias("batches"),
-        F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at")))
+    per_batch = t.agreements.filter(F.col("code").isNotNull()).groupBy("code", "batch_id").agg(
+        F.count_distinct("contract_id").alias("n"),
+        F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
+    per_code = per_batch.groupBy("code").agg(
+        F.sum("n").alias("contracts"), F.count("batch_id").alias("batches"),
+        F.min("first").alias("first_loaded_at"), F.max("last").alias("last_loaded_at"))
     return per_code.join(t.institutions.select("code"), "code", "left_anti")
 
 
@@ -61,8 +64,8 @@ def unknown_field_codes(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     pieces = t.agreements.select("contract_id", "code", F.explode(split_list("field_codes")).alias("field_code"))
     unknown = pieces.join(F.broadcast(t.field_labels.select("field_code")), "field_code", "left_anti")
-    return unknown.groupBy("field_code").agg(F.count_distinct("contract_id").alias("contracts"),
-                                             F.count_distinct("code").alias("partners"))
+    per_partner = unknown.groupBy("field_code", "code").agg(F.count_distinct("contract_id").alias("n"))
+    return per_partner.groupBy("field_code").agg(F.sum("n").alias("contracts"), F.count("code").alias("partners"))
 
 
 UNKNOWN_FIELD_CODES_SQL = """
@@ -159,10 +162,9 @@ def partner_history(spark: SparkSession, folder: str) -> DataFrame:
     joins a small intermediate instead of every contract row.
     """
     t = Tables(spark, folder)
-    c = t.agreements.filter(F.col("code").isNotNull())
+    c = distinct_contracts(t.agreements.filter(F.col("code").isNotNull()), "code", "batch_id", "fullname")
     per_batch = c.groupBy("code", "batch_id").agg(
-        F.count_distinct("contract_id").alias("n"),
-        F.count_distinct(F.when(is_live("fullname"), F.col("contract_id"))).alias("n_live"))
+        F.count("contract_id").alias("n"), F.count(F.when(is_live("fullname"), F.col("contract_id"))).alias("n_live"))
     j = per_batch.join(t.import_batches.select("batch_id", "faculty", "submitted_at"), "batch_id", "left")
     return j.groupBy("code").agg(
         F.sum("n").cast("long").alias("contracts"), F.sum("n_live").cast("long").alias("live"),
@@ -184,8 +186,8 @@ WHERE a.code IS NOT NULL GROUP BY a.code
 def top_partners_by_contracts(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The ``k`` partners with the most live contracts (ties by code), ranked 1..k."""
     t = Tables(spark, folder)
-    g = live_contracts(t.agreements).groupBy("code").agg(
-        F.count_distinct("contract_id").alias("contracts"), F.count_distinct("batch_id").alias("batches"))
+    per_batch = live_contracts(t.agreements).groupBy("code", "batch_id").agg(F.count_distinct("contract_id").alias("n"))
+    g = per_batch.groupBy("code").agg(F.sum("n").alias("contracts"), F.count("batch_id").alias("batches"))
     top = g.orderBy(F.desc("contracts"), F.asc("code")).limit(k)
     w = Window.orderBy(F.desc("contracts"), F.asc("code"))
     return top.select(F.row_number().over(w).alias("rank"), "code", "contracts", "batches")
@@ -255,9 +257,11 @@ FROM f
 def contract_trend_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Live contracts and partners per partner country and UTC submission year."""
     t = Tables(spark, folder)
-    live = live_contracts(t.agreements).join(t.import_batches.select("batch_id", "submitted_at"), "batch_id")
-    return live.groupBy("country", utc_year("submitted_at").alias("year")).agg(
-        F.count_distinct("contract_id").alias("contracts"), F.count_distinct("code").alias("partners"))
+    per_batch = live_contracts(t.agreements).groupBy("batch_id", "country", "code").agg(
+        F.count_distinct("contract_id").alias("n"))
+    years = t.import_batches.select("batch_id", utc_year("submitted_at").alias("year")).distinct()
+    per_partner = per_batch.join(years, "batch_id").groupBy("country", "year", "code").agg(F.sum("n").alias("n"))
+    return per_partner.groupBy("country", "year").agg(F.sum("n").alias("contracts"), F.count("code").alias("partners"))
 
 
 CONTRACT_TREND_BY_COUNTRY_SQL = f"""
@@ -272,10 +276,12 @@ GROUP BY 1, 2
 def department_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Live contracts and partners per home faculty and department token as written."""
     t = Tables(spark, folder)
-    live = live_contracts(t.agreements).join(t.import_batches.select("batch_id", "faculty"), "batch_id")
-    tokens = live.select("faculty", "contract_id", "code", F.explode(contract_tokens("fullname")).alias("token"))
-    return tokens.groupBy("faculty", "token").agg(F.count_distinct("contract_id").alias("contracts"),
-                                                  F.count_distinct("code").alias("partners"))
+    tokens = live_contracts(t.agreements).select(
+        "batch_id", "contract_id", "code", F.explode(contract_tokens("fullname")).alias("token"))
+    per_batch = tokens.groupBy("batch_id", "token", "code").agg(F.count_distinct("contract_id").alias("n"))
+    per_partner = (per_batch.join(t.import_batches.select("batch_id", "faculty").distinct(), "batch_id")
+                   .groupBy("faculty", "token", "code").agg(F.sum("n").alias("n")))
+    return per_partner.groupBy("faculty", "token").agg(F.sum("n").alias("contracts"), F.count("code").alias("partners"))
 
 
 TOKENS_SQL = "list_filter(string_split(replace(fullname, ' ', ''), ',')[2:], lambda x: x <> '')"
@@ -357,14 +363,16 @@ GROUP BY 1 HAVING count(DISTINCT code) >= 2
 def unknown_departments(spark: SparkSession, folder: str) -> DataFrame:
     """Department tokens on live contracts that the batch faculty's roster does not list."""
     t = Tables(spark, folder)
-    live = live_contracts(t.agreements).join(t.import_batches.select("batch_id", "faculty"), "batch_id")
-    tokens = (live.select("faculty", "contract_id", F.explode(contract_tokens("fullname")).alias("token"))
-              .filter(F.col("token") != C.ALL_DEPARTMENTS))
+    tokens = (live_contracts(t.agreements)
+              .select("batch_id", "contract_id", F.explode(contract_tokens("fullname")).alias("token"))
+              .filter(F.col("token") != C.ALL_DEPARTMENTS)
+              .groupBy("batch_id", "token").agg(F.count_distinct("contract_id").alias("n"))
+              .join(t.import_batches.select("batch_id", "faculty").distinct(), "batch_id"))
     known = (department_roster(t.org_units)
              .select("faculty", F.explode("roster").alias("abbr"))
              .select("faculty", strip_spaces("abbr").alias("token")).distinct())
     unknown = tokens.join(F.broadcast(known), ["faculty", "token"], "left_anti")
-    return unknown.groupBy("faculty", "token").agg(F.count_distinct("contract_id").alias("contracts"))
+    return unknown.groupBy("faculty", "token").agg(F.sum("n").alias("contracts"))
 
 
 ROSTER_SQL = """

@@ -28,7 +28,7 @@ from partnerkit.operators.enrich import enrich_partners, registry_by_code, with_
 from partnerkit.operators.fields import (clean_field_labels, label_rows, merge_field_codes, new_field_codes,
                                          single_contract_field_pieces, stored_field_codes)
 from partnerkit.operators.maintain import upsert_by_key
-from partnerkit.schemas import CATALOG_COLUMNS
+from partnerkit.schemas import CATALOG_COLUMNS, PLACES
 from partnerkit.session import list_subdirs, new_work_dir, path_exists
 from partnerkit.sources.catalog import (READ_CATALOG_SQL, empty_catalog, read_catalog, read_snapshot,
                                         write_snapshot)
@@ -125,9 +125,10 @@ class ImportResult:
     metrics: dict = field(default_factory=dict)
 
 
-def run_import_batch(spark: SparkSession, folder: str, batch_id: int | None = None, catalog_path: str | None = None,
-                     output: str | None = None, all_contracts: bool = False, per_token: bool = False,
-                     agreements: DataFrame | None = None, import_batches: DataFrame | None = None) -> ImportResult:
+def run_import_batch(spark: SparkSession, folder: str | None, batch_id: int | None = None,
+                     catalog_path: str | None = None, output: str | None = None, all_contracts: bool = False,
+                     per_token: bool = False, agreements: DataFrame | None = None,
+                     import_batches: DataFrame | None = None, tables: Tables | None = None) -> ImportResult:
     """Import batch ``batch_id`` into the catalog stored at ``catalog_path``.
 
     Without a ``batch_id`` it is the largest batch or, where ``import_batches`` is given, all of
@@ -139,9 +140,9 @@ def run_import_batch(spark: SparkSession, folder: str, batch_id: int | None = No
     contracts skipped for lack of a partner code and of imported rows without a point;
     the latter is observed while the catalog is written, without another pass.
     ``all_contracts``, ``per_token``, ``agreements`` and ``import_batches`` are as in
-    :func:`batch_partners`.
+    :func:`batch_partners`; ``tables`` replaces the folder's tables.
     """
-    tables = Tables(spark, folder)
+    tables = tables or Tables(spark, folder)
     if batch_id is None and import_batches is None:
         batch_id = largest_batch(tables)
     chosen = None if batch_id is None else F.col("batch_id") == F.lit(batch_id)
@@ -168,13 +169,13 @@ def run_import_batch(spark: SparkSession, folder: str, batch_id: int | None = No
                         dict(metrics))
 
 
-def run_import_workbooks(spark: SparkSession, folder: str, workbooks: str, faculty: str,
+def run_import_workbooks(spark: SparkSession, folder: str | None, workbooks: str, faculty: str,
                          batch_id: int | None = None, catalog_path: str | None = None,
-                         output: str | None = None) -> ImportResult:
+                         output: str | None = None, tables: Tables | None = None) -> ImportResult:
     """Import the contract workbooks (XLSX) under ``workbooks``, each as a batch of ``faculty``.
 
-    The registry, gazetteer, classification and units come from ``folder`` as for any
-    import; the workbook rows become the batches' contracts (submitted now, in path order).
+    The registry, gazetteer, classification and units come from ``folder`` (or ``tables``) as for
+    any import; the workbook rows become the batches' contracts (submitted now, in path order).
     """
     from partnerkit.sources.workbooks import read_contract_workbooks
 
@@ -182,11 +183,30 @@ def run_import_workbooks(spark: SparkSession, folder: str, workbooks: str, facul
     contracts = read_contract_workbooks(spark, workbooks, first_id).persist(StorageLevel.MEMORY_AND_DISK)
     batches = contracts.select("batch_id", "source_file").distinct().withColumns(
         {"faculty": F.lit(faculty), "submitted_at": F.lit(datetime.now(timezone.utc))})
-    result = run_import_batch(spark, folder, None, catalog_path, output, agreements=contracts, import_batches=batches)
+    result = run_import_batch(spark, folder, None, catalog_path, output, agreements=contracts, import_batches=batches,
+                              tables=tables)
     contracts.unpersist()
     return result
 
 
+def run_import_files(spark: SparkSession, workbooks: str, faculty: str, registry: str, labels: str, departments: str,
+                     places: str | None = None, catalog: str | None = None, output: str | None = None) -> ImportResult:
+    """Import contract workbooks with every other input from a file too.
+
+    ``registry``, ``labels`` and ``catalog`` are workbooks (the catalog may also be one that a job wrote, or
+    missing); ``departments`` is the faculty's unit list and ``places`` the gazetteer, both ``;``-separated
+    text. Without a gazetteer no partner gets a point.
+    """
+    from partnerkit.sources import workbooks as files
+
+    tables = Tables(spark, None, {
+        "institutions": files.read_registry_workbooks(spark, registry),
+        "field_labels": files.read_field_label_workbooks(spark, labels),
+        "org_units": files.read_department_list(spark, departments, faculty),
+        "places": files.read_place_list(spark, places) if places else spark.createDataFrame([], PLACES)})
+    return run_import_workbooks(spark, None, workbooks, faculty, catalog_path=catalog, output=output, tables=tables)
+
+
 # --------------------------------------------------------------------------- per-step queries
 
 def consolidate_departments(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from partnerkit.schemas import TABLE_SCHEMAS
@@ -17,17 +19,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the input tables of one folder."""
+    """Lazy access to the input tables of one folder; ``given`` tables take the place of its own."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None, given: Mapping[str, DataFrame] | None = None):
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.folder = folder and folder.rstrip("/")
+        self.given = given or {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLE_SCHEMAS:
-            return read_table(self.spark, self.folder, name)
+            return self.given[name] if name in self.given else read_table(self.spark, self.folder, name)
         raise AttributeError(name)
 
     @property
-    def catalog_path(self) -> str:
-        return table_path(self.folder, "partner_catalog")
+    def catalog_path(self) -> str | None:
+        """Where the folder's catalog is stored; None without a folder."""
+        return self.folder and table_path(self.folder, "partner_catalog")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from partnerkit import constants as C
+from partnerkit.schemas import PLACES
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -154,6 +155,12 @@ def read_field_label_workbooks(spark: SparkSession, path: str,
     return conform_columns(read_workbooks(spark, path, list(mapping)), mapping).drop("source_path", "row_no")
 
 
+def read_place_list(spark: SparkSession, path: str) -> DataFrame:
+    """A gazetteer (UTF-8, ``;``-separated, with the columns of the places table in any order)."""
+    raw = spark.read.options(header=True, sep=";", encoding="UTF-8", inferSchema=False).csv(path)
+    return raw.select(*[F.col(f.name).cast(f.dataType) for f in PLACES])
+
+
 def read_department_list(spark: SparkSession, path: str, faculty: str,
                          unit_type: str = C.DEPARTMENT_UNIT_TYPE,
                          mapping: Mapping[str, str] = C.DEPARTMENT_LIST_HEADERS) -> DataFrame:

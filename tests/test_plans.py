@@ -35,6 +35,14 @@ def test_no_cartesian_products_or_python(spark, sf_small, query):
         assert word not in plan
 
 
+@pytest.mark.parametrize("query", [
+    contract_reports.unregistered_partners, contract_reports.unknown_field_codes, contract_reports.partner_history,
+    contract_reports.top_partners_by_contracts, contract_reports.contract_trend_by_country,
+    contract_reports.department_activity], ids=lambda q: q.__name__)
+def test_two_counts_do_not_copy_the_contracts(spark, sf_small, query):
+    assert "Expand" not in plan_text(query(spark, sf_small))
+
+
 def test_browse_and_markers_need_no_shuffle(spark, sf_small):
     cat = catalog_reports.catalog(spark, sf_small)
     selection = {"faculty": ["PřF"], "departments": ["KA", "KB"], "country": ["Aldoria"]}

@@ -88,6 +88,42 @@ def test_import_workbook_under_faculty(spark, scratch):
     assert from_books.rows_without_point == from_table.rows_without_point == 1
 
 
+def test_import_and_browse_from_files_only(spark, scratch):
+    from partnerkit.__main__ import main
+    from partnerkit.plans.imports import run_import_batch
+    from partnerkit.sources.catalog import read_catalog
+    from partnerkit.sources.tables import read_table
+    from tests.fixtures import worked_example
+
+    folder = worked_example(spark, os.path.join(scratch, "tables"))
+
+    def book(table, headers):
+        rows = read_table(spark, folder, table).select(*headers.values()).collect()
+        return write_xlsx(os.path.join(scratch, f"{table}.xlsx"), list(headers), [list(r) for r in rows])
+
+    def text(table, header, columns, condition="true"):
+        path = os.path.join(scratch, f"{table}.csv")
+        rows = read_table(spark, folder, table).filter(condition).select(*columns).collect()
+        with open(path, "w", encoding="utf-8") as f:
+            f.write("\n".join([";".join(header), *(";".join("" if v is None else str(v) for v in r) for r in rows)]))
+        return path
+
+    places = read_table(spark, folder, "places").columns
+    out = main(["import-files", "--workbooks", book("agreements", C.CONTRACT_HEADERS), "--faculty", "PřF",
+                "--registry", book("institutions", C.REGISTRY_HEADERS), "--labels", book("field_labels", C.FIELD_LABEL_HEADERS),
+                "--catalog", book("partner_catalog", C.CATALOG_HEADERS), "--places", text("places", places, places),
+                "--departments", text("org_units", C.DEPARTMENT_LIST_HEADERS, C.DEPARTMENT_LIST_HEADERS.values(), "unit_type = 'K'")])
+    got, want = read_catalog(spark, out["catalog"]), run_import_batch(spark, folder, 1)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.catalog.collect()))
+    assert out["rows_without_point"] == want.rows_without_point
+    for command, n in (("browse", got.filter("faculty = 'PřF'").count()),
+                       ("markers", got.filter("faculty = 'PřF' and longitude is not null").count())):
+        made = main([command, "--catalog", out["catalog"], "--choose", "faculty=PřF", "--output", os.path.join(scratch, command)])
+        assert spark.read.json(made["rows"]).count() == n > 0
+    made = main(["choices", "--catalog", out["catalog"], "--output", os.path.join(scratch, "choices")])
+    assert spark.read.json(made["rows"]).filter("value = '---'").count() == 4
+
+
 def test_two_workbooks_with_one_partner(spark, scratch):
     from partnerkit.plans.imports import run_import_workbooks
     from tests.fixtures import worked_example
