@@ -6,15 +6,18 @@
     python -m partnerkit import-batch --folder DIR --batch-id ID [--catalog P]
     python -m partnerkit import-all --folder DIR --store PATH [--batches-per-step N] [--from-empty]
     python -m partnerkit erase-file --folder DIR --key-file PATH [--catalog P]
+    python -m partnerkit refresh --folder DIR [--catalog P]
     python -m partnerkit export-sheet --catalog P --output PATH
     python -m partnerkit browse --catalog P --output PATH [--choose faculty=PřF] [--choose country=...]
     python -m partnerkit markers --catalog P --output PATH [--choose ...]
     python -m partnerkit choices --catalog P --output PATH
+    python -m partnerkit publish --catalog P --output PATH [--choose ...]
 
 ``--folder`` holds the input tables (``<table>.parquet``); ``--catalog`` is the catalog to
 start from, a workbook or a folder that a job wrote (the folder's ``partner_catalog.parquet`` by
 default). Every job writes to a new location and prints where, with what it reports. ``browse``
-(the filtered table), ``markers`` and ``choices`` (of every facet) write JSON lines.
+(the filtered table), ``markers`` and ``choices`` (of every facet) write JSON lines; ``publish`` writes
+all three as Parquet folders ``table``, ``markers`` and ``facets``.
 """
 
 from __future__ import annotations
@@ -25,8 +28,8 @@ import json
 from partnerkit.session import build_session
 
 IMPORT_FILES = ("import-files",)
-FOLDER_JOBS = ("import-workbooks", "import-batch", "import-all", "erase-file")
-CATALOG_JOBS = ("export-sheet", "browse", "markers", "choices")
+FOLDER_JOBS = ("import-workbooks", "import-batch", "import-all", "erase-file", "refresh")
+CATALOG_JOBS = ("export-sheet", "browse", "markers", "choices", "publish")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -42,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
         if name in ("import-files", "import-workbooks"):
             p.add_argument("--workbooks", required=True)
             p.add_argument("--faculty", required=True)
-        if name in ("browse", "markers"):
+        if name in ("browse", "markers", "publish"):
             p.add_argument("--choose", action="append", default=[], metavar="COLUMN=VALUE")
     for name in ("--registry", "--labels", "--departments"):
         sub.choices["import-files"].add_argument(name, required=True)
@@ -63,7 +66,7 @@ def main(argv: list[str] | None = None) -> dict:
 
     spark = build_session()
     from partnerkit.operators import facets
-    from partnerkit.plans import erase, imports
+    from partnerkit.plans import erase, imports, upkeep
     from partnerkit.sources.catalog import export_catalog_sheet, read_catalog
     from partnerkit.sources.tables import Tables
 
@@ -84,6 +87,9 @@ def main(argv: list[str] | None = None) -> dict:
     elif args.command == "erase-file":
         r = erase.run_erase_file(spark, args.folder, args.key_file, args.catalog)
         out = {"catalog": r.path, "removed_rows": r.removed_rows}
+    elif args.command == "refresh":
+        r = upkeep.run_refresh(spark, args.folder, args.catalog)
+        out = {"catalog": r.path, "rows_without_point": r.rows_without_point}
     else:
         cat = read_catalog(spark, args.catalog or Tables(spark, args.folder).catalog_path)
         if args.command == "export-sheet":
@@ -93,10 +99,13 @@ def main(argv: list[str] | None = None) -> dict:
             for choice in getattr(args, "choose", []):
                 column, _, value = choice.partition("=")
                 chosen.setdefault(column, []).append(value)
-            rows = (facets.facet_options(cat) if args.command == "choices" else
-                    facets.browse(cat, chosen) if args.command == "browse" else facets.markers(cat, chosen))
-            rows.write.json(args.output)
-            out = {"rows": args.output}
+            if args.command == "publish":
+                out = {"page": args.output, **dict(facets.publish_page(cat, chosen, args.output).collect())}
+            else:
+                rows = (facets.facet_options(cat) if args.command == "choices" else
+                        facets.browse(cat, chosen) if args.command == "browse" else facets.markers(cat, chosen))
+                rows.write.json(args.output)
+                out = {"rows": args.output}
     print(json.dumps(out, ensure_ascii=False))
     return out
 

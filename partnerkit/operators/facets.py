@@ -95,3 +95,17 @@ def facet_options(catalog: DataFrame, facets: Sequence[str] = C.FACET_COLUMNS,
     spark = catalog.sparkSession
     first = spark.createDataFrame([(f, 0, placeholder) for f in facets], "facet string, position int, value string")
     return first.unionByName(numbered)
+
+
+def publish_page(catalog: DataFrame, selection: Mapping[str, Sequence[str]] | None, path: str) -> DataFrame:
+    """Write the filtered ``table``, all ``facets`` choices and the ``markers`` to new folders under ``path``.
+
+    Returns one row per part with the number of rows written. Parquet keeps null, empty text and
+    empty lists apart, and a part without rows keeps its columns.
+    """
+    spark = catalog.sparkSession
+    parts = {"table": browse(catalog, selection), "facets": facet_options(catalog), "markers": markers(catalog, selection)}
+    for name, rows in parts.items():
+        rows.write.parquet(f"{path}/{name}")
+    return spark.createDataFrame([(name, spark.read.parquet(f"{path}/{name}").count()) for name in parts],
+                                 "part string, rows long")

@@ -407,13 +407,52 @@ FROM (SELECT DISTINCT faculty FROM import_batches) f LEFT JOIN r USING (faculty)
 """
 
 
+def latest_per_faculty(partners: DataFrame) -> DataFrame:
+    """Departments of each (code, faculty) in its latest batch, from one row per (batch, partner)."""
+    latest = F.max_by(F.struct("batch_id", "departments"), F.struct("submitted_at", "batch_id"))
+    return (partners.groupBy("code", "faculty").agg(latest.alias("_l"))
+            .select("code", "faculty", "_l.batch_id", "_l.departments"))
+
+
 def partner_faculty_departments(spark: SparkSession, folder: str) -> DataFrame:
     """Each partner's departments per home faculty, from that faculty's latest batch naming it."""
+    return latest_per_faculty(batch_partners(Tables(spark, folder)))
+
+
+def contract_code_meanings(agreements: DataFrame, institutions: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The known partner code that each contract means: (contract_id, batch_id, code, resolved_code, method).
+
+    Codes are known from the registry, and from the catalog where no registry code differs only by
+    letter case or outer blanks. A text means the known code that equals it or else the only one that
+    differs in that way. The contract's code counts first, then the start of its internal name.
+    """
+    def source(df: DataFrame, registered: bool) -> DataFrame:
+        return df.filter(F.col("code").isNotNull()).select(normalize_code("code").alias("_normal"), "code",
+                                                           F.lit(registered).alias("_registered"))
+
+    variants = source(institutions, True).unionByName(source(catalog, False)).groupBy("_normal").agg(
+        F.collect_set(F.when(F.col("_registered"), F.col("code"))).alias("_r"),
+        F.collect_set(F.when(~F.col("_registered"), F.col("code"))).alias("_c"))
+    known = variants.select("_normal", F.when(F.size("_r") > 0, F.col("_r")).otherwise(F.col("_c")).alias("_codes"))
+
+    def with_meaning(df: DataFrame, text: str, name: str) -> DataFrame:
+        means = F.when(F.array_contains("_codes", F.col(text)), F.col(text)).when(F.size("_codes") == 1, F.col("_codes")[0])
+        return (df.withColumn("_key", normalize_code(text)).join(known, F.col("_key") == F.col("_normal"), "left")
+                .withColumn(name, means).drop("_key", "_normal", "_codes"))
+
+    contracts = distinct_contracts(agreements, "batch_id", "code", "fullname").withColumn(
+        "_start", F.substring_index("fullname", ",", 1))
+    found = with_meaning(with_meaning(contracts, "code", "_by_code"), "_start", "_by_name")
+    method = (F.when(F.col("_by_code") == F.col("code"), "exact").when(F.col("_by_code").isNotNull(), "variant")
+              .when(F.col("_by_name").isNotNull(), "fullname"))
+    return found.select("contract_id", "batch_id", "code", F.coalesce("_by_code", "_by_name").alias("resolved_code"),
+                        method.alias("method"))
+
+
+def resolve_contract_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per contract the partner code it means, so that mistyped and missing codes lose no contract."""
     t = Tables(spark, folder)
-    p = batch_partners(t)
-    latest = F.max_by(F.struct("batch_id", "departments"), F.struct("submitted_at", "batch_id"))
-    return (p.groupBy("code", "faculty").agg(latest.alias("_l"))
-            .select("code", "faculty", "_l.batch_id", "_l.departments"))
+    return contract_code_meanings(t.agreements, t.institutions, read_catalog(spark, t.catalog_path))
 
 
 def stale_partners(spark: SparkSession, folder: str,
@@ -443,3 +482,19 @@ SELECT r.code, l.last_submitted_at, r.rows
 FROM r LEFT JOIN l USING (code)
 WHERE l.last_submitted_at IS NULL OR l.last_submitted_at < TIMESTAMPTZ '2024-01-01 00:00:00+00'
 """
+
+_MEANS = """SELECT t.text, coalesce(max(k.code) FILTER (WHERE k.code = t.text),
+                                    CASE WHEN count(k.code) = 1 THEN max(k.code) END) AS code
+            FROM t JOIN k ON upper(trim(k.code, ' ')) = upper(trim(t.text, ' ')) GROUP BY t.text"""
+
+RESOLVE_CONTRACT_CODES_SQL = f"""
+WITH i AS (SELECT DISTINCT code FROM institutions WHERE code IS NOT NULL),
+k AS (FROM i UNION SELECT code FROM partner_catalog
+      WHERE code IS NOT NULL AND upper(trim(code, ' ')) NOT IN (SELECT upper(trim(code, ' ')) FROM i)),
+a AS (SELECT DISTINCT ON (contract_id) contract_id, batch_id, code, string_split(fullname, ',')[1] AS start FROM agreements),
+t AS (SELECT code AS text FROM a WHERE code IS NOT NULL UNION SELECT start FROM a WHERE start IS NOT NULL),
+m AS ({_MEANS})
+SELECT a.contract_id, a.batch_id, a.code, coalesce(c.code, n.code) AS resolved_code,
+       CASE WHEN c.code = a.code THEN 'exact' WHEN c.code IS NOT NULL THEN 'variant' WHEN n.code IS NOT NULL THEN 'fullname' END AS method
+FROM a LEFT JOIN m c ON c.text = a.code LEFT JOIN m n ON n.text = a.start
+"""

@@ -352,6 +352,12 @@ def _ledger(spark: SparkSession, store: str) -> DataFrame | None:
     return spark.read.schema(LEDGER_SCHEMA).parquet(*steps) if steps else None
 
 
+def recorded_partners(spark: SparkSession, store: str) -> DataFrame | None:
+    """The consolidated row of every recorded (batch, partner); None before the first step."""
+    ledger = _ledger(spark, store)
+    return None if ledger is None else spark.read.parquet(*[r[0] for r in ledger.select("partners").distinct().collect()])
+
+
 def run_batches_in_order(spark: SparkSession, folder: str, store: str, start: str = "stored",
                          catalog_path: str | None = None, batches_per_step: int | None = None,
                          max_steps: int | None = None) -> OrderedImportResult:
@@ -401,7 +407,7 @@ def _catalog_version(spark: SparkSession, tables: Tables, store: str, start: str
     if ready:
         return ready[-1]
     base = empty_catalog(spark) if start == "empty" else read_catalog(spark, catalog_path or tables.catalog_path)
-    partners = spark.read.parquet(*[r[0] for r in ledger.select("partners").distinct().collect()])
+    partners = recorded_partners(spark, store)
     folded = fold_batches(partners).persist(StorageLevel.MEMORY_AND_DISK)
     enrichment = enrich_partners(folded, tables.institutions, tables.places).persist(StorageLevel.MEMORY_AND_DISK)
     version = f"{store}/versions/{n:012d}-{uuid.uuid4().hex[:12]}"

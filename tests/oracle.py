@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["agreements", "import_batches", "institutions", "places", "field_labels", "org_units",
-          "partner_catalog", "key_lines"]
+          "partner_catalog", "later_catalog", "key_lines"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
