@@ -362,11 +362,11 @@ def remove_repeats(df: DataFrame, length: int = 400, *, id_col: str = "doc_id",
     keep = [c for c in df.columns if c != text_col] if keep is None else keep
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     docs = df.select(F.xxhash64(F.col(id_col), F.col(text_col)).alias("_k1"), F.crc32(text).alias("_k2"),
-                     *[F.col(f"`{c}`") for c in keep], text.alias("_text"))
+                     *[F.col(f"`{c}`").alias(f"_c{i}") for i, c in enumerate(keep)], text.alias("_text"))
     spans = repeated_spans(docs, length, group_rows).groupBy(F.col("k1").alias("_k1"), F.col("k2").alias("_k2")).agg(
         F.collect_set(F.struct("start", "end")).alias("_spans"))
     joined = docs.join(spans, ["_k1", "_k2"], "left").select(
-        *[F.col(f"`{c}`") for c in keep], "_text", F.col("_spans.start").alias("_from"), F.col("_spans.end").alias("_to"))
+        *[f"_c{i}" for i in range(len(keep))], "_text", F.col("_spans.start").alias("_from"), F.col("_spans.end").alias("_to"))
 
     def cut(data: bytes, a: np.ndarray, b: np.ndarray) -> tuple:
         order = np.argsort(a)

@@ -78,6 +78,14 @@ def test_repeated_text_matches_brute_force(spark, docs, group_rows):
     assert Counter(map(tuple, got.collect())) == want
 
 
+def test_repeat_removal_keeps_columns_of_any_name(spark):
+    passage = sentence(np.random.default_rng(5), 40)
+    rows = [(1, "x" + passage, 5, "a"), (2, passage + "y", 6, None), (3, None, 7, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _k1 int, _text string")
+    got = repeats.remove_repeats(docs, 100).select("doc_id", "_k1", "_text", "kept_text").collect()
+    assert sorted(map(tuple, got)) == [(1, 5, "a", "x"), (2, 6, None, "y"), (3, 7, "b", "")]
+
+
 def test_near_duplicates_in_a_dense_cluster(spark):
     rng = np.random.default_rng(2)
     values = {int(x) for x in (np.uint64(1) << rng.integers(0, 12, 500).astype(np.uint64))
