@@ -44,7 +44,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the documents into training sequences; one row per piece, with its bytes."""
-    return packing.with_piece_text(packing.pack_documents(docs), docs)
+    return packing.pack_with_text(docs)
 
 
 STAGES = [

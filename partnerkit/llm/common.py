@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from partnerkit.session import work_root
+from partnerkit.session import new_work_dir, work_root
 
 ROWS_AT_ONCE = 1000
 
@@ -21,6 +21,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def number_rows(df: DataFrame, name: str) -> DataFrame:
+    """Give every row a number of its own, stored with the row so that it is the same each time it is read."""
+    path = new_work_dir(df.sparkSession, "rows")
+    df.withColumn(name, F.monotonically_increasing_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def id_hash_mod(id_col: str, modulus: int) -> Column:
     """CRC-32 of the id written as text, modulo ``modulus`` (null ids count as empty text)."""
     return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit("")).cast("binary")) % modulus

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partnerkit.llm.common import cut_lineage
+from partnerkit.llm.common import cut_lineage, number_rows
 
 
 def sequence_cost(capacity: int, attention_span: int) -> float:
@@ -101,8 +101,13 @@ def pack_documents(df: DataFrame, capacities: tuple[int, ...] = (2048, 4096, 819
         "n_tokens", F.concat_ws("-", "block", "bin").alias("sequence_id"), "capacity", "used", "offset")
 
 
-def with_piece_text(packed: DataFrame, df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Add each piece's own bytes as ``content``, so that a reader can build the sequences without the documents."""
-    texts = df.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("_text"))
-    piece = F.substring("_text", (F.col("start") + 1).cast("int"), (F.col("end") - F.col("start")).cast("int"))
-    return packed.join(texts, id_col).select(*packed.columns, piece.alias("content"))
+def pack_with_text(df: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Pack documents and add each piece's own bytes as ``content``, so that a reader needs no documents.
+
+    Returns the columns of ``pack_documents`` and the content. Pieces find their text by a number given to each
+    row, so documents without an id and those that share one are packed like the rest.
+    """
+    rows = number_rows(df.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("_text")), "_row")
+    pieces = pack_documents(rows, id_col="_row", text_col="_text")
+    content = F.substring("_text", (F.col("start") + 1).cast("int"), (F.col("end") - F.col("start")).cast("int"))
+    return pieces.join(rows, "_row").select(id_col, *[c for c in pieces.columns if c != "_row"], content.alias("content"))

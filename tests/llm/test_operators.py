@@ -166,3 +166,11 @@ def test_pipeline_stages_keep_the_columns(spark, docs, sf001):
     packed = corpus_pipeline.STAGES[-1][1](spark, table, sf001)
     whole = packed.filter("doc_id = 3").orderBy("piece").collect()
     assert b"".join(bytes(r.content) for r in whole).decode() == docs.filter("doc_id = 3").first().text
+
+
+def test_packing_keeps_rows_without_an_id_of_their_own(spark):
+    texts = [(None, "a" * 9000), (None, "b" * 50), (7, "c" * 60), (7, "d" * 9000), (7, "c" * 60), (8, None)]
+    packed = corpus_pipeline.packed(spark, spark.createDataFrame(texts, "doc_id long, text string"), "")
+    expected = Counter((i, at // 8192, (t or "")[at:at + 8192].encode())
+                       for i, t in texts for at in range(0, len(t or "") + 1, 8192))
+    assert Counter((r.doc_id, r.piece, bytes(r.content)) for r in packed.collect()) == expected
