@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partnerkit.llm import decontamination, language_id, packing, repeats, simhash
-from partnerkit.llm.common import id_hash_mod
+from partnerkit.llm.common import id_hash_mod, number_rows
 from partnerkit.session import new_work_dir
 
 
@@ -23,11 +23,13 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates, and rows without an id."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=2)
-    first = groups.filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).unionByName(
-        docs.filter("doc_id is null"))
+    """Keep one row of each group of near-duplicates: the one with the smallest id, or any if none has an id."""
+    rows = number_rows(docs, "_row")
+    groups = simhash.near_duplicates(rows, "_row", shingle_words=3, max_distance=2)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = (groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id")
+             .agg(F.min(order).alias("first")).select("first._row"))
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,8 +40,9 @@ def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark table."""
-    leaks = decontamination.find_contamination(docs, spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = number_rows(docs, "_row")
+    leaks = decontamination.find_contamination(rows, spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet"), id_col="_row")
+    return rows.join(leaks.select("_row").distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -174,3 +174,16 @@ def test_packing_keeps_rows_without_an_id_of_their_own(spark):
     expected = Counter((i, at // 8192, (t or "")[at:at + 8192].encode())
                        for i, t in texts for at in range(0, len(t or "") + 1, 8192))
     assert Counter((r.doc_id, r.piece, bytes(r.content)) for r in packed.collect()) == expected
+
+
+def test_near_copies_and_benchmark_items_are_judged_by_row(spark, sf001):
+    rng = np.random.default_rng(3)
+    a, b, c, d = (sentence(rng, 80) for _ in range(4))
+    schema = "doc_id long, text string"
+    rows = spark.createDataFrame([(7, a), (7, b), (5, b), (None, b), (None, c), (None, c), (None, d)], schema)
+    left = corpus_pipeline.one_of_each_group(spark, rows, sf001).collect()
+    assert Counter(map(tuple, left)) == Counter([(7, a), (5, b), (None, c), (None, d)])
+    item = queries.read(spark, sf001, "benchmark").orderBy("item_id").first().text
+    rows = spark.createDataFrame([(None, f"{a} {item} {b}"), (None, c), (7, f"{b} {item}"), (7, d)], schema)
+    left = corpus_pipeline.without_benchmarks(spark, rows, sf001).collect()
+    assert Counter(map(tuple, left)) == Counter([(None, c), (7, d)])
