@@ -18,31 +18,65 @@ def sequence_cost(capacity: int, attention_span: int) -> float:
     return capacity * (1 + capacity / attention_span)
 
 
+class FreeLengths:
+    """How many pieces of each length no bin counts on yet."""
+
+    def __init__(self, lengths: np.ndarray) -> None:
+        self.count = np.bincount(lengths).tolist()
+        self.below = list(range(-1, len(self.count) - 1))  # where to look on if a length has run out
+
+    def at_most(self, length: int) -> int:
+        """The largest length up to ``length`` with pieces left, or 0."""
+        found = at = min(length, len(self.count) - 1)
+        while found > 0 and not self.count[found]:
+            found = self.below[found]
+        while at > found:
+            self.below[at], at = found, self.below[at]
+        return found
+
+    def fill(self, room: int, longest: int) -> list[tuple[int, int]]:
+        """Lengths and numbers of the pieces that fill ``room``, each time the longest that fits."""
+        taken = []
+        while length := self.at_most(min(room, longest)):
+            n = min(self.count[length], room // length)
+            taken.append((length, n))
+            room, longest = room - n * length, length - 1
+        return taken
+
+
 def pack_block(lengths: np.ndarray, capacities: list[int], attention_span: int) -> tuple[np.ndarray, ...]:
     """Pack pieces, longest first, and return each one's bin, its offset there, and the bins' capacities.
 
     A piece goes into the open bin with the least room that still holds it, whatever that bin's
-    capacity. If none does, a bin opens with the capacity that costs least for each token it can
-    still usefully hold: the piece and what the shorter pieces left over could add. In the end
-    every bin shrinks to the smallest capacity that holds its contents.
+    capacity. If none does, a bin opens with the capacity that costs least for each token it will
+    hold: the piece and those of the pieces still to come that fill the room and that no other bin counts on. In
+    the end every bin shrinks to the smallest capacity that holds its contents.
     """
     order = np.argsort(-lengths, kind="stable")
-    left = int(lengths.sum())
+    free, to_come = FreeLengths(lengths), np.bincount(lengths).tolist()
     bins, offsets, used = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64), []
     rooms: list[tuple[int, int]] = []  # (room, bin), sorted
     for i in order.tolist():
         size = int(lengths[i])
+        to_come[size] -= 1
+        free.count[size] = min(free.count[size], to_come[size])
         at = bisect.bisect_left(rooms, (size, -1))
         if at < len(rooms):
             room, b = rooms.pop(at)
         else:
-            fits = [c for c in capacities if c >= size]
-            room = min(fits, key=lambda c: (sequence_cost(c, attention_span) / min(c, left), c))
+            plans = []
+            for c in capacities[bisect.bisect_left(capacities, size):]:
+                taken = free.fill(c - size, size)
+                held = size + sum(length * n for length, n in taken)
+                needed = capacities[bisect.bisect_left(capacities, held)]
+                plans.append((sequence_cost(needed, attention_span) / held, c, taken))
+            _, room, taken = min(plans)
+            for length, n in taken:
+                free.count[length] -= n
             b = len(used)
             used.append(0)
         bins[i], offsets[i] = b, used[b]
         used[b] += size
-        left -= size
         if room > size:
             bisect.insort(rooms, (room - size, b))
     shrunk = np.array(capacities)[np.searchsorted(capacities, used)] if used else np.zeros(0, np.int64)

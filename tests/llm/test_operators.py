@@ -187,3 +187,10 @@ def test_near_copies_and_benchmark_items_are_judged_by_row(spark, sf001):
     rows = spark.createDataFrame([(None, f"{a} {item} {b}"), (None, c), (7, f"{b} {item}"), (7, d)], schema)
     left = corpus_pipeline.without_benchmarks(spark, rows, sf001).collect()
     assert Counter(map(tuple, left)) == Counter([(None, c), (7, d)])
+
+
+def test_sequence_lengths_suit_the_pieces_to_come():
+    for lengths in ([1100] * 700, [1100] * 700 + [900] * 5):
+        _, _, used, capacity = packing.pack_block(np.array(lengths), [2048, 4096, 8192], 65536)
+        assert used.sum() == sum(lengths) and (used <= capacity).all()
+        assert used.sum() > 0.93 * capacity.sum()
