@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partnerkit.llm import (decontamination, language_id, line_cleaning, packing, page_text, quality_model, repeats,
-                            sharding, simhash, url_filter)
+from partnerkit.llm import (decontamination, language_id, line_cleaning, packing, page_text, private_data,
+                            quality_model, repeats, sharding, simhash, url_filter)
 from partnerkit.llm.common import id_hash_mod
 
 # Verdicts by host and path; a rule holds for subdomains and for paths that begin with its own.
@@ -77,3 +77,19 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how much of it stands in repeated 400-byte strings, and a digest of the rest."""
     return repeats.remove_repeats(read(spark, folder, "documents"), 400, keep=["doc_id"], with_text=False)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many plain identifiers of each kind it has, a digest of their places, and all spans as text.
+
+    Spans read kind:start:end; `spans` also has the disguised ones, of which there are `n_disguised`.
+    """
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    found = private_data.find_private_data(read(spark, folder, "documents"), keep=["doc_id"])
+    plain = F.filter("private", lambda s: ~s.disguised)
+    kinds = F.transform(plain, lambda s: s.kind)
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in private_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(plain).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("private")).alias("spans"), F.size(F.filter("private", lambda s: s.disguised)).alias("n_disguised"))
