@@ -53,6 +53,6 @@ def test_trie_matches_a_plain_one(spark, turns_per_range):
 
 def test_conversations_without_turns_and_empty_tables(spark):
     some = turn_sequences(spark.createDataFrame(chats()[:1], SCHEMA))
-    silent = some.select(F.explode(F.array(F.lit(3), F.lit(10))).cast("long").alias("conv_id"), F.slice("turns", 1, 0).alias("turns"))
+    silent = some.select(F.explode(F.array(F.lit(3).cast("long"), F.lit(10).cast("long"))).alias("conv_id"), F.slice("turns", 1, 0).alias("turns"))
     assert [tuple(r) for r in prefix_trie(silent).collect()] == [(3, 0, None, 2, 0, 1, 0, hashlib.sha256(b"3,10").hexdigest())]
     assert prefix_trie(some.limit(0)).collect() == []
