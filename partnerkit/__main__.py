@@ -5,6 +5,8 @@
     python -m partnerkit import-workbooks --folder DIR --workbooks PATH --faculty PřF [--catalog P]
     python -m partnerkit import-batch --folder DIR --batch-id ID [--catalog P]
     python -m partnerkit import-all --folder DIR --store PATH [--batches-per-step N] [--from-empty]
+    python -m partnerkit import-submissions --folder DIR --workbooks DIR --registry X.xlsx --labels X.xlsx --departments DIR
+                                            [--catalog X.xlsx] [--store PATH]
     python -m partnerkit erase-file --folder DIR --key-file PATH [--catalog P]
     python -m partnerkit refresh --folder DIR [--catalog P]
     python -m partnerkit export-sheet --catalog P --output PATH
@@ -14,7 +16,7 @@
     python -m partnerkit publish --catalog P --output PATH [--choose ...]
 
 ``--folder`` holds the input tables (``<table>.parquet``); ``--catalog`` is the catalog to
-start from, a workbook or a folder that a job wrote (the folder's ``partner_catalog.parquet`` by
+start from (none for ``import-submissions`` means an empty one), a workbook or a folder that a job wrote (the folder's ``partner_catalog.parquet`` by
 default). Every job writes to a new location and prints where, with what it reports. ``browse``
 (the filtered table), ``markers`` and ``choices`` (of every facet) write JSON lines; ``publish`` writes
 all three as Parquet folders ``table``, ``markers`` and ``facets``.
@@ -28,7 +30,7 @@ import json
 from partnerkit.session import build_session
 
 IMPORT_FILES = ("import-files",)
-FOLDER_JOBS = ("import-workbooks", "import-batch", "import-all", "erase-file", "refresh")
+FOLDER_JOBS = ("import-submissions", "import-workbooks", "import-batch", "import-all", "erase-file", "refresh")
 CATALOG_JOBS = ("export-sheet", "browse", "markers", "choices", "publish")
 
 
@@ -42,13 +44,16 @@ def _parser() -> argparse.ArgumentParser:
             p.add_argument("--folder", required=name in FOLDER_JOBS)
         if name in CATALOG_JOBS:
             p.add_argument("--output", required=True)
-        if name in ("import-files", "import-workbooks"):
+        if name in ("import-files", "import-workbooks", "import-submissions"):
             p.add_argument("--workbooks", required=True)
+        if name in ("import-files", "import-workbooks"):
             p.add_argument("--faculty", required=True)
         if name in ("browse", "markers", "publish"):
             p.add_argument("--choose", action="append", default=[], metavar="COLUMN=VALUE")
     for name in ("--registry", "--labels", "--departments"):
         sub.choices["import-files"].add_argument(name, required=True)
+        sub.choices["import-submissions"].add_argument(name, required=True)
+    sub.choices["import-submissions"].add_argument("--store")
     sub.choices["import-files"].add_argument("--places")
     sub.choices["import-batch"].add_argument("--batch-id", type=int)
     sub.choices["import-all"].add_argument("--store", required=True)
@@ -70,7 +75,13 @@ def main(argv: list[str] | None = None) -> dict:
     from partnerkit.sources.catalog import export_catalog_sheet, read_catalog
     from partnerkit.sources.tables import Tables
 
-    if args.command.startswith("import-") and args.command != "import-all":
+    if args.command == "import-submissions":
+        tables = Tables(spark, args.folder)
+        r = imports.import_submissions(
+            spark, args.store, workbooks=args.workbooks, submissions=tables.import_batches, registry=args.registry, labels=args.labels,
+            departments=args.departments, places=tables.places, catalog=args.catalog)
+        out = {"catalog": r.version, "steps": r.steps_run, "finished": r.finished}
+    elif args.command.startswith("import-") and args.command != "import-all":
         if args.command == "import-files":
             r = imports.run_import_files(spark, args.workbooks, args.faculty, args.registry, args.labels,
                                          args.departments, args.places, args.catalog)

@@ -444,6 +444,36 @@ def rebuild_catalog(spark: SparkSession, folder: str, store: str | None = None,
     return run_batches_in_order(spark, folder, store, "empty", batches_per_step=batches_per_step).catalog
 
 
+def tables_from_files(spark: SparkSession, target: str, *, workbooks: str, submissions: DataFrame, registry: str, labels: str,
+                      departments: str, places: DataFrame, catalog: str | None = None) -> str:
+    """Read everything an import needs from the files that faculties and services hand in, into a new tables folder.
+
+    ``workbooks`` has one folder per submission, named by its batch id, with its contract workbook; ``registry``,
+    ``labels`` and ``catalog`` are workbooks and ``departments`` the unit lists of all faculties. Every
+    file is parsed once. A file without one of its headers raises an error that names both.
+    """
+    from partnerkit.sources import workbooks as files
+
+    tables = {"agreements": files.read_submitted_workbooks(spark, workbooks), "import_batches": submissions,
+              "institutions": files.read_registry_workbooks(spark, registry), "places": places,
+              "field_labels": files.read_field_label_workbooks(spark, labels),
+              "org_units": files.read_department_lists(spark, departments), "partner_catalog": read_catalog(spark, catalog)}
+    for name, table in tables.items():
+        table.write.parquet(f"{target}/{name}.parquet")
+    return target
+
+
+def import_submissions(spark: SparkSession, store: str | None = None, **files) -> OrderedImportResult:
+    """Import every submitted workbook, in order of submission, with the other inputs read from files too.
+
+    ``files`` are those of :func:`tables_from_files`. Without a catalog workbook the import starts from an
+    empty catalog. The new catalog is written under ``store``; a later call with the same store
+    takes up the submissions that it lacks.
+    """
+    folder = tables_from_files(spark, new_work_dir(spark, "files"), **files)
+    return run_batches_in_order(spark, folder, store or new_work_dir(spark, "submissions"))
+
+
 # --------------------------------------------------------------------------- reference SQL
 
 _LIVE = "fullname IS NOT NULL AND fullname <> 'STORNO'"

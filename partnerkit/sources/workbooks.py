@@ -14,6 +14,7 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -28,6 +29,8 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
+_ESCAPE = re.compile("_x([0-9A-Fa-f]{4})_")
+ROWS_AT_ONCE = 10_000
 
 
 def _column_index(letters: str) -> int:
@@ -38,8 +41,13 @@ def _column_index(letters: str) -> int:
 
 
 def _text(node) -> str:
-    """All text of a string item (plain or rich text runs)."""
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+    """The text of a string item, plain or in runs; reading aids above the text (phonetic runs) are no part of it."""
+    return _plain("".join(t.text or "" for path in ("m:t", "m:r/m:t") for t in node.iterfind(path, _NS)))
+
+
+def _plain(text: str) -> str:
+    """Undo the escapes that workbooks use for characters that XML cannot hold."""
+    return _ESCAPE.sub(lambda m: chr(int(m.group(1), 16)), text)
 
 
 def _first_sheet_path(z: zipfile.ZipFile) -> str:
@@ -54,16 +62,29 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
     raise ValueError("workbook has no first sheet")
 
 
-def workbook_rows(content: bytes) -> list[tuple[int, dict[int, str]]]:
-    """(row number, {column index: text}) for every non-empty row of the first sheet."""
-    z = zipfile.ZipFile(io.BytesIO(content))
-    shared: list[str] = []
-    if "xl/sharedStrings.xml" in z.namelist():
-        sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
-        shared = [_text(si) for si in sst.findall("m:si", _NS)]
-    sheet = ET.fromstring(z.read(_first_sheet_path(z)))
-    out = []
-    for row in sheet.iterfind("m:sheetData/m:row", _NS):
+def _elements(z: zipfile.ZipFile, part: str, tag: str) -> Iterator[ET.Element]:
+    """The elements of one name in a part of the workbook, one at a time; those that were read are let go."""
+    wanted, parents = f"{{{_NS['m']}}}{tag}", []
+    with z.open(part) as f:
+        for event, node in ET.iterparse(f, ("start", "end")):
+            if event == "start":
+                parents.append(node)
+                continue
+            parents.pop()
+            if node.tag == wanted:
+                yield node
+                parents[-1].clear()
+
+
+def workbook_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
+    """(row number, {column index: text}) for every non-empty row of the first sheet, in order.
+
+    The sheet is parsed as it is read, so memory holds its packed bytes, its table of shared strings and one row.
+    """
+    z, last = zipfile.ZipFile(io.BytesIO(content)), 0
+    shared = [_text(si) for si in _elements(z, "xl/sharedStrings.xml", "si")] if "xl/sharedStrings.xml" in z.namelist() else []
+    for row in _elements(z, _first_sheet_path(z), "row"):
+        last = int(row.get("r") or last + 1)
         values: dict[int, str] = {}
         for pos, cell in enumerate(row.findall("m:c", _NS)):
             ref = cell.get("r")
@@ -78,10 +99,9 @@ def workbook_rows(content: bytes) -> list[tuple[int, dict[int, str]]]:
             elif kind == "b" and v is not None:
                 values[col] = "TRUE" if v.text == "1" else "FALSE"
             elif v is not None and v.text is not None:
-                values[col] = v.text
+                values[col] = _plain(v.text)
         if values:
-            out.append((int(row.get("r")) if row.get("r") else len(out) + 1, values))
-    return out
+            yield last, values
 
 
 def _decoder(columns: Sequence[str]):
@@ -89,16 +109,13 @@ def _decoder(columns: Sequence[str]):
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
                 rows = workbook_rows(bytes(content))
-                if not rows:
-                    continue
-                header = {text.strip(): col for col, text in rows[0][1].items()}
+                header = {text.strip(): col for col, text in next(rows, (0, {}))[1].items()}
                 missing = [name for name in columns if name not in header]
                 if missing:
                     raise ValueError(f"{path} has no column {', '.join(map(repr, missing))}")
                 picks = [header[name] for name in columns]
-                records = [[path, row_no] + [values.get(c) for c in picks]
-                           for row_no, values in rows[1:]]
-                yield pd.DataFrame(records, columns=["source_path", "row_no", *columns])
+                while part := [[path, row_no] + [values.get(c) or None for c in picks] for row_no, values in islice(rows, ROWS_AT_ONCE)]:
+                    yield pd.DataFrame(part, columns=["source_path", "row_no", *columns])
     return decode
 
 
@@ -106,7 +123,7 @@ def read_workbooks(spark: SparkSession, path: str, columns: Sequence[str]) -> Da
     """Rows of the first sheet of every ``.xlsx`` workbook under ``path``.
 
     Output: ``source_path``, ``row_no`` (sheet row number, header is row 1) and the
-    requested header columns as text (null when the cell is missing). A workbook without
+    requested header columns as text (null when the cell is missing or empty). A workbook without
     one of the headers raises an error that names the file and the header.
     """
     schema = T.StructType([T.StructField("source_path", T.StringType()), T.StructField("row_no", T.IntegerType())]
@@ -136,6 +153,10 @@ def read_contract_workbooks(spark: SparkSession, path: str, batch_id: int,
     numbered = files.withColumn("batch_id", F.lit(batch_id).cast("long") - 1
                                 + F.row_number().over(Window.orderBy("source_path")))
     raw = conform_columns(read_workbooks(spark, path, list(mapping)), mapping).join(numbered, "source_path")
+    return _contract_rows(raw)
+
+
+def _contract_rows(raw: DataFrame) -> DataFrame:
     return raw.select(
         (F.col("batch_id") * F.lit(10_000_000) + F.col("row_no")).alias("contract_id"), "batch_id",
         F.regexp_extract("source_path", r"([^/]+)$", 1).alias("source_file"),
@@ -155,12 +176,39 @@ def read_field_label_workbooks(spark: SparkSession, path: str,
     return conform_columns(read_workbooks(spark, path, list(mapping)), mapping).drop("source_path", "row_no")
 
 
+def read_submitted_workbooks(spark: SparkSession, path: str, mapping: Mapping[str, str] = C.CONTRACT_HEADERS) -> DataFrame:
+    """Contract rows of submitted workbooks in the contract-table layout.
+
+    Every submission has a folder of its own under ``path``, named by its batch id, so workbooks with
+    the same file name or the same partners stay apart. ``contract_id`` is derived from the batch and the sheet row.
+    """
+    raw = conform_columns(read_workbooks(spark, path, list(mapping)), mapping)
+    return _contract_rows(raw.withColumn("batch_id", F.regexp_extract("source_path", r"([0-9]+)/[^/]+$", 1).cast("long")))
+
+
 def read_place_list(spark: SparkSession, path: str) -> DataFrame:
     """A gazetteer (UTF-8, ``;``-separated, with the columns of the places table in any order)."""
     raw = spark.read.options(header=True, sep=";", encoding="UTF-8", inferSchema=False).csv(path)
     return raw.select(*[F.col(f.name).cast(f.dataType) for f in PLACES])
 
 
+def read_department_lists(spark: SparkSession, path: str, mapping: Mapping[str, str] = C.DEPARTMENT_LIST_HEADERS) -> DataFrame:
+    """The unit lists of all faculties in the org-units layout, one list for each faculty and unit type.
+
+    They lie under ``path`` in folders ``faculty=.../unit_type=...``; ``position`` keeps the order of each list.
+    """
+    raw = (spark.read.options(header=True, sep=";", encoding="UTF-8", escape='"', inferSchema=False, ignoreLeadingWhiteSpace=False,
+                              ignoreTrailingWhiteSpace=False).csv(path))
+    missing = [name for name in mapping if name not in raw.columns]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(map(repr, missing))}")
+    line = F.monotonically_increasing_id()
+    in_list = Window.partitionBy("faculty", "unit_type").orderBy("unit_id")
+    return (raw.select(line.alias("unit_id"), *[F.col(f"`{src}`").alias(dst) for src, dst in mapping.items()],
+                       F.col("unit_type").cast("string").alias("unit_type"), F.col("faculty").cast("string").alias("faculty"))
+            .withColumn("position", F.row_number().over(in_list)))
+
+
 def read_department_list(spark: SparkSession, path: str, faculty: str,
                          unit_type: str = C.DEPARTMENT_UNIT_TYPE,
                          mapping: Mapping[str, str] = C.DEPARTMENT_LIST_HEADERS) -> DataFrame:

@@ -39,12 +39,12 @@ def test_ordered_import_survives_a_cut_write_and_takes_late_batches(spark, sf_sm
     import shutil
 
     folder, store = os.path.join(scratch, "tables"), os.path.join(scratch, "store")
-    shutil.copytree(sf_small, folder, copy_function=shutil.copyfile)
+    os.makedirs(folder)
+    for f in os.listdir(sf_small):
+        if not f.startswith("import_batches"):
+            shutil.copyfile(os.path.join(sf_small, f), os.path.join(folder, f))
     batches = spark.read.parquet(os.path.join(sf_small, "import_batches.parquet"))
     late = batches.orderBy("submitted_at").limit(1).select("batch_id").first()[0]
-    for f in os.listdir(folder):
-        if f.startswith("import_batches"):
-            os.remove(os.path.join(folder, f))
     path = os.path.join(folder, "import_batches.parquet")
     batches.filter(F.col("batch_id") != late).write.parquet(path)
     imports.run_batches_in_order(spark, folder, store, batches_per_step=2, max_steps=1)
