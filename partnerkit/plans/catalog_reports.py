@@ -13,6 +13,7 @@ from partnerkit import constants as C
 from partnerkit.functions.geo import haversine_km, map_area_reason
 from partnerkit.operators.facets import facet_options as facet_options_op, facet_values
 from partnerkit.operators.fields import clean_field_labels, explode_department_text
+from partnerkit.operators.nearest import nearest_in_groups
 from partnerkit.operators.ranking import global_rank
 from partnerkit.session import new_work_dir
 from partnerkit.sources.catalog import READ_CATALOG_SQL as CATALOG_SQL
@@ -272,6 +273,41 @@ FROM d WHERE distance_km <= 500
 """
 
 
+def substitute_partners(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """For each located partner, the ``k`` nearest others that take students of a department of its in a field of its.
+
+    Departments and fields are those of all rows of a partner; its point is that of its southernmost located
+    row, the westernmost of these. A partner without a substitute has no row.
+    """
+    point = F.when(F.col("latitude").isNotNull() & F.col("longitude").isNotNull(), F.struct("latitude", "longitude"))
+    partners = (catalog(spark, folder).filter("code is not null").groupBy("code").agg(
+        F.array_distinct(F.flatten(F.collect_set("departments"))).alias("departments"),
+        F.array_distinct(F.flatten(F.collect_set("field_codes"))).alias("fields"), F.min(point).alias("point"))
+        .filter("point is not null"))
+    offers = F.flatten(F.transform("departments", lambda d: F.transform("fields", lambda f: F.struct(d.alias("department"), f.alias("field")))))
+    near = nearest_in_groups(partners.select(F.col("code").alias("id"), "point.*", offers.alias("groups")), k)
+    fields = partners.select("code", "fields")
+    return (near.select(F.col("id").alias("code"), F.col("rank").cast("int").alias("rank"), F.col("neighbour").alias("substitute"), "distance_km")
+            .join(fields, "code").join(fields.select(F.col("code").alias("substitute"), F.col("fields").alias("theirs")), "substitute")
+            .select("code", "rank", "substitute", "distance_km",
+                    F.size(F.array_intersect("fields", "theirs")).cast("long").alias("shared_fields")))
+
+
+SUBSTITUTE_PARTNERS_SQL = f"""
+WITH p AS (SELECT code, list_distinct(flatten(list(departments))) AS d, list_distinct(flatten(list(field_codes))) AS f,
+                  min({{'lat': latitude, 'lon': longitude}}) FILTER (latitude IS NOT NULL AND longitude IS NOT NULL) AS pt
+           FROM ({CATALOG_SQL}) WHERE code IS NOT NULL GROUP BY code),
+pairs AS (SELECT a.code, b.code AS substitute, len(list_intersect(a.f, b.f)) AS shared_fields,
+                 2 * 6371.0088 * asin(sqrt(least(1.0, pow(sin(radians(b.pt.lat - a.pt.lat) / 2), 2)
+                   + cos(radians(a.pt.lat)) * cos(radians(b.pt.lat)) * pow(sin(radians(b.pt.lon - a.pt.lon) / 2), 2)))) AS distance_km
+          FROM p a JOIN p b ON a.code <> b.code AND list_has_any(a.d, b.d) AND list_has_any(a.f, b.f)
+          WHERE a.pt IS NOT NULL AND b.pt IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY code ORDER BY distance_km, substitute) AS rank FROM pairs)
+SELECT code, CAST(rank AS INTEGER) AS rank, substitute, distance_km, CAST(shared_fields AS BIGINT) AS shared_fields
+FROM ranked WHERE rank <= 3
+"""
+
+
 def marker_grid_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Located catalog rows per one-degree cell, with partners and the mean point."""
     c = catalog(spark, folder).filter(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
