@@ -28,6 +28,12 @@ def number_rows(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def text_key(text_col: str) -> Column:
+    """A 128-bit hash of a text, as text; null counts as empty. Rows with equal texts share it."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    return F.md5(text.cast("binary"))
+
+
 def id_hash_mod(id_col: str, modulus: int) -> Column:
     """CRC-32 of the id written as text, modulo ``modulus`` (null ids count as empty text)."""
     return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit("")).cast("binary")) % modulus

@@ -13,6 +13,7 @@ split into smaller ones that still hold all copies of a string.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,7 @@ MIX = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165
 BYTES_AT_ONCE = 1 << 22
 GROUP_ROWS = 2048
 SHARD_BYTES = 1 << 20
+BLANK = re.compile(rb"\s+")
 SEPARATOR = b"\xfe"  # never in UTF-8, so no string that crosses it equals one of a text
 
 
@@ -350,14 +352,33 @@ def repeated_spans(docs: DataFrame, length: int = 400, group_rows: int = GROUP_R
     return copied.unionByName(search_shards(rows, length))
 
 
+def long_passages(data: bytes, starts: np.ndarray, ends: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The runs that have ``min_words`` whole words, without the pieces of words at their ends.
+
+    A run counts as having a word for every eight bytes at least, since some scripts put no blanks between words.
+    """
+    kept = []
+    for a, b in zip(starts.tolist(), ends.tolist()):
+        if a and not data[a - 1:a].isspace() and (blank := BLANK.search(data, a, b)):
+            a = blank.end()
+        if b < len(data) and not data[b:b + 1].isspace():
+            b = max(data.rfind(c, a, b) for c in (b" ", b"\n", b"\t", b"\r")) + 1 or b
+        if len(data[a:b].split()) >= min_words or b - a >= 8 * min_words:
+            kept.append((a, b))
+    made = np.array(kept, np.int64).reshape(-1, 2)
+    return made[:, 0], made[:, 1]
+
+
 def remove_repeats(df: DataFrame, length: int = 400, *, id_col: str = "doc_id", text_col: str = "text",
-                   keep: list[str] | None = None, with_text: bool = True, group_rows: int = GROUP_ROWS) -> DataFrame:
+                   keep: list[str] | None = None, with_text: bool = True, group_rows: int = GROUP_ROWS,
+                   min_words: int = 0) -> DataFrame:
     """Remove every byte of a repeated string of ``length`` bytes, in all places where it stands.
 
     Returns the columns ``keep`` (default: all but the text), n_bytes, n_removed, n_spans (maximal
     removed runs), kept_sha256 of what is left and, if ``with_text``, kept_text, without characters that a cut
     has split. Strings are judged on the input and never cross documents; both copies
-    of a repeated row lose the text. A null text is empty. Needs ``length`` over 64.
+    of a repeated row lose the text. A null text is empty. Needs ``length`` over 64. With ``min_words``, only runs with so
+    many words go, whole words at a time.
     """
     keep = [c for c in df.columns if c != text_col] if keep is None else keep
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
@@ -373,6 +394,8 @@ def remove_repeats(df: DataFrame, length: int = 400, *, id_col: str = "doc_id",
         a, b = a[order], np.maximum.accumulate(b[order])
         new = np.r_[True, a[1:] > b[:-1]]
         a, b = a[new], b[np.r_[np.flatnonzero(new)[1:] - 1, len(b) - 1]]
+        if min_words:
+            a, b = long_passages(data, a, b, min_words)
         left = b"".join(data[s:e] for s, e in zip([0, *b.tolist()], [*a.tolist(), len(data)]))
         return len(data), len(data) - len(left), len(a), left
 

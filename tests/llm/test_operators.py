@@ -194,3 +194,21 @@ def test_sequence_lengths_suit_the_pieces_to_come():
         _, _, used, capacity = packing.pack_block(np.array(lengths), [2048, 4096, 8192], 65536)
         assert used.sum() == sum(lengths) and (used <= capacity).all()
         assert used.sum() > 0.93 * capacity.sum()
+
+
+def test_pipeline_cuts_repeated_passages_by_their_words(spark, sf001):
+    rng = np.random.default_rng(8)
+    words = [" ".join("".join(rng.choice(list("abcdef"), 5)) for _ in range(n)) for n in (51, 49, 60, 70, 80, 90)]
+    shared, short, *own = words
+    assert 250 < len(shared) < 400
+    texts = [f"{own[0]} {shared} {own[1]}", f"{own[2]} {shared}", f"{short} {own[3]}", f"{own[1][:90]}! {short}", None]
+    left = corpus_pipeline.without_repeats(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), sf001)
+    got = {r.doc_id: " ".join(r.text.split()) for r in left.select("doc_id", "text").collect()}
+    assert got == {0: f"{own[0]} {own[1]}", 1: own[2], 2: texts[2], 3: texts[3], 4: ""}
+
+
+def test_passages_are_cut_at_words():
+    data = b"ab cd ef gh ij kl"
+    for a, b, words, want in ((1, 8, 1, b"cd ef "[:-1]), (0, 5, 2, b"ab cd"), (4, 7, 2, b""), (3, 17, 5, b"cd ef gh ij kl"), (3, 17, 6, b"")):
+        starts, ends = repeats.long_passages(data, np.array([a]), np.array([b]), words)
+        assert b"".join(data[s:e] for s, e in zip(starts, ends)).strip() == want.strip(), (a, b)
