@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partnerkit.llm import decontamination, language_id, packing, repeats, simhash
-from partnerkit.llm.common import id_hash_mod, number_rows
+from partnerkit.llm.common import id_hash_mod, number_rows, text_key
 from partnerkit.session import new_work_dir
 
 
@@ -33,16 +33,19 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that stand elsewhere too; every document stays, if only with the rest."""
-    left = repeats.remove_repeats(docs, 400)
+    """Cut passages of over 50 words that stand elsewhere too; every document stays, if only with the rest.
+
+    They are found by strings of 250 bytes, which is 50 short words with their blanks.
+    """
+    left = repeats.remove_repeats(docs, 250, min_words=51)
     return left.withColumns({"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that contain an item of the benchmark table."""
-    rows = number_rows(docs, "_row")
-    leaks = decontamination.find_contamination(rows, spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet"), id_col="_row")
-    return rows.join(leaks.select("_row").distinct(), "_row", "left_anti").select(docs.columns)
+    """Drop documents that contain an item of the benchmark table; rows with equal texts share the verdict."""
+    rows = docs.withColumn("_key", text_key("text"))
+    leaks = decontamination.find_contamination(rows, spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet"), id_col="_key")
+    return rows.join(leaks.select("_key").distinct(), "_key", "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
