@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 from html import unescape
+from itertools import islice
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -21,13 +24,16 @@ HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|aria-hidden\s*=\s*["']?true|di
 # Elements whose content is no text of the page.
 RAW = {"script", "style", "template", "textarea", "title", "iframe", "noscript", "svg", "select", "button"}
 FURNITURE = {"nav", "header", "footer", "aside", "form", "head", "menu", "dialog"}
-# Words in a class, id or role that mark page furniture.
+# Words in a class, id or role that mark what readers wrote.
+READER_WORDS = {"comment", "comments", "disqus", "replies"}
+# Words in a class, id or role that mark page furniture, unless the box holds the article: pages name their layout so, too.
 FURNITURE_WORDS = {
-    "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
-    "consent", "cookie", "cookies", "disqus", "footer", "header", "masthead", "menu", "modal", "nav", "navbar",
-    "navigation", "newsletter", "notice", "notices", "popup", "promo", "related", "replies", "search", "share", "sharing",
+    "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs",
+    "consent", "cookie", "cookies", "footer", "header", "masthead", "menu", "modal", "nav", "navbar",
+    "navigation", "newsletter", "notice", "notices", "popup", "promo", "related", "search", "share", "sharing",
     "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 ARTICLE = {"article", "main"}
+WHOLE_PAGE = {"html", "body", "main"}
 PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "li", "dt", "dd", "td", "th", "figcaption", "caption"}
 BOXES = {"div", "section", "ul", "ol", "dl", "table", "figure", "body", "html", "details", "fieldset"}
 BLOCKS = PROSE | BOXES | FURNITURE | ARTICLE | {"hr", "tr", "thead", "tbody", "address", "summary", "legend"}
@@ -38,10 +44,13 @@ def page_lines(html: str) -> list[tuple[str, bool, int]]:
     """Text blocks of a page in order, each with whether it is page furniture, and its place.
 
     A block is the text between two block tags, references decoded and white space collapsed. The place is
-    0 outside an article, 1 in one, and 2 in a paragraph, heading or the like of one.
+    0 outside an article, 1 in one, and 2 in a paragraph, heading or the like of one. A box that only its class calls
+    furniture is none if it holds an article or over half of the page's text.
     """
-    lines: list[tuple[str, bool, int]] = []
-    boxes: list[tuple[str, bool, bool]] = [("", False, False)]  # name, furniture, article
+    lines: list[tuple[str, bool, tuple[int, ...], int]] = []
+    boxes: list[tuple[str, bool, tuple[int, ...], bool]] = [("", False, (), False)]  # name, furniture, boxes by class, article
+    by_class: list[int] = []  # letters in each box that its class calls furniture
+    layout: set[int] = set()
     parts: list[str] = []
     prose, at = False, 0
 
@@ -49,8 +58,10 @@ def page_lines(html: str) -> list[tuple[str, bool, int]]:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            _, furniture, article = boxes[-1]
-            lines.append((text, furniture, 1 + prose if article else 0))
+            _, furniture, inside, article = boxes[-1]
+            lines.append((text, furniture, inside, 1 + prose if article else 0))
+            for i in inside:
+                by_class[i] += 0 if furniture else len(text)
 
     while match := TAG.search(html, at):
         parts.append(html[at:match.start()])
@@ -74,12 +85,22 @@ def page_lines(html: str) -> list[tuple[str, bool, int]]:
             if name in PROSE and boxes[-1][0] == name:
                 boxes.pop()  # its end tag was left out
             if name not in PROSE | VOID or HIDDEN.search(rest) or ATTRIBUTE.search(rest):
+                _, furniture, inside, article = boxes[-1]
                 words = {w for m in ATTRIBUTE.findall(rest) for w in re.split(r"[^a-z]+", "".join(m).lower())}
-                furniture = name in FURNITURE or bool(words & FURNITURE_WORDS) or bool(HIDDEN.search(rest))
-                boxes.append((name, boxes[-1][1] or furniture, boxes[-1][2] or name in ARTICLE))
+                furniture |= name in FURNITURE or bool(HIDDEN.search(rest))
+                if name not in WHOLE_PAGE:
+                    furniture |= bool(words & READER_WORDS)
+                if name in ARTICLE and not furniture:
+                    layout.update(inside)
+                elif words & FURNITURE_WORDS and name not in WHOLE_PAGE:
+                    inside = (*inside, len(by_class))
+                    by_class.append(0)
+                boxes.append((name, furniture, inside, article or name in ARTICLE))
     parts.append(html[at:])
     flush()
-    return lines
+    half = sum(len(text) for text, furniture, _, _ in lines if not furniture) / 2
+    layout.update(i for i, n in enumerate(by_class) if n > half)
+    return [(text, furniture or not layout.issuperset(inside), place) for text, furniture, inside, place in lines]
 
 
 def shared_lines(a: list[str], b: list[str]) -> list[bool]:
@@ -136,44 +157,92 @@ def main_text(lines: list[tuple[str, bool, int]], neighbours: list[list[tuple[st
     return "\n\n".join(kept), sum(shared)
 
 
+@dataclass
+class Page:
+    """A page on its way through a sorted partition; its lines are found when they are needed."""
+
+    id: object
+    url: str | None
+    html: str
+    host: str
+    path: str
+
+    @cached_property
+    def lines(self) -> list[tuple[str, bool, int]]:
+        return page_lines(self.html)
+
+    def solve(self, before: Page | None, after: Page | None) -> tuple:
+        """Id, URL, text, its length, and the number of lines shared with the nearer page of the host."""
+        near = [x for x in (before, after) if x and x.host == self.host]
+        near.sort(key=lambda x: -len(commonprefix([x.path, self.path])))
+        text, n = main_text(self.lines, [x.lines for x in near])
+        return self.id, self.url, text, len(text), n
+
+
+def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of Arrow batches, one at a time, and None at the end."""
+    for batch in batches:
+        for i in range(len(batch)):
+            yield tuple(c[i].as_py() for c in batch.columns)
+    yield None
+
+
 def extract_text(df: DataFrame, *, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The main text of every page: ``id_col``, ``url_col``, text (empty if none), n_chars and n_shared_lines.
 
     Pages are sorted by host and path, and each is compared with the nearer of its neighbours on the host, the
-    one whose path has the longer common start. The first and last page of a sorted partition see one
-    neighbour only. A null page is empty; pages without a URL are neighbours of each other. Repeated
-    rows stay; other columns are ignored.
+    one whose path has the longer common start. The few pages at the ends of the sorted partitions meet their
+    neighbours in one more task, so the result does not depend on the partitions. A null page is empty;
+    pages without a URL are neighbours of each other. Repeated rows stay; other columns are ignored.
     """
+    # A fixed number of partitions, so that both uses below read the same ones.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pages = (df.select(F.col(id_col), F.col(url_col), F.coalesce(F.col(html_col), F.lit("")).alias("_html"),
                        url_host(F.col(url_col)).alias("_host"), url_path(F.col(url_col)).alias("_path"))
-             .repartitionByRange("_host", "_path", id_col).sortWithinPartitions("_host", "_path", id_col))
+             .repartitionByRange(parts, "_host", "_path", id_col).sortWithinPartitions("_host", "_path", id_col))
     schema = StructType([df.schema[id_col], df.schema[url_col], StructField("text", StringType()),
                          StructField("n_chars", LongType()), StructField("n_shared_lines", LongType())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pages() -> Iterator[tuple]:
-            for batch in batches:
-                for i in range(len(batch)):
-                    row = [batch.column(c)[i].as_py() for c in range(5)]
-                    yield row[0], row[1], row[3], row[4], page_lines(row[2])
-
-        def solve(before: tuple | None, page: tuple, after: tuple | None) -> tuple:
-            near = [x for x in (before, after) if x and x[2] == page[2]]
-            near.sort(key=lambda x: -len(commonprefix([x[3], page[3]])))
-            text, n = main_text(page[4], [x[4] for x in near])
-            return page[0], page[1], text, len(text), n
-
-        made, before, page = [], None, None
-        for after in pages():
-            if page:
-                made.append(solve(before, page, after))
-            before, page = page, after
-            if len(made) == 2000:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*made), types)], names=schema.names)
-                made = []
-        if page:
-            made.append(solve(before, page, None))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*made), types)], names=schema.names)
-
     types = [to_arrow_type(f.dataType) for f in schema]
-    return pages.select(id_col, url_col, "_html", "_host", "_path").mapInArrow(run, schema)
+    # An end page with its neighbour inside the partition, if any: before it (-1) or after it (1).
+    ends = StructType([*pages.schema.fields, StructField("_side", LongType()), StructField("_inner_html", StringType()),
+                       StructField("_inner_host", StringType()), StructField("_inner_path", StringType())])
+    end_types = [to_arrow_type(f.dataType) for f in ends]
+
+    def in_batches(rows: Iterator[tuple], types: list[pa.DataType], names: list[str]) -> Iterator[pa.RecordBatch]:
+        while part := list(islice(rows, 1000)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*part), types)], names=names)
+
+    def inner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def solved() -> Iterator[tuple]:
+            before = page = None
+            for row in read_pages(batches):
+                after = row and Page(*row)
+                if before and page and after:
+                    yield page.solve(before, after)
+                before, page = page, after
+        return in_batches(solved(), types, schema.names)
+
+    def outer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found() -> Iterator[tuple]:
+            before = page = None
+            for after in read_pages(batches):
+                if page and not (before and after):
+                    side, near = (-1, before) if before else (1, after) if after else (0, None)
+                    yield *page, side, *(near[2:] if near else (None, None, None))
+                before, page = page, after
+        return in_batches(found(), end_types, ends.names)
+
+    def join_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def solved() -> Iterator[tuple]:
+            before = page = side = near = None
+            for row in read_pages(batches):
+                after = row and Page(*row[:5])
+                if page:
+                    yield page.solve(near if side < 0 else before, near if side > 0 else after)
+                before, page = page, after
+                if row:
+                    side, near = row[5], Page(None, None, *row[6:]) if row[5] else None
+        return in_batches(solved(), types, schema.names)
+
+    at_ends = pages.mapInArrow(outer, ends).repartition(1).sortWithinPartitions("_host", "_path", id_col, F.desc("_side"))
+    return pages.mapInArrow(inner, schema).unionByName(at_ends.mapInArrow(join_ends, schema))

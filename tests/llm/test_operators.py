@@ -212,3 +212,26 @@ def test_passages_are_cut_at_words():
     for a, b, words, want in ((1, 8, 1, b"cd ef "[:-1]), (0, 5, 2, b"ab cd"), (4, 7, 2, b""), (3, 17, 5, b"cd ef gh ij kl"), (3, 17, 6, b"")):
         starts, ends = repeats.long_passages(data, np.array([a]), np.array([b]), words)
         assert b"".join(data[s:e] for s, e in zip(starts, ends)).strip() == want.strip(), (a, b)
+
+
+def test_page_text_is_the_same_however_pages_are_split(spark):
+    # Made-up pages without any mark of what is menu and what is text; each shares its menu with its neighbour.
+    rng = np.random.default_rng(6)
+    rows, want = [], {}
+    for i in range(40):
+        text = sentence(rng, 30)
+        menu = f"<div>Home {i // 10}</div><div>Contact {i // 10}</div>" if i % 10 else ""
+        rows.append((i, f"http://h{i // 10}.example/{i:02d}", f"<body>{menu}<div>{text}</div></body>"))
+        want[i] = text
+    pages = spark.createDataFrame([*rows, (99, None, None), (7, *rows[7][1:])], "page_id int, url string, html string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in (1, 7, 50):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append(Counter(map(tuple, page_text.extract_text(pages).collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1] == results[2] and sum(results[0].values()) == 42
+    texts = {r[0]: r[2] for r in results[0]}
+    assert all(texts[i] == want[i] for i in range(40) if i % 10 > 1) and texts[99] == ""

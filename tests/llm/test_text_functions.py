@@ -157,3 +157,15 @@ def test_codewords_and_pair_identity():
     x = rng.normal(size=6)
     pairs = sum(model.factors[i] @ model.factors[j] * x[i] * x[j] for i in range(6) for j in range(i + 1, 6))
     assert np.isclose(model.score(x[None])[0], 1 / (1 + np.exp(-(0.3 + model.weights @ x + pairs))))
+
+
+def test_layout_classes_do_not_hide_the_article():
+    # Pages made up for the test.
+    for html, want in [
+            ('<body class="home right-sidebar"><p>The text</p></body>', "The text"),
+            ('<main class="content with-sidebar"><p>The text</p></main>', "The text"),
+            ('<div class="header-fixed"><p>The text of it</p><div class="footer">end</div></div>', "The text of it"),
+            ('<div class="right-sidebar"><article><p>Text</p></article><div class="sidebar"><p>On the side</p></div></div>', "Text"),
+            ('<article><p>Text</p></article><div class="comments"><article class="comment"><p>I say</p></article></div>', "Text"),
+            ('<nav class="menu"><article>no</article></nav><p>Some text</p>', "Some text")]:
+        assert main_text(page_lines(html), [])[0] == want
