@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-SEED_BYTES = 12
+SEED_SIZES = (12, 9, 7, 5, 4, 3, 2, 1)
+SHORT_ITEM = 12
 MIX = np.uint64(0x9E3779B97F4A7C15)
 TABLE_BITS = 22
 TEXT_AT_ONCE = 4 << 20
@@ -24,18 +25,26 @@ def normalise(data: bytes | None) -> bytes:
     return b" ".join((data or b"").lower().split())
 
 
-def seed_keys(text: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """One number for the ``SEED_BYTES`` bytes from each position on."""
-    eight = np.ndarray((len(text) - 7,), "<u8", text, 0, (1,))
-    four = np.ndarray((len(text) - 3,), "<u4", text, 0, (1,))
-    key = (eight[at] ^ (four[at + 8].astype(np.uint64) << np.uint64(17))) * MIX
+def seed_keys(text: np.ndarray, size: int) -> np.ndarray:
+    """One number for the ``size`` bytes from each position on, for all but the last 15 positions of the text."""
+    n = len(text) - 15
+    eight = np.ndarray((n,), "<u8", text, 0, (1,))
+    if size < 8:
+        eight = eight & np.uint64((1 << 8 * size) - 1)
+    key = (eight + np.uint64(size)) * MIX
+    if size > 8:
+        key ^= np.ndarray((n,), "<u4", text, size - 4, (1,)).astype(np.uint64) * MIX
+        key *= MIX
     return key ^ (key >> np.uint64(31))
 
 
-def word_starts(text: np.ndarray) -> np.ndarray:
-    """Positions where a word starts, after a blank or a line end, and a whole seed follows."""
-    at = np.r_[0, np.flatnonzero((text == 32) | (text == 10)) + 1]
-    return at[at + SEED_BYTES <= len(text)]
+def item_seeds(length: int, limit: int) -> tuple[int, list[int]]:
+    """Size and places of an item's seeds: the beginnings of ``limit + 1`` pieces of equal length.
+
+    Each edit spoils one piece at most, so a text within the limit has one of the seeds unchanged.
+    """
+    piece = length // (limit + 1)
+    return next(q for q in SEED_SIZES if q <= piece), [i * piece for i in range(limit + 1)]
 
 
 def embed(texts: list[bytes], steps: int, walk: int) -> np.ndarray:
@@ -96,6 +105,7 @@ class ItemIndex:
     ids: list[int]
     texts: list[bytes]
     limits: list[int]
+    sizes: list[int]  # of the seeds
     seeds: np.ndarray
     owners: np.ndarray
     offsets: np.ndarray
@@ -118,52 +128,69 @@ def sampled_equal(a: list[bytes], b: list[bytes], samples: list[tuple[int, np.nd
 
 
 def choose_samples(texts: list[bytes], limits: list[int], recall: float) -> list[tuple[int, np.ndarray]]:
-    """Samples of places such that a text at the edit limit agrees on one of them with probability ``recall``.
+    """Samples of places such that a passage at the edit limit is found with probability ``recall``.
 
-    Tries the most selective sample size first, and measures on items that get random edits up to their limit.
+    Tries the most selective sample size first, and measures on items that get random edits up to their limit and then
+    go through the same steps as a text: a window for each seed that is left, which agrees on one sample or not.
     An empty list means that no number of samples suffices, and every window is to be checked.
     """
     rng = np.random.default_rng(5)
-    picked = rng.permutation(len(texts))[:200]
-    plain = [texts[i] for i in np.resize(picked, 400)]
-    changed = [edited(texts[i], limits[i], rng) for i in np.resize(picked, 400)]
+    picked = np.resize(rng.permutation(len(texts))[:200], 400)
+    owners, windows = [], []
+    for trial, i in enumerate(picked):
+        item, margin = texts[i], bytes(rng.integers(97, 123, limits[i]).astype(np.uint8))
+        text = margin + edited(item, limits[i], rng) + margin
+        size, places = item_seeds(len(item), limits[i])
+        starts = {at - p for p in places if (at := text.find(item[p:p + size], max(0, p), p + 2 * limits[i] + size)) >= 0}
+        owners += [trial] * len(starts)
+        windows += [(text[max(0, s):max(0, s + len(item))], item) for s in starts]
     for size in SAMPLE_SIZES:
         samples = [(i % WALKS, rng.random(size)) for i in range(MOST_SAMPLES)]
-        caught = np.logical_or.accumulate(sampled_equal(changed, plain, samples), axis=1).mean(axis=0)
+        found = np.zeros((len(picked), MOST_SAMPLES), bool)
+        np.logical_or.at(found, owners, sampled_equal(*zip(*windows), samples))
+        caught = np.logical_or.accumulate(found, axis=1).mean(axis=0)
         if caught[-1] >= recall:
             return samples[:int(np.argmax(caught >= recall)) + 1]
     return []
 
 
 def build_index(items: list[tuple[int, bytes]], max_edits: float, recall: float) -> ItemIndex | None:
-    """Index the items that have ``SEED_BYTES`` bytes at least; None if there are none."""
-    items = [(i, t) for i, t in items if len(t) >= SEED_BYTES]
+    """Index the items that have any letters; None if there are none."""
+    items = [(i, t) for i, t in items if t]
     if not items:
         return None
     ids, texts = [i for i, _ in items], [t for _, t in items]
     limits = [int(max_edits * len(t)) for t in texts]
-    starts = [word_starts(np.frombuffer(t, np.uint8)) for t in texts]
-    seeds = np.concatenate([seed_keys(np.frombuffer(t, np.uint8), s) for t, s in zip(texts, starts)])
-    owners, offsets = np.repeat(np.arange(len(texts)), list(map(len, starts))), np.concatenate(starts)
+    sizes, places = zip(*(item_seeds(len(t), e) for t, e in zip(texts, limits)))
+    owners = np.repeat(np.arange(len(texts)), list(map(len, places)))
+    offsets = np.concatenate([np.array(p, np.int64) for p in places])
+    first = np.cumsum([0, *map(len, texts)])[owners] + offsets
+    joined, size_of = np.frombuffer(b"".join(texts) + bytes(16), np.uint8), np.array(sizes)[owners]
+    seeds = np.zeros(len(owners), np.uint64)
+    for size in set(sizes):
+        seeds[size_of == size] = seed_keys(joined, size)[first[size_of == size]]
     order = np.argsort(seeds, kind="stable")
-    return ItemIndex(ids, texts, limits, seeds[order], owners[order], offsets[order], choose_samples(texts, limits, recall))
+    return ItemIndex(ids, texts, limits, sorted(set(sizes)), seeds[order], owners[order], offsets[order],
+                     choose_samples(texts, limits, recall))
 
 
 def find_windows(index: ItemIndex, table: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, ...]:
     """Texts, items and first positions of the item-sized windows with a seed at the item's own place for it.
 
-    The texts have no line ends, so that one search runs over all of them joined by these.
+    Every byte of the texts is looked up. They have no line ends, so that one search runs over all of them joined by these.
     """
-    text = np.frombuffer(b"\n".join(texts) + b"\n" * SEED_BYTES, np.uint8)
-    at = word_starts(text)
-    keys = seed_keys(text, at)
-    near = np.flatnonzero(table[keys >> np.uint64(64 - TABLE_BITS)])
-    at, keys = at[near], keys[near]
-    low, high = np.searchsorted(index.seeds, keys), np.searchsorted(index.seeds, keys, side="right")
-    n = high - low
-    entry = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+    text = np.frombuffer(b"\n".join(texts) + b"\n" * 16, np.uint8)
+    spots, entries = [], []
+    for size in index.sizes:
+        keys = seed_keys(text, size)
+        near = np.flatnonzero(table[keys >> np.uint64(64 - TABLE_BITS)])
+        low, high = np.searchsorted(index.seeds, keys[near]), np.searchsorted(index.seeds, keys[near], side="right")
+        n = high - low
+        entries.append(np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum()))
+        spots.append(np.repeat(near, n))
+    at, entry = np.concatenate(spots), np.concatenate(entries)
     sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
-    first, at = np.cumsum(sizes) - sizes, np.repeat(at, n)
+    first = np.cumsum(sizes) - sizes
     doc = np.searchsorted(first, at, side="right") - 1
     item, start = index.owners[entry], at - first[doc] - index.offsets[entry]
     order = np.lexsort((start, item, doc))
@@ -172,6 +199,11 @@ def find_windows(index: ItemIndex, table: np.ndarray, texts: list[bytes]) -> tup
     return doc[new], item[new], start[new]
 
 
+def inside_word(text: bytes, start: int, end: int) -> bool:
+    """Whether a span begins or ends within a word of ASCII letters and digits."""
+    return any(0 < i < len(text) and text[i - 1:i].isalnum() and text[i:i + 1].isalnum() for i in (start, end))
+
+
 def search_texts(index: ItemIndex, table: np.ndarray, texts: list[bytes]) -> list[tuple[int, int, int, int]]:
     """All (text, item, edits, passages) with an item within its edit limit; edits are those of the closest passage."""
     found: list[tuple[int, int, int]] = []
@@ -190,6 +222,8 @@ def search_texts(index: ItemIndex, table: np.ndarray, texts: list[bytes]) -> lis
         for i, a, s in (part[x] for x in np.flatnonzero(go)):
             limit, item = index.limits[a], index.texts[a]
             least, n, last = best.get((i, a), (len(item), 0, -len(item)))
+            if len(item) < SHORT_ITEM and inside_word(texts[i], s, s + len(item)):
+                continue
             if s - last <= max(limit, 1) and n:
                 continue  # edits shift the seeds of one passage against each other
             edits = edits_within(item, texts[i][max(0, s - 2 * limit):max(0, s + len(item) + 2 * limit)], limit)
@@ -205,10 +239,10 @@ def find_contamination(df: DataFrame, benchmark: DataFrame, *, id_col: str = "do
 
     White space and the case of A-Z do not count. Returns one row for each document and item found:
     ``id_col``, ``item_col``, edits (of the closest passage), n_letters (of the item) and n_passages. A
-    window as long as the item is opened wherever a document has 12 bytes of it from a word
-    start on; it is a candidate if its CGK embedding agrees with the item's on one of several random samples,
-    enough of them to reach ``recall`` at the edit limit; exact edit distance decides. Items with under 12
-    letters are left out, as are null texts; equal items are all reported. The benchmark goes to the tasks in blocks
+    window as long as the item is opened wherever a document has one of its seeds, pieces so many that edits up to the limit
+    leave one; it is a candidate if its CGK embedding agrees with the item's on one of several random samples,
+    enough of them to reach ``recall`` at the edit limit; exact edit distance decides. Items with under 12 bytes
+    count only as whole words; null and empty ones are never found; equal items are all reported. The benchmark goes to the tasks in blocks
     of about ``block_bytes``. Repeated documents are searched each; other columns are ignored.
     """
     items = benchmark.filter(F.col(item_text_col).isNotNull()).select(

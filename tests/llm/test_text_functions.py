@@ -169,3 +169,28 @@ def test_layout_classes_do_not_hide_the_article():
             ('<article><p>Text</p></article><div class="comments"><article class="comment"><p>I say</p></article></div>', "Text"),
             ('<nav class="menu"><article>no</article></nav><p>Some text</p>', "Some text")]:
         assert main_text(page_lines(html), [])[0] == want
+
+
+def test_benchmark_items_of_every_length_are_found():
+    # Items and texts made up for the test.
+    rng = np.random.default_rng(9)
+
+    def text(n: int) -> bytes:
+        return b" ".join(bytes(rng.integers(97, 117, rng.integers(2, 9)).astype(np.uint8)) for _ in range(n))[:n - 1] + b"x"
+
+    for n in (8, 15, 30, 50, 95, 300):
+        items = [text(n) for _ in range(60)]
+        index = build_index(list(enumerate(items)), 0.07, 0.99)
+        table = np.zeros(1 << TABLE_BITS, bool)
+        table[index.seeds >> np.uint64(64 - TABLE_BITS)] = True
+        docs = [b" ".join([text(80), edited(item, index.limits[i], rng), text(80)]) for _ in range(4) for i, item in enumerate(items)]
+        found = {(doc, item) for doc, item, _, _ in search_texts(index, table, docs)}
+        assert sum((doc, doc % 60) in found for doc in range(len(docs))) > 0.9 * len(docs)
+
+
+def test_items_in_scripts_without_blanks_and_short_ones():
+    item = "中国的首都是北京，人口超过两千万人"
+    index = build_index([(1, item.encode()), (2, b"yes")], 0.07, 0.99)
+    table = np.ones(1 << TABLE_BITS, bool)
+    docs = [f"我们知道{item}，对吗".encode(), b"yesterday", b"oh yes, indeed", b""]
+    assert [(doc, item) for doc, item, _, _ in search_texts(index, table, docs)] == [(0, 0), (2, 1)]
