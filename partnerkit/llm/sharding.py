@@ -15,36 +15,38 @@ def equal_text_links(docs: DataFrame) -> DataFrame:
     return docs.join(first, "text_key").filter("node <> b").select(F.col("node").alias("a"), "b")
 
 
-def propagate_labels(links: DataFrame, shards: int, capacity: int, rounds: int = 4) -> DataFrame:
-    """Move linked nodes towards their neighbours' shards while no shard takes in more than it has room for.
+def propagate_labels(links: DataFrame, shards: int, capacity: int, rounds: int = 8) -> DataFrame:
+    """Move linked nodes to their neighbours' shards while no shard takes in more than it has room for.
 
-    Nodes start in a shard by the hash of the smallest node among them and their neighbours. In every round half of the nodes, by another hash, may move to
-    the shard where most of their neighbours are. A shard with less room than applicants takes a
-    share of them, again by hash. Returns node, label and lead, the smallest node that it began with.
+    Every node starts in a shard by its own hash. In each round a node wishes to go where most of its neighbours with smaller
+    numbers are, so nodes never chase each other, and all copies of a text follow the first one. A shard
+    with less room than applicants takes some groups of them, and the first nodes of the others try another shard.
+    Returns node, label and lead, the first node of those it followed.
     """
-    both = cut_lineage(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))))
-    labels = cut_lineage(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b")).select(
-        "node", F.least("node", "b").alias("lead")).withColumn("label", F.pmod(F.xxhash64("lead"), F.lit(shards)).cast("int")))
+    follows = cut_lineage(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    labels = cut_lineage(follows.select(F.explode(F.array("a", "b")).alias("node")).distinct().select(
+        "node", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int").alias("label"), F.col("node").alias("lead")))
     for r in range(rounds):
-        votes = (both.join(labels.select(F.col("node").alias("b"), "label"), "b").groupBy("a", "label").count()
-                 .groupBy(F.col("a").alias("node"))
-                 .agg(F.max(F.struct("count", (-F.col("label")).alias("low"))).alias("best")))
-        wishes = (labels.join(votes, "node")
-                  .withColumn("active", F.pmod(F.xxhash64(F.lit(r), "node"), F.lit(2)) == 0)
-                  .withColumn("wish", F.when(F.col("active"), -F.col("best.low")).otherwise(F.col("label")))
-                  .select("node", "lead", "label", "wish"))
-        wishes = cut_lineage(wishes)
+        votes = (follows.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a", "label")
+                 .agg(F.count("*").alias("n"), F.min("lead").alias("lead"))
+                 .groupBy(F.col("a").alias("node")).agg(F.max(F.struct("n", (-F.col("label")).alias("low"), "lead")).alias("best")))
+        wishes = cut_lineage(labels.join(votes, "node", "left").select(
+            "node", "label", F.coalesce("best.lead", "lead").alias("lead"), F.coalesce(-F.col("best.low"), "label").alias("wish"),
+            F.col("best").isNull().alias("first")))
         stay = wishes.groupBy("label").agg(F.sum((F.col("label") == F.col("wish")).cast("long")).alias("stay"))
         come = wishes.filter("label <> wish").groupBy(F.col("wish").alias("label")).agg(F.count("*").alias("come"))
         room = {x["label"]: max(0.0, min(1.0, (capacity - (x["stay"] or 0)) / x["come"]))
                 for x in come.join(stay, "label", "left").collect()}  # one row per shard at most
         if not room:
             break
-        odds = F.element_at(F.create_map(*[F.lit(v) for kv in room.items() for v in kv]), F.col("wish"))
-        lucky = F.pmod(F.xxhash64(F.lit(-1 - r), "node"), F.lit(1 << 20)) < odds * (1 << 20)
-        labels = cut_lineage(wishes.select("node", "lead", F.when((F.col("label") != F.col("wish")) & lucky, F.col("wish"))
-                                           .otherwise(F.col("label")).alias("label")))
-    return labels
+        odds = F.coalesce(F.element_at(F.create_map(*[F.lit(v) for kv in room.items() for v in kv]), F.col("wish")), F.lit(1.0))
+        taken = F.pmod(F.xxhash64(F.lit(r), "lead"), F.lit(1 << 20)) < odds * (1 << 20)
+        other = F.pmod(F.xxhash64("node", F.lit(r)), F.lit(shards)).cast("int")
+        labels = cut_lineage(wishes.select("node", F.when(taken, F.col("wish")).when(F.col("first"), other).otherwise(F.col("label"))
+                                           .alias("label"), "lead"))
+    # Groups that found no room stay together all the same; the rows beyond a shard's share are dealt out in order.
+    leads = labels.select(F.col("node").alias("lead"), F.col("label").alias("led_to"))
+    return labels.join(leads, "lead").select("node", F.col("led_to").alias("label"), "lead")
 
 
 def _pick(values: list[int], index: Column) -> Column:

@@ -125,7 +125,24 @@ def test_shards_are_even_and_keep_copies_together(spark, docs):
     groups = {}
     for r in rows:
         groups.setdefault((r.text_crc32, r.size), set()).add(r.shard)
-    assert sum(len(g) > 1 for g in groups.values()) <= 20
+    assert sum(len(g) > 1 for g in groups.values()) <= 14  # only groups at either end of a full shard are cut
+
+
+def test_label_propagation_unites_copies_where_there_is_room(spark):
+    # Groups of 30 copies among single texts, one group larger than a shard; all made up for the test.
+    texts = [f"copy {i % 20}" for i in range(600)] + ["very common"] * 700 + [f"single {i}" for i in range(4700)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    places = {}
+    for r in sharding.shard_documents(docs, 10).collect():
+        places.setdefault(texts[r.doc_id], []).append(r["shard"])
+    assert max(Counter(s for p in places.values() for s in p).values()) == 600
+    assert all(len(set(p)) == 1 for t, p in places.items() if t != "very common")
+    links = spark.createDataFrame([(i, i - 1) for i in range(1, 50)], "a long, b long")  # a chain
+
+    def cut(rounds: int) -> int:
+        label = {r.node: r.label for r in sharding.propagate_labels(links, 5, 100, rounds).collect()}
+        return sum(label[i] != label[i - 1] for i in range(1, 50))
+    assert cut(8) < cut(0)
 
 
 def test_bloom_cascade_is_exact(spark):
