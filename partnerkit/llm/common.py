@@ -21,6 +21,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared work folder and read it back, so that it is computed once.
+
+    Column by column it takes much less space than a checkpoint, and later steps read only what they need.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def number_rows(df: DataFrame, name: str) -> DataFrame:
     """Give every row a number of its own, stored with the row so that it is the same each time it is read."""
     path = new_work_dir(df.sparkSession, "rows")

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from partnerkit.session import new_work_dir
+from partnerkit.llm.common import stored
 
 FAN_OUT = 8
 STEP = "struct<left:string,right:string>"  # the digests before and after a node in its run
@@ -31,13 +31,6 @@ def row_digest(*values: Column) -> Column:
     return digest(F.concat(*[F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared work folder and read it back, so that it is computed once."""
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def with_ranks(df: DataFrame, order: list[str]) -> DataFrame:
     """Number the rows of each ``group`` 0, 1, ... by ``order``, nulls first, in the column ``rank``.
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from partnerkit.llm.common import cut_lineage, in_parts, map_texts
+from partnerkit.llm.common import cut_lineage, in_parts, map_texts, stored
 
 GRAM = 32
 MIX = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93))
@@ -334,14 +334,14 @@ def repeated_spans(docs: DataFrame, length: int = 400, group_rows: int = GROUP_R
     names = ["start", "count", "gram", "content", "twice"]
     texts = docs.filter(F.octet_length("_text") >= length).select(F.col("_k1").alias("k1"), F.col("_k2").alias("k2"), "_text")
     lists = map_texts(texts, "_text", ["k1", "k2"], [StructField(n, ArrayType(LongType())) for n in names], list_stretches)
-    every = cut_lineage(lists.select("k1", "k2", F.explode(F.arrays_zip(*names)).alias("_")).select(
-        "k1", "k2", "_.start", F.col("_.count").cast("int").alias("count"), "_.gram", "_.content", "_.twice"))
+    every = stored(lists.select("k1", "k2", F.explode(F.arrays_zip(*names)).alias("_")).select(
+        "k1", "k2", "_.start", F.col("_.count").cast("int").alias("count"), "_.gram", "_.content", "_.twice"), "stretches")
     kinds = every.groupBy("gram", "content").agg(F.count("*").alias("copies"),
                                                  F.max("twice").alias("twice"),
                                                  F.min(F.struct("k1", "k2", "start", "count")).alias("one"))
     shared = kinds.groupBy("gram").agg(F.count("*").alias("kinds"), F.sum("copies").alias("found"),
                                        F.max("twice").alias("any_twice")).filter("found > 1 or any_twice = 1")
-    kinds = cut_lineage(kinds.join(shared, "gram").select("gram", "content", "copies", "kinds", "twice", "one.*"))
+    kinds = stored(kinds.join(shared, "gram").select("gram", "content", "copies", "kinds", "twice", "one.*"), "stretches")
     copied = every.join(kinds.filter("copies > 1").select("gram", "content"), ["gram", "content"]).select(
         "k1", "k2", "start", (F.col("start") + F.col("count") + (length - 1)).alias("end"))
     rows = cut_stretches(docs, kinds.filter((F.col("kinds") <= group_rows) & F.expr("kinds > 1 or twice = 1")), length)
