@@ -10,6 +10,7 @@
     python -m partnerkit erase-file --folder DIR --key-file PATH [--catalog P]
     python -m partnerkit refresh --folder DIR [--catalog P]
     python -m partnerkit export-sheet --catalog P --output PATH
+    python -m partnerkit to-buckets --catalog P --output PATH
     python -m partnerkit browse --catalog P --output PATH [--choose faculty=PřF] [--choose country=...]
     python -m partnerkit markers --catalog P --output PATH [--choose ...]
     python -m partnerkit choices --catalog P --output PATH
@@ -17,7 +18,8 @@
 
 ``--folder`` holds the input tables (``<table>.parquet``); ``--catalog`` is the catalog to
 start from (none for ``import-submissions`` means an empty one), a workbook or a folder that a job wrote (the folder's ``partner_catalog.parquet`` by
-default). Every job writes to a new location and prints where, with what it reports. ``browse``
+default). Every job writes to a new location and prints where, with what it reports. ``to-buckets`` stores
+a catalog so that later imports and erases with ``--catalog PATH`` write only what they change. ``browse``
 (the filtered table), ``markers`` and ``choices`` (of every facet) write JSON lines; ``publish`` writes
 all three as Parquet folders ``table``, ``markers`` and ``facets``.
 """
@@ -31,7 +33,7 @@ from partnerkit.session import build_session
 
 IMPORT_FILES = ("import-files",)
 FOLDER_JOBS = ("import-submissions", "import-workbooks", "import-batch", "import-all", "erase-file", "refresh")
-CATALOG_JOBS = ("export-sheet", "browse", "markers", "choices", "publish")
+CATALOG_JOBS = ("export-sheet", "to-buckets", "browse", "markers", "choices", "publish")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -72,6 +74,8 @@ def main(argv: list[str] | None = None) -> dict:
     spark = build_session()
     from partnerkit.operators import facets
     from partnerkit.plans import erase, imports, upkeep
+    from partnerkit.schemas import CATALOG
+    from partnerkit.sources.buckets import BucketTable
     from partnerkit.sources.catalog import export_catalog_sheet, read_catalog
     from partnerkit.sources.tables import Tables
 
@@ -105,6 +109,8 @@ def main(argv: list[str] | None = None) -> dict:
         cat = read_catalog(spark, args.catalog or Tables(spark, args.folder).catalog_path)
         if args.command == "export-sheet":
             out = {"sheet": export_catalog_sheet(cat, args.output)}
+        elif args.command == "to-buckets":
+            out = {"catalog": args.output, "version": BucketTable(spark, args.output, CATALOG).create(cat)}
         else:
             chosen: dict[str, list[str]] = {}
             for choice in getattr(args, "choose", []):

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from partnerkit.functions.text import normalize_text
 from partnerkit.operators.maintain import erase_by_keys
 from partnerkit.session import new_work_dir, path_exists
+from partnerkit.sources.buckets import stored_buckets
 from partnerkit.sources.catalog import READ_CATALOG_SQL, read_catalog, read_snapshot, write_snapshot
 from partnerkit.sources.keylists import check_list_name, key_lines_to_codes, rejected_lists
 from partnerkit.sources.tables import Tables
@@ -44,7 +45,8 @@ def run_erase(spark: SparkSession, folder: str, list_names: Sequence[str] | None
     and rows with a null code stay. Fails when no catalog is stored; a named list of
     another file type is rejected, and when all lists are applied such lists are left
     out and reported. The new catalog goes to a new location, and the
-    number of removed rows (rows, not partners) is observed during the write.
+    number of removed rows (rows, not partners) is observed during the write. A catalog in buckets
+    gets a new version with deletion marks instead, where no ``output`` is given; no row is written.
     ``keys`` (a ``code`` column) replaces the uploaded lists, for example the codes of
     one key file read by :func:`partnerkit.sources.keylists.read_key_file`.
     """
@@ -63,9 +65,13 @@ def run_erase(spark: SparkSession, folder: str, list_names: Sequence[str] | None
             lines = lines.filter(F.col("list_name").isin(list(list_names)))
         keys = key_lines_to_codes(lines)
     keys = keys.select("code").filter(F.col("code") != "")
+    if not output and (buckets := stored_buckets(spark, catalog_path)):
+        table, version = buckets
+        removed = table.read_keys(keys, version).count()
+        path = f"{table.path}/manifest/{table.erase(keys, version)}"
+        return EraseResult(read_catalog(spark, path), path, removed, rejected)
     stored = read_catalog(spark, catalog_path)
     output = output or new_work_dir(spark, "catalog")
-    from pyspark.sql import Observation
     before, after = Observation("before"), Observation("after")
     kept = erase_by_keys(stored.observe(before, F.count(F.lit(1)).alias("n")), keys)
     write_snapshot(kept.observe(after, F.count(F.lit(1)).alias("n")), output)

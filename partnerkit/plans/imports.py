@@ -30,6 +30,7 @@ from partnerkit.operators.fields import (clean_field_labels, label_rows, merge_f
 from partnerkit.operators.maintain import upsert_by_key
 from partnerkit.schemas import CATALOG_COLUMNS, PLACES
 from partnerkit.session import list_subdirs, new_work_dir, path_exists
+from partnerkit.sources.buckets import stored_buckets
 from partnerkit.sources.catalog import (READ_CATALOG_SQL, empty_catalog, read_catalog, read_snapshot,
                                         write_snapshot)
 from partnerkit.sources.tables import Tables
@@ -136,7 +137,8 @@ def run_import_batch(spark: SparkSession, folder: str | None, batch_id: int | No
 
     The stored catalog (an empty one when none is stored) loses every row of the
     batch's partners, which are replaced by the batch's rows. The new catalog goes
-    to ``output`` (a new location; never the one being read). Reports the number of
+    to ``output`` (a new location; never the one being read). A catalog in buckets gets a new version
+    instead, where no ``output`` is given, and only the buckets of the batch's partners are written. Reports the number of
     contracts skipped for lack of a partner code and of imported rows without a point;
     the latter is observed while the catalog is written, without another pass.
     ``all_contracts``, ``per_token``, ``agreements`` and ``import_batches`` are as in
@@ -158,14 +160,19 @@ def run_import_batch(spark: SparkSession, folder: str | None, batch_id: int | No
     obs = Observation("import")
     rows = rows.observe(obs, F.count_if(F.col("longitude").isNull() | F.col("latitude").isNull()).alias("no_point"),
                         F.count(F.lit(1)).alias("rows"))
-    output = output or new_work_dir(spark, "catalog")
-    write_snapshot(upsert_by_key(stored, rows, keys=partners), output)
+    buckets = None if output or catalog_path is None else stored_buckets(spark, catalog_path)
+    if buckets:
+        table, version = buckets
+        output = f"{table.path}/manifest/{table.replace(partners, rows, version)}"
+    else:
+        output = output or new_work_dir(spark, "catalog")
+        write_snapshot(upsert_by_key(stored, rows, keys=partners), output)
     metrics = obs.get
     partners.unpersist()
     enrichment.unpersist()
     skipped = (contracts.filter(F.col("code").isNull() if chosen is None else chosen & F.col("code").isNull())
                .select(F.count_distinct("contract_id")).first()[0])
-    return ImportResult(read_snapshot(spark, output), output, int(skipped), int(metrics.get("no_point", 0)),
+    return ImportResult(read_catalog(spark, output), output, int(skipped), int(metrics.get("no_point", 0)),
                         dict(metrics))
 
 

@@ -10,6 +10,7 @@ from partnerkit.constants import CATALOG_HEADERS
 from partnerkit.functions.text import decimal_text, join_list, split_list
 from partnerkit.schemas import CATALOG, CATALOG_COLUMNS, CATALOG_TEXT
 from partnerkit.session import path_exists
+from partnerkit.sources.buckets import stored_buckets
 from partnerkit.sources.workbooks import conform_columns, read_workbooks
 
 # Delimited-sheet options that keep every value verbatim: blanks at either end stay and
@@ -82,15 +83,17 @@ def catalog_text(catalog: DataFrame) -> DataFrame:
 def read_catalog(spark: SparkSession, path: str | None) -> DataFrame:
     """Read the stored catalog into typed columns.
 
-    The catalog may be a workbook (``.xlsx``), Parquet in the stored text layout or a typed
+    The catalog may be a workbook (``.xlsx``), Parquet in the stored text layout, a typed
     snapshot written by a job (told apart by the Parquet schema, read from the file footers
-    only), so jobs can be chained on each other's output. Without a path, or when nothing is
+    only) or a table in buckets, so jobs can be chained on each other's output. Without a path, or when nothing is
     stored there, the result is an empty typed catalog.
     """
     if path is None or not path_exists(spark, path):
         return empty_catalog(spark)
     if path.endswith(".xlsx"):
         return parse_catalog(conform_columns(read_workbooks(spark, path, list(CATALOG_HEADERS)), CATALOG_HEADERS))
+    if found := stored_buckets(spark, path):
+        return found[0].read(found[1])
     stored = spark.read.parquet(path).schema
     if "departments" in stored.fieldNames() and isinstance(stored["departments"].dataType, T.ArrayType):
         return read_snapshot(spark, path)

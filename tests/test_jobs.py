@@ -137,8 +137,7 @@ def test_streams_survive_restarts_and_late_copies(spark, sf_small, scratch):
     con = duck(sf_small)
     ok, msg = compare(spark.read.parquet(os.path.join(store, "contracts")), con, ingest.INGEST_AGREEMENTS_SQL)
     assert ok, msg
-    from partnerkit.sources.catalog import read_snapshot
-    ok, msg = compare(read_snapshot(spark, version), con, imports.IMPORT_BATCHES_IN_ORDER_SQL)
+    ok, msg = compare(read_catalog(spark, version), con, imports.IMPORT_BATCHES_IN_ORDER_SQL)
     assert ok, msg
 
 
@@ -162,3 +161,7 @@ def test_command_line(spark, sf_small, scratch):
     sheet = main(["export-sheet", "--folder", sf_small, "--catalog", out["catalog"],
                   "--output", os.path.join(scratch, "sheet")])
     assert os.path.isdir(sheet["sheet"])
+    table = main(["to-buckets", "--folder", sf_small, "--output", os.path.join(scratch, "buckets")])["catalog"]
+    again = main(["import-batch", "--folder", sf_small, "--catalog", table])
+    assert bag(read_catalog(spark, table)) == bag(read_catalog(spark, out["catalog"]))
+    assert again["catalog"].startswith(table)
