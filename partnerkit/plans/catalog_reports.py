@@ -6,15 +6,18 @@ distinct codes. All are single-pass aggregates with map-side partial aggregation
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from partnerkit import constants as C
 from partnerkit.functions.geo import haversine_km, map_area_reason
-from partnerkit.operators.facets import facet_options as facet_options_op, facet_values
+from partnerkit.operators.facets import facet_options as facet_options_op, facet_values, markers
 from partnerkit.operators.fields import clean_field_labels, explode_department_text
 from partnerkit.operators.nearest import nearest_in_groups
 from partnerkit.operators.ranking import global_rank
+from partnerkit.operators.tiles import on_a_tile, tile_clusters
 from partnerkit.session import new_work_dir
 from partnerkit.sources.catalog import READ_CATALOG_SQL as CATALOG_SQL
 from partnerkit.sources.catalog import catalog_text, read_catalog, read_catalog_sheet
@@ -359,3 +362,40 @@ def export_catalog_sheet(spark: SparkSession, folder: str, output: str | None =
     output = output or new_work_dir(spark, "catalog-sheet")
     export_sheet(catalog(spark, folder), output)
     return catalog_text(read_catalog_sheet(spark, output))
+
+
+@dataclass
+class MapTiles:
+    """The written marker clusters, where they lie and how many markers are on no tile."""
+
+    tiles: DataFrame
+    path: str
+    markers_off_the_map: int
+
+
+def run_map_tiles(catalog: DataFrame, output: str | None = None) -> MapTiles:
+    """Write the marker clusters of all zoom levels, in folders by zoom, so that a map view reads its own level only."""
+    spark = catalog.sparkSession
+    watch = Observation("tiles")
+    shown = markers(catalog, None).observe(watch, F.count_if(~on_a_tile()).alias("off"))
+    output = output or new_work_dir(spark, "tiles")
+    tiles = tile_clusters(shown)
+    tiles.write.partitionBy("zoom").parquet(output)
+    return MapTiles(spark.read.schema(tiles.schema).parquet(output).select(*tiles.columns), output, int(watch.get["off"]))
+
+
+def map_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Marker clusters of the stored catalog for every zoom level of a web map."""
+    return run_map_tiles(catalog(spark, folder)).tiles
+
+
+MAP_TILES_SQL = f"""
+WITH c AS ({CATALOG_SQL}),
+m AS (SELECT code, latitude, longitude, radians(latitude) AS p FROM c
+      WHERE latitude BETWEEN -85.0511 AND 85.0511 AND longitude >= -180 AND longitude < 180),
+z AS (SELECT unnest(range(0, 19)) AS zoom)
+SELECT zoom::INT AS zoom, floor(2 ** zoom * (longitude + 180) / 360)::INT AS x,
+       floor(2 ** zoom * (1 - ln(tan(p) + 1 / cos(p)) / pi()) / 2)::INT AS y,
+       count(*) AS markers, count(DISTINCT code) AS partners, avg(latitude) AS latitude, avg(longitude) AS longitude
+FROM m, z GROUP BY ALL
+"""

@@ -359,10 +359,19 @@ def _ledger(spark: SparkSession, store: str) -> DataFrame | None:
     return spark.read.schema(LEDGER_SCHEMA).parquet(*steps) if steps else None
 
 
+def undone_batches(spark: SparkSession, store: str) -> DataFrame:
+    """Ids of the batches that were taken back out of the import at ``store``."""
+    undone = _complete(spark, f"{store}/undone")
+    return spark.read.schema("batch_id long").parquet(*undone).distinct() if undone else spark.createDataFrame([], "batch_id long")
+
+
 def recorded_partners(spark: SparkSession, store: str) -> DataFrame | None:
-    """The consolidated row of every recorded (batch, partner); None before the first step."""
+    """The consolidated row of every recorded (batch, partner) that was not undone; None before the first step."""
     ledger = _ledger(spark, store)
-    return None if ledger is None else spark.read.parquet(*[r[0] for r in ledger.select("partners").distinct().collect()])
+    if ledger is None:
+        return None
+    rows = spark.read.parquet(*[r[0] for r in ledger.select("partners").distinct().collect()])
+    return rows.join(undone_batches(spark, store), "batch_id", "left_anti") if _complete(spark, f"{store}/undone") else rows
 
 
 def run_batches_in_order(spark: SparkSession, folder: str, store: str, start: str = "stored",
@@ -382,7 +391,8 @@ def run_batches_in_order(spark: SparkSession, folder: str, store: str, start: st
     per_step = batches_per_step or BATCHES_PER_STEP
     steps_run, finished = 0, False
     while not finished and (max_steps is None or steps_run < max_steps):
-        ledger, pending = _ledger(spark, store), tables.import_batches
+        ledger = _ledger(spark, store)
+        pending = tables.import_batches.join(undone_batches(spark, store), "batch_id", "left_anti")
         if ledger is not None:
             pending = pending.join(ledger.select("batch_id"), "batch_id", "left_anti")
         rows = pending.select("batch_id", "submitted_at").orderBy("submitted_at", "batch_id").limit(per_step + 1).collect()
@@ -409,15 +419,17 @@ def _catalog_version(spark: SparkSession, tables: Tables, store: str, start: str
     ledger = _ledger(spark, store)
     if ledger is None:
         return None
-    n = ledger.count()
-    ready = [v for v in _complete(spark, f"{store}/versions", "report/_SUCCESS") if v.rsplit("/", 1)[-1].startswith(f"{n:012d}-")]
+    undone = undone_batches(spark, store)
+    state = f"{ledger.count():012d}-{undone.count():09d}-"
+    ledger = ledger.join(undone, "batch_id", "left_anti")
+    ready = [v for v in _complete(spark, f"{store}/versions", "report/_SUCCESS") if v.rsplit("/", 1)[-1].startswith(state)]
     if ready:
         return ready[-1]
     base = empty_catalog(spark) if start == "empty" else read_catalog(spark, catalog_path or tables.catalog_path)
     partners = recorded_partners(spark, store)
     folded = fold_batches(partners).persist(StorageLevel.MEMORY_AND_DISK)
     enrichment = enrich_partners(folded, tables.institutions, tables.places).persist(StorageLevel.MEMORY_AND_DISK)
-    version = f"{store}/versions/{n:012d}-{uuid.uuid4().hex[:12]}"
+    version = f"{store}/versions/{state}{uuid.uuid4().hex[:12]}"
     write_snapshot(upsert_by_key(base, partner_rows(folded, base, tables, enrichment), keys=folded), f"{version}/catalog")
     points = enrichment.select("code", (F.col("longitude").isNull() | F.col("latitude").isNull()).alias("_unlocated"))
     report = rows_without_point_per_batch(partners, base, points)
@@ -451,6 +463,26 @@ def rebuild_catalog(spark: SparkSession, folder: str, store: str | None = None,
     return run_batches_in_order(spark, folder, store, "empty", batches_per_step=batches_per_step).catalog
 
 
+def run_undo(spark: SparkSession, folder: str, store: str, batch_ids: list[int], start: str = "stored",
+             catalog_path: str | None = None) -> OrderedImportResult:
+    """Take wrongly imported batches back out of the import at ``store``, as if they had never been submitted.
+
+    The batches are recorded as undone, so a resumed import leaves them out too, and a new catalog is written from
+    the recorded rows of all others. The order of several undos does not matter, and a repeated one changes nothing.
+    """
+    new = spark.createDataFrame([(int(b),) for b in batch_ids], "batch_id long").join(
+        undone_batches(spark, store), "batch_id", "left_anti")
+    new.distinct().coalesce(1).write.parquet(f"{store}/undone/{uuid.uuid4().hex}")
+    return run_batches_in_order(spark, folder, store, start, catalog_path)
+
+
+def undo_import(spark: SparkSession, folder: str, batch_id: int | None = None, store: str | None = None) -> DataFrame:
+    """The catalog after importing every batch and undoing one (the largest by default)."""
+    store = store or new_work_dir(spark, "undo")
+    run_batches_in_order(spark, folder, store)
+    return run_undo(spark, folder, store, [largest_batch(Tables(spark, folder)) if batch_id is None else batch_id]).catalog
+
+
 def tables_from_files(spark: SparkSession, target: str, *, workbooks: str, submissions: DataFrame, registry: str, labels: str,
                       departments: str, places: DataFrame, catalog: str | None = None) -> str:
     """Read everything an import needs from the files that faculties and services hand in, into a new tables folder.
@@ -580,15 +612,19 @@ FROM e LEFT JOIN lab ON lab.field_code = e.fc LEFT JOIN enr ON enr.code = e.code
 
 IMPORT_BATCH_SQL = f"""WITH {_CONS}, {_catalog_after('cons', _SPLIT.format('x.field_codes'), _CATALOG)}"""
 
-_FOLDED = f"""{_ALL_BATCHES},
+_FOLD = f"""
 fold AS (SELECT code, l.faculty, l.departments, l.city, l.country, new_codes FROM (
            SELECT code, arg_max({{'faculty': faculty, 'departments': departments, 'city': city,
                                   'country': country}}, (submitted_at, batch_id)) AS l,
                   list_distinct(flatten(list({_SPLIT.format('field_codes')}))) AS new_codes
            FROM allb GROUP BY code))"""
+_FOLDED = f"{_ALL_BATCHES},{_FOLD}"
 
 IMPORT_BATCHES_IN_ORDER_SQL = f"""WITH {_FOLDED}, {_catalog_after('fold', 'x.new_codes', _CATALOG)}"""
 
+UNDO_IMPORT_SQL = f"""WITH {_ALL_BATCHES.replace('allb AS', 'every AS')},
+allb AS (SELECT * FROM every WHERE batch_id <> ({_LARGEST})),{_FOLD}, {_catalog_after('fold', 'x.new_codes', _CATALOG)}"""
+
 _EMPTY_CATALOG = f"SELECT * FROM ({_CATALOG}) WHERE false"
 
 REBUILD_CATALOG_SQL = f"""WITH {_FOLDED}, {_catalog_after('fold', 'x.new_codes', _EMPTY_CATALOG)}"""
