@@ -94,37 +94,37 @@ class LanguageModel:
 def fit(x: np.ndarray, labels: np.ndarray, steps: int = 100, penalty: float = 1e-4) -> LanguageModel:
     """Fit one logistic classifier per codeword bit; a bit's trust comes from its training error.
 
-    The weights are sums of training rows, so the steps work on the rows' inner products only.
+    Memory holds the rows once and a few numbers per row and bit, so it grows with the rows and not with their square.
     """
     languages, y = np.unique(labels, return_inverse=True)
-    code = codewords(len(languages))
-    target, centre = code[y], x.mean(axis=0)
-    each = (1 / np.bincount(y)[y] / len(languages))[:, None]
-    z, rate = x - centre, 8.0
-    inner = z @ z.T
-    parts, bias = np.zeros(target.shape), np.zeros(code.shape[1])
-    speed, drift = parts.copy(), bias.copy()
+    code = codewords(len(languages)).astype(x.dtype)
+    target, centre, rate = code[y], x.mean(axis=0), 8.0
+    each = (1 / np.bincount(y)[y] / len(languages)).astype(x.dtype)[:, None]
+    weights, bias = np.zeros((x.shape[1], code.shape[1]), x.dtype), np.zeros(code.shape[1], x.dtype)
+    speed, drift = weights.copy(), bias.copy()
     for _ in range(steps):
-        pull = each * target / (1 + np.exp(np.clip(target * (inner @ parts + bias), -30, 30)))
-        speed = 0.9 * speed + pull - penalty * parts
-        drift = 0.9 * drift + pull.sum(axis=0)
-        parts, bias = parts + rate * speed, bias + rate * drift * 0.1
-    wrong = (each * (target * (inner @ parts + bias) <= 0)).sum(axis=0)
+        pull = each * target / (1 + np.exp(np.clip(target * (x @ weights + (bias - centre @ weights)), -30, 30)))
+        total = pull.sum(axis=0)
+        speed = 0.9 * speed + x.T @ pull - np.outer(centre, total) - penalty * weights
+        drift = 0.9 * drift + total
+        weights, bias = weights + rate * speed, bias + rate * drift * 0.1
+    bias = bias - centre @ weights
+    wrong = (each * (target * (x @ weights + bias) <= 0)).sum(axis=0)
     trust = np.clip(1 - 2 * wrong, 0.05, 1)
-    weights = z.T @ parts
-    return LanguageModel(languages.tolist(), code, weights, bias - centre @ weights, trust * 7 / trust.sum())
+    return LanguageModel(languages.tolist(), code, weights, bias, trust * 7 / trust.sum())
 
 
 def train_language_model(df: DataFrame, text_col: str, label_col: str, key: Column, per_language: int = 300,
-                         max_languages: int = 200) -> LanguageModel | None:
+                         max_rows: int = 20_000) -> LanguageModel | None:
     """Fit the model on a sample of labelled rows, or return None if no row has a label and letters.
 
-    About ``per_language`` rows of each of the ``max_languages`` most frequent labels are
-    taken by a hash of ``key``, so the driver gets a bounded number of feature vectors.
+    About ``per_language`` rows of each label are taken by a hash of ``key``, or fewer where there are so many
+    labels that ``max_rows`` in all would be exceeded. So the driver gets at most 16 KB times ``max_rows`` of features.
     """
     labelled = df.filter(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
-    counts = labelled.groupBy(F.col(label_col).alias("label")).count().orderBy(F.desc("count"), "label")
-    share = {r["label"]: min(1.0, per_language / r["count"]) for r in counts.limit(max_languages).collect()}
+    counts = labelled.groupBy(F.col(label_col).alias("label")).count().collect()
+    wanted = min(per_language, max_rows / max(len(counts), 1))
+    share = {r["label"]: min(1.0, wanted / r["count"]) for r in counts}
     if not share:
         return None
     odds = F.element_at(F.create_map(*[F.lit(v) for kv in share.items() for v in kv]), F.col(label_col))
@@ -139,7 +139,9 @@ def train_language_model(df: DataFrame, text_col: str, label_col: str, key: Colu
     if not rows:
         return None
     rows.sort(key=lambda r: (r["label"], bytes(r["x"])))
-    return fit(np.array([np.frombuffer(r["x"], np.float32) for r in rows]), np.array([r["label"] for r in rows]))
+    x, labels = np.array([np.frombuffer(r["x"], np.float32) for r in rows]), np.array([r["label"] for r in rows])
+    del rows  # as large as x
+    return fit(x, labels)
 
 
 def identify_languages(df: DataFrame, model: LanguageModel | None, text_col: str = "text", *,

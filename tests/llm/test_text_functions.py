@@ -10,7 +10,7 @@ import xxhash
 
 from partnerkit.llm.decontamination import build_index, edited, edits_within, normalise, search_texts
 from partnerkit.llm.decontamination import TABLE_BITS
-from partnerkit.llm.language_id import codewords
+from partnerkit.llm.language_id import codewords, fit
 from partnerkit.llm.line_cleaning import failed_rule, repeated_window_words
 from partnerkit.llm.packing import pack_block
 from partnerkit.llm.page_text import main_text, page_lines, shared_lines
@@ -194,3 +194,22 @@ def test_items_in_scripts_without_blanks_and_short_ones():
     table = np.ones(1 << TABLE_BITS, bool)
     docs = [f"我们知道{item}，对吗".encode(), b"yesterday", b"oh yes, indeed", b""]
     assert [(doc, item) for doc, item, _, _ in search_texts(index, table, docs)] == [(0, 0), (2, 1)]
+
+
+def test_language_model_memory_follows_the_features():
+    import tracemalloc
+
+    # Features made up for the test: each of 40 languages prefers 16 of 640 places.
+    rng = np.random.default_rng(1)
+    labels = np.repeat(np.arange(40), 100)
+    x = rng.random((4000, 640), np.float32)
+    for k in range(40):
+        x[labels == k, 16 * k:16 * k + 16] += 3
+    x = np.sqrt(x / x.sum(axis=1, keepdims=True))
+    tracemalloc.start()
+    model = fit(x, labels.astype(str))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * x.nbytes
+    order, _ = model.decode(x[::7])
+    assert np.mean(np.array(model.languages)[order[:, 0]] == labels[::7].astype(str)) > 0.98
