@@ -66,7 +66,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per page: whether its URL is allowed, by rules and by the host blocklist."""
-    return url_filter.judge_urls(read(spark, folder, "pages"), URL_RULES, BLOCKED_HOST_WORDS)
+    pages = read(spark, folder, "pages")
+    return url_filter.judge_urls(pages, URL_RULES, url_filter.hosts_with_words(pages, BLOCKED_HOST_WORDS))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

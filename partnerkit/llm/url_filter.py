@@ -35,10 +35,12 @@ class BloomLevel:
 
     def holds(self, key: Column) -> Column:
         """Whether all bits of a key are set."""
-        return _all([self._bit(p) for p in _positions(key, self.size, self.hashes, self.seed)])
+        bits = F.lit(self.bits)  # one literal, so that the plan holds the bits once
+        return _all([self._bit(bits, p) for p in _positions(key, self.size, self.hashes, self.seed)])
 
-    def _bit(self, position: Column) -> Column:
-        byte = F.conv(F.hex(F.substring(F.lit(self.bits), (F.shiftright(position, 3) + 1).cast("int"), F.lit(1))), 16, 10)
+    @staticmethod
+    def _bit(bits: Column, position: Column) -> Column:
+        byte = F.conv(F.hex(F.substring(bits, (F.shiftright(position, 3) + 1).cast("int"), F.lit(1))), 16, 10)
         one = F.element_at(F.array(*[F.lit(1 << i) for i in range(8)]), ((position % 8) + 1).cast("int"))
         return byte.cast("int").bitwiseAND(one) != 0
 
@@ -69,20 +71,20 @@ def build_level(keys: DataFrame, n: int, seed: int, false_rate: float) -> BloomL
 
 
 def build_cascade(universe: DataFrame, listed: Column, *, false_rate: float = 0.05,
-                  max_bytes: int = 64 << 20) -> list[BloomLevel]:
+                  max_bytes: int = 64 << 20) -> list[BloomLevel] | None:
     """Bloom filters that together tell exactly which keys of the universe are listed.
 
     ``universe`` has every distinct ``key`` that will be asked for. Level 1 encodes the listed keys,
     level 2 the other keys that level 1 lets through, level 3 the listed keys that level
     2 lets through, and so on until none is left. The filters take about 8 bits per listed key;
-    a list that needs over ``max_bytes`` raises ValueError, as every task holds them.
+    every task holds them, so a list that needs over ``max_bytes`` gives None.
     """
     keys = cut_lineage(universe.select("key", F.coalesce(listed, F.lit(False)).alias("listed")))
     levels: list[BloomLevel] = []
     inside, rest = keys.filter("listed").select("key"), keys.filter("not listed").select("key")
     while n := inside.count():
         if sum(x.size for x in levels) / 8 + n * -math.log(false_rate) / 3.84 > max_bytes:
-            raise ValueError(f"the filters of {n} keys would take over {max_bytes} bytes in every task")
+            return None
         levels.append(build_level(inside, n, len(levels) + 1, false_rate))
         inside, rest = rest.filter(levels[-1].holds(F.col("key"))), inside
     return levels
@@ -109,19 +111,29 @@ def longest_rule(host: Column, path: Column, rules: list[tuple[str, str]], value
     return out
 
 
-def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], blocked_words: list[str], *, id_col: str = "page_id",
-               url_col: str = "url") -> DataFrame:
+def hosts_with_words(pages: DataFrame, words: list[str], url_col: str = "url") -> DataFrame:
+    """Hosts (column ``host``) that have one of the words as a part of their name, between dots and hyphens."""
+    parts = F.array(*map(F.lit, words)).cast("array<string>")
+    return pages.select(url_host(F.col(url_col)).alias("host")).distinct().filter(F.arrays_overlap(F.split("host", "[.-]"), parts))
+
+
+def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], blocked: DataFrame, *, id_col: str = "page_id",
+               url_col: str = "url", max_bytes: int = 64 << 20) -> DataFrame:
     """Allow or block every URL: by the longest fitting rule, else by the host blocklist.
 
-    The blocklist has every host of the corpus with one of ``blocked_words`` in a name part, a part being
-    what dots and hyphens separate. Returns ``id_col``, host, path, rule (null if none fits) and
+    ``blocked`` lists hosts in its column ``host``, in any case, repeats and nulls allowed; a host that no page has
+    costs nothing later. Returns ``id_col``, host, path, rule (null if none fits) and
     verdict. A null URL or one without ``://`` has an empty host and path and is allowed.
-    Repeated rows are judged one by one; other columns are ignored.
+    Repeated rows are judged one by one; other columns are ignored. A blocklist whose filters would take over
+    ``max_bytes`` in every task is joined to the pages by host instead.
     """
     urls = pages.select(F.col(id_col), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
-    listed = F.arrays_overlap(F.split("key", "[.-]"), F.array(*map(F.lit, blocked_words)).cast("array<string>"))
-    levels = build_cascade(urls.select(F.col("host").alias("key")).distinct(), listed)
+    names = blocked.select(F.translate("host", UPPER, LOWER).alias("key")).filter("key <> ''").distinct()
+    universe = urls.select(F.col("host").alias("key")).distinct().join(names.withColumn("_listed", F.lit(True)), "key", "left")
+    levels = build_cascade(universe, F.col("_listed"), max_bytes=max_bytes)
     host, path = F.col("host"), F.col("path")
-    verdict = F.coalesce(longest_rule(host, path, rules, 1),
-                         F.when(in_cascade(levels, host), F.lit("block")).otherwise(F.lit("allow")))
+    if levels is None:
+        urls = urls.join(names.select(F.col("key").alias("host"), F.lit(True).alias("_listed")), "host", "left")
+    listed = F.col("_listed") if levels is None else in_cascade(levels, host)
+    verdict = F.coalesce(longest_rule(host, path, rules, 1), F.when(listed, F.lit("block")).otherwise(F.lit("allow")))
     return urls.select(id_col, "host", "path", longest_rule(host, path, rules, 0).alias("rule"), verdict.alias("verdict"))

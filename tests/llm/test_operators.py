@@ -42,7 +42,7 @@ def results(docs, spark):
         "clean": line_cleaning.clean_lines(docs), "pages": page_text.extract_text(pages),
         "leaks": decontamination.find_contamination(docs, items), "lang": language_id.identify_languages(docs, lang),
         "shards": sharding.shard_documents(docs, 4), "quality": quality_model.score_quality(docs, good),
-        "near": simhash.near_duplicates(docs), "urls": url_filter.judge_urls(pages, [("org/", "allow")], ["bets"]),
+        "near": simhash.near_duplicates(docs), "urls": url_filter.judge_urls(pages, [("org/", "allow")], url_filter.hosts_with_words(pages, ["bets"])),
         "packed": packing.pack_documents(docs), "repeats": repeats.remove_repeats(docs, 100)}
 
 
@@ -158,7 +158,12 @@ def test_url_rules(spark):
             "http://free-bets.example.com/en", "http://free-bets.example.com/fr/x", "http://q.com?u=http://b.org/"]
     rules = [("org/", "allow"), ("example.org/es/", "block"), ("com/fr/", "allow")]
     df = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
-    got = [tuple(r)[1:] for r in url_filter.judge_urls(df, rules, ["bets"]).orderBy("page_id").collect()]
+    blocked = spark.createDataFrame([("Free-Bets.example.com",), ("free-bets.example.com",), ("unseen.net",), ("",), (None,)], "host string")
+    got = [tuple(r)[1:] for r in url_filter.judge_urls(df, rules, blocked).orderBy("page_id").collect()]
+    # A list that is too long for the filters gives the same verdicts, and so does one made from words.
+    for again in (url_filter.judge_urls(df, rules, blocked, max_bytes=0),
+                  url_filter.judge_urls(df, rules, url_filter.hosts_with_words(df, ["bets"]))):
+        assert [tuple(r)[1:] for r in again.select("page_id", "host", "path", "rule", "verdict").orderBy("page_id").collect()] == got
     assert got == [
         ("a.example.org", "/es/1", "example.org/es/", "block"), ("example.org", "/en/12", "org/", "allow"),
         ("notexample.org", "", None, "allow"), ("", "", None, "allow"), ("", "", None, "allow"),
