@@ -1,11 +1,11 @@
-"""Laws of undone imports, listing periods, retired partners and map tiles."""
+"""Laws of undone imports, listing periods, retired partners, repaired points and map tiles."""
 
 import os
 
 from pyspark.sql import functions as F
 
 from partnerkit.operators.tiles import tile_clusters
-from partnerkit.plans import catalog_reports, history, imports
+from partnerkit.plans import catalog_reports, history, imports, repair
 from partnerkit.sources.catalog import read_catalog
 from partnerkit.sources.tables import Tables
 from tests.test_jobs import bag
@@ -59,3 +59,11 @@ def test_tiles_add_up_on_every_level(spark, odd):
     tiles = tile_clusters(spark.createDataFrame(points, "code string, latitude double, longitude double"))
     last = (1 << 18) - 1
     assert {(r["x"], r["y"]) for r in tiles.filter("zoom = 18").collect()} == {(0, 0), (last, last)}
+
+
+def test_repairing_points_twice_changes_nothing_more(spark, odd):
+    first = repair.run_repair(spark, odd)
+    assert sum(first.partners.values()) == first.catalog.filter("code is not null").select("code").distinct().count()
+    again = repair.run_repair(spark, odd, first.path)
+    assert bag(again.catalog.drop("point_source")) == bag(first.catalog.drop("point_source"))
+    assert set(again.partners) <= {"stored", None}
