@@ -25,7 +25,8 @@ from partnerkit.schemas import CATALOG
 from partnerkit.session import list_subdirs, path_exists
 
 MANIFEST = "bucket int, rows string, marks array<string>"
-BUCKETS = 64
+# Enough for a table of some gigabytes. Each bucket is a folder of its own, which costs time on slow file systems.
+BUCKETS = 8
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ class BucketTable:
         return [Bucket(r["rows"], r["marks"]) for r in sorted(rows, key=lambda r: r["bucket"])]
 
     def create(self, rows: DataFrame, buckets: int = BUCKETS) -> str:
-        """Write the first version; returns its name. Choose ``buckets`` so that one is a few files at most."""
+        """Write the first version; returns its name. Choose ``buckets`` so that each holds some hundred megabytes."""
         if self.versions():
             raise FileExistsError(f"a table is stored at {self.path}")
         return self._publish(self._write("rows", rows, range(buckets), [Bucket()] * buckets))
