@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from partnerkit.plans import erase, imports, ingest
-from partnerkit.schemas import AGREEMENTS
+from partnerkit.schemas import AGREEMENTS, TABLE_SCHEMAS
 from partnerkit.sources.catalog import catalog_text, export_catalog_sheet, read_catalog, read_catalog_sheet
 from partnerkit.sources.keylists import read_key_file
 from partnerkit.streaming import streams
@@ -141,6 +141,17 @@ def test_streams_survive_restarts_and_late_copies(spark, sf_small, scratch):
     assert ok, msg
 
 
+def test_streams_read_a_contract_table_of_many_files(spark, sf_small, scratch):
+    folder = os.path.join(scratch, "tables")
+    for name in TABLE_SCHEMAS:
+        spark.read.parquet(os.path.join(sf_small, f"{name}.parquet")).repartition(2).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    con = duck(sf_small)
+    for job, sql in ((streams.stream_agreement_rows, ingest.INGEST_AGREEMENTS_SQL),
+                     (streams.stream_catalog_upserts, imports.IMPORT_BATCHES_IN_ORDER_SQL)):
+        ok, msg = compare(job(spark, folder), con, sql)
+        assert ok, msg
+
+
 def test_erase_from_key_file(spark, sf_small, scratch):
     codes = [r["code"] for r in read_catalog(spark, os.path.join(sf_small, "partner_catalog.parquet"))
              .filter(F.col("code").isNotNull()).select("code").distinct().limit(3).collect()]
