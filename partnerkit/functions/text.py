@@ -132,23 +132,21 @@ def decimal_text(c: Column | str) -> Column:
     ``14.0`` gives ``14`` and ``1.0E7`` gives ``10000000``. Null stays null; NaN and infinities
     stay as printed.
     """
+    def moved(p: Column) -> Column:
+        """The digits of a text in scientific notation, which has one before the point, with the point in its place."""
+        digits, point = p["digits"], p["exponent"] + 1
+        plain = (F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+                 .when(point >= F.length(digits), F.rpad(digits, point, "0"))
+                 .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, F.length(digits)))))
+        return F.concat(p["sign"], plain)
+
     s = col_(c).cast("string")
-    neg = s.startswith("-")
-    body = F.regexp_replace(s, "^-", "")
-    mant = F.regexp_extract(body, r"^([0-9]+(\.[0-9]*)?)", 1)
-    exp = F.coalesce(F.regexp_extract(body, r"E(-?[0-9]+)$", 1).try_cast("int"), F.lit(0))
-    int_part = F.substring_index(mant, ".", 1)
-    frac = F.when(F.instr(mant, ".") > 0, F.substring_index(mant, ".", -1)).otherwise(F.lit(""))
-    digits = F.concat(int_part, frac)
-    point = F.length(int_part) + exp
-    ndig = F.length(digits)
-    plain = (F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
-             .when(point >= ndig, F.concat(digits, F.repeat(F.lit("0"), point - ndig)))
-             .otherwise(F.concat(F.left(digits, point), F.lit("."), F.right(digits, ndig - point))))
-    # Leading zeros of the integer part and trailing zeros of the fraction go.
-    trimmed = F.regexp_replace(F.regexp_replace(plain, r"^0+([0-9])", "$1"), r"\.0+$|(\.[0-9]*[1-9])0+$", "$1")
-    signed = F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")), trimmed)
-    return F.when(s.rlike(r"^-?[0-9]"), signed).otherwise(s)
+    mantissa = F.substring_index(s, "E", 1)
+    parts = F.struct(F.when(s.startswith("-"), "-").otherwise("").alias("sign"),
+                     F.regexp_replace(F.translate(mantissa, "-.", ""), "(?<=.)0+$", "").alias("digits"),
+                     F.substring_index(s, "E", -1).try_cast("int").alias("exponent"))
+    # A lambda evaluates the parts once; written out, they would be repeated in every place that uses them.
+    return F.when(s.contains("E"), F.transform(F.array(parts), moved)[0]).otherwise(F.regexp_replace(s, r"\.0$", ""))
 
 
 def empty_list() -> Column:

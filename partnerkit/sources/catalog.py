@@ -135,9 +135,13 @@ def export_catalog_sheet(catalog: DataFrame, path: str, single_file: bool = True
 
 
 def read_sheet_text(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """Rows of a sheet written by :func:`export_catalog_sheet`, in the text layout."""
+    """Rows of a sheet written by :func:`export_catalog_sheet`, in the text layout.
+
+    A cell may hold line breaks, so one task reads a file; its rows are then dealt out for the work on them.
+    """
     rows = (spark.read.schema(CATALOG_TEXT).options(**_CSV_OPTIONS).option("sep", sep)
-            .option("multiLine", True).option("emptyValue", _EMPTY_MARK).csv(path))
+            .option("multiLine", True).option("emptyValue", _EMPTY_MARK).csv(path)
+            .repartition(spark.sparkContext.defaultParallelism))
     return rows.select(*[F.when(F.col(c) == _EMPTY_MARK, "").otherwise(F.col(c)).alias(c) for c in rows.columns])
 
 

@@ -64,6 +64,11 @@ def test_decimal_text(spark):
     assert back == [1.0e-4, 14.25, -3.75, 1.0e7, 0.0, -0.00012, None, 51.0, 1.5e-10]
 
 
+def test_decimal_text_keeps_its_plan_small(spark):
+    df = one_col(spark, [1.0], "double").select(decimal_text("v").alias("t"))
+    assert len(df._jdf.queryExecution().analyzed().toString()) < 3000
+
+
 def test_strip_one_cr(spark):
     df = one_col(spark, ["A B01\r", "A B01 ", "a\r\r", ""])
     assert [r[0] for r in df.select(strip_one_cr("v")).collect()] == ["A B01", "A B01 ", "a\r", ""]
