@@ -51,20 +51,20 @@ def consolidate(live: DataFrame, keys: tuple[str, ...] = ("batch_id",), all_cont
     ordered by row number then token position, repeats kept. The chosen contract is
     the one with the lowest ``contract_id``; its city, country and field-code text
     come along verbatim. Copies of a contract row count once (set semantics on the
-    contract id). One aggregate, one shuffle on the grouping key, partial
-    aggregation on the map side.
+    contract id). The contracts of a batch often lie together in one file, so they
+    are dealt out by the grouping key before any work is done on them.
 
     With ``all_contracts`` the field-code text is the distinct codes of every live
     contract of the partner (joined with ", ") instead of the chosen contract's.
     """
     chosen = F.min_by(F.struct("contract_id", "city", "country", "field_codes"), "contract_id")
-    parts = F.array_sort(F.collect_set(F.struct(
-        "row_no", "contract_id", contract_tokens("fullname").alias("tokens"))))
-    aggs = [chosen.alias("_c"), parts.alias("_p")]
+    aggs = [chosen.alias("_c"), F.collect_set(F.struct("row_no", "contract_id", "fullname")).alias("_n")]
     if all_contracts:
         aggs.append(F.array_sort(F.array_distinct(F.flatten(F.collect_set(split_list("field_codes")))))
                     .alias("_all"))
-    grouped = live.groupBy(*keys, "code").agg(*aggs)
+    parts = F.array_sort(F.array_distinct(F.transform("_n", lambda n: F.struct(
+        n["row_no"].alias("row_no"), n["contract_id"].alias("contract_id"), contract_tokens(n["fullname"]).alias("tokens")))))
+    grouped = live.repartition(*keys, "code").groupBy(*keys, "code").agg(*aggs).withColumn("_p", parts)
     codes = join_list("_all").alias("field_codes") if all_contracts else F.col("_c.field_codes")
     return grouped.select(
         *keys, "code", "_c.contract_id", "_c.city", "_c.country", codes,

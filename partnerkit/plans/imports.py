@@ -92,10 +92,10 @@ def fold_batches(partners: DataFrame) -> DataFrame:
     """
     last = F.max_by(F.struct("faculty", "departments", "contract_id", "city", "country", "batch_id"),
                     F.struct("submitted_at", "batch_id"))
-    codes = F.array_distinct(F.flatten(F.collect_set(new_field_codes("field_codes"))))
-    return (partners.groupBy("code").agg(last.alias("_l"), codes.alias("new_codes"))
+    codes = F.array_distinct(F.flatten(F.transform("_texts", new_field_codes)))
+    return (partners.groupBy("code").agg(last.alias("_l"), F.collect_set("field_codes").alias("_texts"))
             .select("code", "_l.faculty", "_l.departments", "_l.contract_id", "_l.city", "_l.country",
-                    "new_codes"))
+                    codes.alias("new_codes")))
 
 
 def single_batch_effect(partners: DataFrame) -> DataFrame:
@@ -323,9 +323,10 @@ def rows_without_point_per_batch(partners: DataFrame, stored: DataFrame, points:
 
     A partner's import writes max(1, n) rows, n being the distinct codes in its stored
     codes united with the codes of every batch so far. n is a running count of codes
-    by the batch that first brought them, so no batch is replayed.
+    by the batch that first brought them, so no batch is replayed. Only partners
+    without a point are looked at.
     """
-    d = partners.select("batch_id", "code", F.struct("submitted_at", "batch_id").alias("_ord"),
+    d = partners.join(points.filter("_unlocated").select("code"), "code", "left_semi").select("batch_id", "code", F.struct("submitted_at", "batch_id").alias("_ord"),
                         new_field_codes("field_codes").alias("_codes"))
     old = stored_field_codes(stored).join(d.select("code").distinct(), "code", "left_semi")
     old_n = old.select("code", F.size("stored_codes").alias("_old_n"))
@@ -338,7 +339,6 @@ def rows_without_point_per_batch(partners: DataFrame, stored: DataFrame, points:
     frame = (d.select("batch_id", "code", "_ord").join(firsts, ["code", "_ord"], "left")
              .join(old_n, "code", "left")
              .withColumn("_n", F.coalesce("_old_n", F.lit(0)) + F.sum(F.coalesce("_new", F.lit(0))).over(w)))
-    frame = frame.join(points, "code", "left").filter(F.col("_unlocated"))
     return frame.groupBy("batch_id").agg(F.sum(F.greatest(F.lit(1), "_n")).cast("long").alias("rows_without_point"))
 
 
@@ -364,7 +364,7 @@ def _ledger(spark: SparkSession, store: str) -> DataFrame | None:
 def undone_batches(spark: SparkSession, store: str) -> DataFrame:
     """Ids of the batches that were taken back out of the import at ``store``."""
     undone = _complete(spark, f"{store}/undone")
-    return spark.read.schema("batch_id long").parquet(*undone).distinct() if undone else spark.createDataFrame([], "batch_id long")
+    return spark.read.schema("batch_id long").parquet(*undone).distinct() if undone else spark.range(0).toDF("batch_id")
 
 
 def recorded_partners(spark: SparkSession, store: str) -> DataFrame | None:
@@ -390,26 +390,22 @@ def run_batches_in_order(spark: SparkSession, folder: str, store: str, start: st
     stops early; the catalog then has the batches recorded so far.
     """
     tables = Tables(spark, folder)
-    per_step = batches_per_step
-    steps_run, finished = 0, False
-    while not finished and (max_steps is None or steps_run < max_steps):
-        ledger = _ledger(spark, store)
-        pending = tables.import_batches.join(undone_batches(spark, store), "batch_id", "left_anti")
-        if ledger is not None:
-            pending = pending.join(ledger.select("batch_id"), "batch_id", "left_anti")
-        per_step = per_step or max(BATCHES_PER_STEP, -(-pending.count() // MOST_STEPS))
-        rows = pending.select("batch_id", "submitted_at").orderBy("submitted_at", "batch_id").limit(per_step + 1).collect()
-        finished = len(rows) <= per_step
-        if not rows:
-            break
-        chunk = spark.createDataFrame(rows[:per_step], "batch_id long, submitted_at timestamp")
-        step = 1 if ledger is None else ledger.agg(F.max("step")).first()[0] + 1
+    ledger = _ledger(spark, store)
+    first = 1 if ledger is None else ledger.agg(F.max("step")).first()[0] + 1
+    pending = tables.import_batches.join(undone_batches(spark, store), "batch_id", "left_anti")
+    if ledger is not None:
+        pending = pending.join(ledger.select("batch_id"), "batch_id", "left_anti")
+    pending = pending.select("batch_id", "submitted_at").orderBy("submitted_at", "batch_id").toArrow()
+    per_step = batches_per_step or max(BATCHES_PER_STEP, -(-len(pending) // MOST_STEPS))
+    starts = range(0, len(pending), per_step)[:max_steps]
+    for step, begin in enumerate(starts, first):
+        chunk = spark.createDataFrame(pending.slice(begin, per_step))
         name = f"{step:06d}-{uuid.uuid4().hex[:12]}"
         partners = f"{store}/partners/{name}"
         batch_partners(tables, batch_ids=F.broadcast(chunk.select("batch_id"))).write.parquet(partners)
         (chunk.select(F.lit(step).alias("step"), "batch_id", "submitted_at", F.lit(partners).alias("partners"))
          .coalesce(1).write.parquet(f"{store}/ledger/{name}"))
-        steps_run += 1
+    steps_run, finished = len(starts), len(starts) * per_step >= len(pending)
     version = _catalog_version(spark, tables, store, start, catalog_path)
     if version is None:
         stored = empty_catalog(spark) if start == "empty" else read_catalog(spark, catalog_path or tables.catalog_path)

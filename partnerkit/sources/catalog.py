@@ -23,7 +23,7 @@ _EMPTY_MARK = "\u0001"
 
 def empty_catalog(spark: SparkSession) -> DataFrame:
     """An empty typed catalog."""
-    return spark.createDataFrame([], CATALOG)
+    return spark.range(1).filter(F.lit(False)).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in CATALOG])
 
 
 # Decimal text, scientific notation allowed; blanks at either end are tolerated.

@@ -1,10 +1,12 @@
-"""Distributed ranking."""
+"""Distributed ranking, and how contracts are merged."""
 
 import os
 
 from pyspark.sql import functions as F
 
+from partnerkit.operators.contracts import consolidate
 from partnerkit.operators.ranking import global_rank
+from partnerkit.schemas import AGREEMENTS
 
 
 def test_global_rank_matches_sorted_order(spark):
@@ -24,3 +26,9 @@ def test_global_rank_of_many_written_rows(spark, scratch):
     global_rank(df, ["d", "code"]).write.parquet(path)
     r = spark.read.parquet(path).agg(F.count("*"), F.count_distinct("rank"), F.min("rank"), F.max("rank")).first()
     assert tuple(r) == (n, n, 1, n)
+
+
+def test_contracts_of_one_file_are_dealt_out_before_they_are_merged(spark):
+    live = spark.createDataFrame([], AGREEMENTS).coalesce(1)
+    plan = consolidate(live)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange"):]
