@@ -121,8 +121,9 @@ def under_every_faculty(catalog: DataFrame, stored: DataFrame, partners: DataFra
         stored.join(imported, "code", "left_semi").select("code", "faculty", F.lit(0).alias("_by"), "departments"))
         .groupBy("code", "faculty").agg(F.max(F.struct("_by", "departments")).alias("_d"))
         .select("code", "faculty", "_d.departments"))
-    repeated = catalog.drop("faculty", "departments").join(listed, "code").select(*CATALOG_COLUMNS)
-    return catalog.join(imported, "code", "left_anti").select(*CATALOG_COLUMNS).unionByName(repeated)
+    listed = listed.select("code", F.struct("faculty", "departments").alias("_l"))
+    own = {c: F.when(F.col("_l").isNotNull(), F.col("_l")[c]).otherwise(F.col(c)) for c in ("faculty", "departments")}
+    return catalog.join(listed, "code", "left").withColumns(own).select(*CATALOG_COLUMNS)
 
 
 def shared_faculty_catalog(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:

@@ -2,10 +2,12 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from partnerkit.operators.facets import browse, facet_options, markers, publish_page
-from partnerkit.plans.upkeep import run_refresh, snapshot_diff
+from partnerkit.plans.upkeep import run_refresh, snapshot_diff, under_every_faculty
 from partnerkit.schemas import CATALOG
-from partnerkit.sources.catalog import read_catalog
+from partnerkit.sources.catalog import empty_catalog, read_catalog
 from tests.oracle import spark_rows
 
 
@@ -51,3 +53,13 @@ def test_published_parts_read_back(spark, odd, scratch):
             got = spark.read.parquet(f"{scratch}/{name}/{part}")
             assert got.columns == want.columns and rows_of(got) == rows_of(want) and counts[part] == want.count()
         assert counts["table"] == (catalog.count() if selection is None else 0)
+
+
+def test_shared_faculties_read_the_catalog_once(spark):
+    # A catalog row and a batch made up for the test.
+    catalog = spark.range(7, 8).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in CATALOG]).withColumn("code", F.lit("D A01"))
+    partners = spark.createDataFrame([("D A01", "FF", ["KHI"], 1, 1), ("D A01", "PřF", ["KMA"], 2, 2)],
+                                     "code string, faculty string, departments array<string>, batch_id long, submitted_at long")
+    shared = under_every_faculty(catalog, empty_catalog(spark), partners)
+    assert shared._jdf.queryExecution().executedPlan().toString().count("Range (7, 8") == 1
+    assert {(r["faculty"], *r["departments"]) for r in shared.collect()} == {("FF", "KHI"), ("PřF", "KMA")}
